@@ -8,18 +8,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import case_date, is_real_day, month_number
-from roadlens.operators.rows import all_present
+from roadlens.operators.rows import all_present, union_all
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
 from roadlens.sources.sensor_pages import is_ozone_in_ppm
 
 SENSOR_DAY = ["sensor_id", "date"]
-CRASH_TOTALS = ("crash_count", "fatals", "vehicles", "fatals_known", "vehicles_known")
+# What is kept of a day's dated crashes. The counts of non-null values let means be formed later.
+CRASH_TOTALS = {
+    "crash_count": "count(state_case)",
+    "fatals": "coalesce(sum(fatals), 0)",
+    "vehicles": "coalesce(sum(vehicles), 0)",
+    "fatals_known": "count(fatals)",
+    "vehicles_known": "count(vehicles)",
+}
+
+
+def _greatest_measures() -> list[Column]:
+    return [F.expr(f"max({measure}) AS {measure}") for measure in WEATHER_MEASURES]
+
+
+def _crash_totals() -> list[Column]:
+    return [F.expr(f"{total} AS {name}") for name, total in CRASH_TOTALS.items()]
 
 
 def site_days(weather: DataFrame) -> DataFrame:
     """One row per site and day of weather. Where rows disagree, each measure takes its greatest value."""
-    dated = weather.filter(F.col("date").isNotNull())
-    return dated.groupBy(*SITE_DAY).agg(*(F.max(measure).alias(measure) for measure in WEATHER_MEASURES))
+    return weather.filter(F.col("date").isNotNull()).groupBy(*SITE_DAY).agg(*_greatest_measures())
 
 
 def sensor_days(ozone: DataFrame) -> DataFrame:
@@ -38,14 +52,8 @@ def dated_crashes(crashes: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def crash_days(dated: DataFrame) -> DataFrame:
-    """The ``CRASH_TOTALS`` of each site and date with a crash. The ``_known`` ones count non-null values."""
-    return dated.groupBy(*SITE_DAY).agg(
-        F.count("*").alias("crash_count"),
-        F.sum("fatals").alias("fatals"),
-        F.sum("vehicles").alias("vehicles"),
-        F.count("fatals").alias("fatals_known"),
-        F.count("vehicles").alias("vehicles_known"),
-    )
+    """The ``CRASH_TOTALS`` of each site and date that has a crash."""
+    return dated.groupBy(*SITE_DAY).agg(*_crash_totals())
 
 
 def crash_months(dated: DataFrame) -> DataFrame:
@@ -56,10 +64,20 @@ def crash_months(dated: DataFrame) -> DataFrame:
     )
 
 
-def with_crashes(days: DataFrame, dated: DataFrame) -> DataFrame:
-    """Add the ``CRASH_TOTALS`` to site-days, as 0 where there is nothing to add."""
-    joined = days.join(crash_days(dated), SITE_DAY, "left")
-    return joined.withColumns({total: F.coalesce(total, F.lit(0)) for total in CRASH_TOTALS})
+def site_days_with_crashes(weather: DataFrame, dated: DataFrame) -> DataFrame:
+    """The ``site_days`` with their ``CRASH_TOTALS``, which are 0 on a day without crashes.
+
+    Weather and crashes meet in one aggregate, which needs neither the sorts nor the stage of a join.
+    """
+    weather_rows = weather.select(*SITE_DAY, *WEATHER_MEASURES, F.lit(True).alias("observed"))
+    crash_rows = dated.select(*SITE_DAY, "state_case", "fatals", "vehicles")
+    return (
+        union_all([weather_rows, crash_rows])
+        .groupBy(*SITE_DAY)
+        .agg(*_greatest_measures(), *_crash_totals(), F.bool_or("observed").alias("observed"))
+        .filter("observed AND date IS NOT NULL")
+        .drop("observed")
+    )
 
 
 def with_site(rows: DataFrame, sites: DataFrame, *columns: str) -> DataFrame:

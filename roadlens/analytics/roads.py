@@ -71,6 +71,8 @@ def frequent_roads(crashes: DataFrame, min_share: float = 0.005, tolerance: floa
         .withColumn("merge_group", F.spark_partition_id() % 256)
         .groupBy("merge_group")
         .agg(F.count("*").alias("all_rows"), F.expr(f"approx_top_k_accumulate(road, {tracked})").alias("sketch"))
+        # Grouping by a constant yields no row for no input, on which combining sketches would fail.
+        .groupBy(F.lit(True))
         .agg(F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("all_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("road", "crash_rows"))
         .filter(F.col("crash_rows") >= cut_off * F.col("all_rows"))

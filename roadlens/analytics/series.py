@@ -86,7 +86,7 @@ def monthly_trend(dated: DataFrame) -> DataFrame:
             "site_id",
             "month + later AS month",
             "if(later = 0, crash_count, 0) AS crash_count",
-            "if(later = 0, coalesce(fatals, 0), 0) AS fatals",
+            "if(later = 0, fatals, 0) AS fatals",
         )
     )
     return every_month.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _END_MARK = "_end_of_body"
 
 INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
@@ -14,16 +14,23 @@ def json_object(body: Column, fields: str) -> Column:
     """Decode ``body`` into a struct of ``fields`` (DDL), or null unless it is exactly one JSON object.
 
     ``from_json`` alone stops after the first value and ignores whatever follows. Parsing the body as
-    the first of two array elements makes the same single pass prove that nothing does.
+    the first of two array elements makes the same pass prove that nothing does. Spark reports a syntax
+    error and a field of the wrong type alike, so the rare body with a fault is read again for its
+    syntax alone; a field of the wrong type is just null.
     """
-    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":true}}]'))
-    elements = F.from_json(framed, f"array<struct<{fields}, {_END_MARK} boolean>>", _STANDARD_JSON)
+    framed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    def parse(*declared: str) -> Column:
+        item = ", ".join((*declared, f"{_END_MARK} boolean"))
+        return F.from_json(framed, f"items array<struct<{item}>>, fault string", _STANDARD_JSON)
 
     def only_object(parsed: Column) -> Column:
-        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK], F.get(parsed, 0))
+        is_alone = (F.size(parsed["items"]) == 2) & F.get(parsed["items"], 1)[_END_MARK]
+        is_well_formed = parsed["fault"].isNull() | parse()["fault"].isNull()
+        return F.when(is_alone & is_well_formed, F.get(parsed["items"], 0))
 
     # The lambda binds the parsed value, which would otherwise be parsed anew for each of its uses.
-    return F.get(F.transform(F.array(elements), only_object), 0)
+    return F.get(F.transform(F.array(parse(fields)), only_object), 0)
 
 
 def read_integer(text: Column) -> Column:

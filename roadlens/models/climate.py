@@ -57,3 +57,31 @@ def climate_clusters(site_days: DataFrame, clusters: int = 5) -> DataFrame:
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means found no {wanted} non-empty clusters in {MAX_SEEDS} starts.")
+
+
+def peer_comparison(clustered: DataFrame, days: DataFrame) -> DataFrame:
+    """Each site's crashes per day and wet-to-dry rate ratio, beside those of the other sites in its cluster.
+
+    ``days`` are site-days with crash totals. The peers' ratio is stratified by site (Mantel-Haenszel),
+    so that busy sites don't distort it. Cluster totals are one row per cluster and are broadcast.
+    """
+    per_site = (
+        days.filter(F.col("precip_sum") >= 0)
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("days"),
+            F.sum("crash_count").alias("crashes"),
+            F.expr("sum(if(precip_sum > 0, crash_count, 0)) * avg(int(precip_sum = 0))").alias("wet_weight"),
+            F.expr("sum(if(precip_sum = 0, crash_count, 0)) * avg(int(precip_sum > 0))").alias("dry_weight"),
+        )
+    )
+    sites = materialize(clustered.select("site_id", "cluster").join(per_site, "site_id"))
+    totals = sites.groupBy("cluster").agg(*(F.sum(name).alias(f"all_{name}") for name in per_site.columns[1:]))
+    return sites.join(F.broadcast(totals), "cluster").selectExpr(
+        "site_id",
+        "cluster",
+        "crashes / days AS crashes_per_day",
+        "try_divide(all_crashes - crashes, all_days - days) AS peer_crashes_per_day",
+        "try_divide(wet_weight, dry_weight) AS wet_rate_ratio",
+        "try_divide(all_wet_weight - wet_weight, all_dry_weight - dry_weight) AS peer_wet_rate_ratio",
+    )

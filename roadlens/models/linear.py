@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from roadlens.session import cached
+
 # Features are clipped at this many standard deviations, so that no faulty value dominates a fit or a score.
 CLIP_DEVIATIONS = 6.0
 # The ridge penalty weighs as much as this many rows: it steadies small fits and vanishes in large ones.
@@ -28,7 +31,7 @@ def season(day: Column) -> dict[str, Column]:
 def fit_value(training: DataFrame, label: str, features: Sequence[str]) -> Column:
     """A least-squares estimate of ``label`` from the feature columns, finite for every row."""
     profile = _profile(training, label, features)
-    return _fit(training, label, profile, "gaussian", F.lit(0.0), fallback=F.lit(profile[label].mean or 0.0))
+    return _fit(training, label, features, profile, "gaussian", F.lit(profile[label].mean or 0.0))
 
 
 def fit_probability(training: DataFrame, label: str, features: Sequence[str], prior: Column | None = None) -> Column:
@@ -37,43 +40,43 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[str], pr
     ``prior`` gives log-odds known beforehand, which the features then only adjust.
     """
     profile = _profile(training, label, features)
-    rows = profile[label].known
-    positives = rows * (profile[label].mean or 0.0)
-    offset = F.lit(math.log((positives + 0.5) / (rows - positives + 0.5))) if prior is None else prior
-    log_odds = _fit(training, label, profile, "binomial", offset, fallback=offset)
+    positives = profile.examples * (profile[label].mean or 0.0)
+    if prior is None:
+        prior = F.lit(math.log((positives + 0.5) / (profile.examples - positives + 0.5)))
+    log_odds = _fit(training, label, features, profile, "binomial", prior)
     return 1 / (1 + F.exp(-clip(log_odds, MAX_LOG_ODDS)))
 
 
-def _profile(training: DataFrame, label: str, features: Sequence[str]) -> dict[str, Row]:
+def _profile(training: DataFrame, label: str, features: Sequence[str]) -> Row:
     summaries = (
-        f"struct(count({name}) AS known, avg(double({name})) AS mean, stddev_pop(double({name})) AS deviation, "
-        f"min({name}) < max({name}) AS varies) AS {name}"
+        f"struct(avg(double({name})) AS mean, stddev_pop(double({name})) AS deviation) AS {name}"
         for name in (label, *features)
     )
-    return training.selectExpr(*summaries).first().asDict()
+    return training.selectExpr("count(*) AS examples", *summaries).first()
 
 
-def _fit(
-    training: DataFrame, label: str, profile: dict[str, Row], family: str, offset: Column, fallback: Column
-) -> Column:
-    """The fitted linear predictor, or ``fallback`` if the rows leave nothing to fit.
+def _fit(training: DataFrame, label: str, features: Sequence[str], profile: Row, family: str, offset: Column) -> Column:
+    """The fitted linear predictor, which is just ``offset`` if the rows leave nothing to fit.
 
-    A null feature counts as its training mean.
+    A null feature counts as its training mean, and a constant one is left out.
     """
     inputs = [
         clip(F.coalesce((F.col(name).cast("double") - seen.mean) / seen.deviation, F.lit(0.0)), CLIP_DEVIATIONS)
-        for name, seen in profile.items()
-        if name != label and seen.varies and 0 < seen.deviation < math.inf
+        for name in features
+        if 0 < ((seen := profile[name]).deviation or 0) < math.inf
     ]
-    if not inputs or not profile[label].varies:
-        return fallback
+    if not inputs or not profile[label].deviation:
+        return offset
 
     examples = training.select(
         array_to_vector(F.array(*inputs)).alias("features"),
         F.col(label).cast("double").alias("label"),
         offset.alias("offset"),
     )
-    penalty = RIDGE_ROWS / profile[label].known
-    model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-3).fit(examples)
+    penalty = RIDGE_ROWS / profile.examples
+    learner = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=penalty, tol=1e-2)
+    # Least squares takes a single pass, so only the other families gain from a cache.
+    with nullcontext(examples) if family == "gaussian" else cached(examples) as rows:
+        model = learner.fit(rows)
     weighted = (value * float(weight) for value, weight in zip(inputs, model.coefficients, strict=True))
     return sum(weighted, offset + model.intercept)

@@ -8,7 +8,7 @@ from roadlens.functions import bands
 from roadlens.functions.dates import is_weekend
 from roadlens.models.newton import Derivatives, maximise, sql_double, sum_derivatives
 from roadlens.operators.rows import all_present, small_frame
-from roadlens.session import materialize
+from roadlens.session import cached, materialize
 
 MEASURED_TERMS = ("precip_sum", "snowfall_sum", "temp_max_f", "ozone")
 TERMS = (*MEASURED_TERMS, "weekend")
@@ -31,7 +31,8 @@ def joint_effects(days: DataFrame) -> DataFrame:
         )
         .filter("site_mean > 0")
     )
-    fitted = _fit_terms(rows)
+    with cached(rows):
+        fitted = _fit_terms(rows)
     result = [(term, *fitted.get(term, (None, None))) for term in ("intercept", *TERMS)]
     return small_frame(days.sparkSession, result, "term string, coefficient double, std_error double")
 

@@ -8,7 +8,7 @@ from roadlens.functions.dates import is_weekend, month_text
 from roadlens.functions.roads import is_numbered_route
 from roadlens.models.linear import fit_probability, fit_value, season
 from roadlens.operators.joins import lookup_join
-from roadlens.schemas import CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
+from roadlens.schemas import CASE_IN_YEAR, SITE_DAY
 from roadlens.session import materialize
 
 # A seasonal or yearly pattern counts fully only once it rests on well over this many crashes a month.
@@ -42,14 +42,14 @@ def predict_crash_days(days: DataFrame, first_held_back: str) -> DataFrame:
     site = Window.partitionBy("site_id")
     features = _day_features()
     rows = materialize(
-        days.select(
+        days.withColumns(features).select(
             *SITE_DAY,
-            *WEATHER_MEASURES,
+            *features,
             had_crash.alias("had_crash"),
             F.count_if(is_training).over(site).alias("site_days"),
             F.count_if(is_training & had_crash).over(site).alias("site_crash_days"),
         )
-    ).withColumns(features)
+    )
     training = rows.filter(is_training)
     probability = fit_probability(training, "had_crash", list(features), prior=_site_log_odds(training))
     return rows.filter(~is_training).select(*SITE_DAY, "had_crash", probability.alias("probability"))
@@ -83,7 +83,7 @@ def predict_multi_fatal(site_days: DataFrame, dated: DataFrame, first_held_back_
     )
     # A step per further vehicle lets the risk bend, and keeps implausibly large counts from setting a slope.
     features = {f"vehicles_from_{count}": F.col("vehicles") >= count for count in (2, 3, 4, 5, 8)} | _day_features()
-    rows = materialize(lookup_join(examples, site_days, SITE_DAY, "left")).withColumns(features)
+    rows = materialize(lookup_join(examples, site_days, SITE_DAY, "left").withColumns(features))
     is_training = F.col("year") < first_held_back_year
     probability = fit_probability(rows.filter(is_training), "multi_fatal", ["on_route", *features])
     return rows.filter(~is_training).select(*CASE_IN_YEAR, "multi_fatal", probability.alias("probability"))
@@ -96,7 +96,7 @@ def estimate_ozone(site_days: DataFrame, sites: DataFrame, readings: DataFrame,
     """
     position = ["latitude", "longitude"]
     features = _day_features()
-    rows = materialize(with_ozone(site_days, sites, readings, *position)).withColumns(features)
+    rows = materialize(with_ozone(site_days, sites, readings, *position).withColumns(features))
     is_training = F.col("ozone_ppm").isNotNull() & (F.day(F.to_date("date")) % hold_back_every != 0)
     estimate = fit_value(rows.filter(is_training), "ozone_ppm", [*features, *position])
     return rows.filter(~is_training).select(*SITE_DAY, "ozone_ppm", estimate.alias("estimate_ppm"))

@@ -12,6 +12,7 @@ from roadlens.session import materialize
 _AXES = ("x", "y", "z")
 _CELL = [f"_cell_{axis}" for axis in _AXES]
 _SPLITS_PER_AXIS = 4
+_WHOLE_EARTH_KM = 2.001 * EARTH_RADIUS_KM
 # A millimetre: the smallest cell, and the slack that keeps floating-point error from pruning a tie.
 _RESOLUTION_KM = 1e-6
 
@@ -35,28 +36,31 @@ def nearest_join(
     something nearer than a target already seen. The capacity thus bounds the work, never the result.
     """
     carried = [column for column in targets.columns if column not in ("latitude", "longitude", *same)]
-    spots = materialize(
-        _with_coordinates(first_per_key(targets, [*same, "latitude", "longitude"], [target_id]), "_target")
-        .withColumnsRenamed({"latitude": "_target_latitude", "longitude": "_target_longitude"})
-    )
-    cell_km = 2.001 * EARTH_RADIUS_KM if max_km is None else 8 * (max_km + _RESOLUTION_KM)
+    spots = _with_coordinates(first_per_key(targets, [*same, "latitude", "longitude"], [target_id]), "_target")
+    spots = materialize(spots.withColumnsRenamed({"latitude": "_target_latitude", "longitude": "_target_longitude"}))
+    cell_km = _WHOLE_EARTH_KM if max_km is None else 8 * (max_km + _RESOLUTION_KM)
     searches = _first_cells(_with_coordinates(points, "_point"), cell_km, max_km)
     cell_key = [*same, *_CELL]
 
     candidates = []
     while True:
-        placed = spots.withColumns({f"_cell_{axis}": _cell(F.col(f"_target_{axis}"), cell_km) for axis in _AXES})
-        crowded = materialize(placed.groupBy(*cell_key).count().filter(F.col("count") > cell_capacity))
+        placed = spots.withColumns(_cells_of("_target", cell_km))
+        # The cube that holds the whole Earth is always split, so no point ever meets all targets.
+        capacity = 0 if cell_km >= _WHOLE_EARTH_KM else cell_capacity
+        crowded = materialize(placed.groupBy(*cell_key).count().filter(F.col("count") > capacity))
         if cell_km <= _RESOLUTION_KM or crowded.isEmpty():
             candidates.append(searches.join(placed, cell_key))
             break
+        if not candidates:
+            searches = materialize(searches)
         candidates.append(searches.join(placed.join(crowded, cell_key, "anti"), cell_key))
         spots = materialize(placed.join(crowded, cell_key, "semi"))
         cell_km /= _SPLITS_PER_AXIS
         searches = materialize(_descend(searches, spots, cell_key, cell_km, points.columns))
 
     distance = great_circle_km(*map(F.col, ("latitude", "longitude", "_target_latitude", "_target_longitude")))
-    pairs = union_all(found.select(*points.columns, *carried, distance.alias("distance_km")) for found in candidates)
+    in_reach = _length("_target_{axis} - _point_{axis}") <= F.col("_reach")
+    pairs = union_all(candidates).filter(in_reach).select(*points.columns, *carried, distance.alias("distance_km"))
     if max_km is not None:
         pairs = pairs.filter(F.col("distance_km") <= max_km)
     micrometres = F.rint(F.col("distance_km") * 1e9)
@@ -72,11 +76,20 @@ def _cell(coordinate: Column, cell_km: float) -> Column:
     return F.floor((coordinate + EARTH_RADIUS_KM) / cell_km)
 
 
+def _cells_of(prefix: str, cell_km: float) -> dict[str, Column]:
+    return {f"_cell_{axis}": _cell(F.col(f"{prefix}_{axis}"), cell_km) for axis in _AXES}
+
+
+def _length(side: str) -> Column:
+    """The length of a straight line whose extent along ``{axis}`` is the SQL expression ``side``."""
+    squares = (f"pow({side.format(axis=axis)}, 2)" for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
+
+
 def _first_cells(points: DataFrame, cell_km: float, max_km: float | None) -> DataFrame:
     """One search per point and cube within reach. ``_reach`` is a straight line, never longer than the arc."""
     if max_km is None:
-        whole_earth = dict.fromkeys(_CELL, F.lit(0).cast("bigint"))
-        return points.withColumns({**whole_earth, "_reach": F.lit(cell_km)})
+        return points.withColumns({**_cells_of("_point", cell_km), "_reach": F.lit(_WHOLE_EARTH_KM)})
     reach = max_km + _RESOLUTION_KM
     for axis in _AXES:
         at = F.col(f"_point_{axis}")
@@ -96,12 +109,8 @@ def _descend(
         *(F.max(f"_target_{axis}").alias(f"_high_{axis}") for axis in _AXES),
         F.min(F.struct(*(F.col(f"_target_{axis}").alias(axis) for axis in _AXES))).alias("_witness"),
     )
-
-    def length(side: str) -> Column:
-        return F.expr(f"sqrt({' + '.join(f'pow({side}, 2)'.format(axis=axis) for axis in _AXES)})")
-
-    to_box = length("greatest(_low_{axis} - _point_{axis}, _point_{axis} - _high_{axis}, 0D)")
-    to_witness = length("_witness.{axis} - _point_{axis}")
+    to_box = _length("greatest(_low_{axis} - _point_{axis}, _point_{axis} - _high_{axis}, 0D)")
+    to_witness = _length("_witness.{axis} - _point_{axis}")
     kept = [*point_key, *(f"_point_{axis}" for axis in _AXES)]
     measured = searches.join(parts, list(cell_key)).select(
         *kept,

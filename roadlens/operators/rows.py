@@ -41,18 +41,6 @@ def all_present(columns: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has fewer splits than there are cores, ahead of costly row work.
-
-    Payloads compress so well that a file too small to split can still take long to decode. Input that
-    already fills the cluster is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few local rows as a frame. Passing them through Arrow starts no Python worker to read them."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import schemas
+from roadlens.analytics import facts
 from roadlens.functions.dates import case_date, is_real_day
 from roadlens.functions.geo import has_position
 from roadlens.operators.joins import lookup_join, without_match
@@ -123,6 +124,28 @@ def match_coverage(
     )
 
 
+def sensor_assignments(sites: DataFrame, sensors: DataFrame, weather: DataFrame, ozone: DataFrame) -> DataFrame:
+    """What is wrong, if anything, with each site's hand-chosen sensor, and how many weather days it covers."""
+    coverage = (
+        facts.with_ozone(facts.site_days(weather), sites, facts.sensor_days(ozone))
+        .groupBy("site_id")
+        .agg(F.count("*").alias("weather_days"), F.count("ozone_ppm").alias("ozone_days"))
+    )
+    finding = (
+        F.when(F.col("sensor_id").isNull(), "no_sensor")
+        .when(F.col("measures_ozone").isNull(), "unknown_sensor")
+        .when(~F.col("measures_ozone"), "not_ozone")
+        .when(F.col("ozone_days") == 0, "no_overlap")
+        .otherwise("ok")
+    )
+    return (
+        sites.join(sensors.selectExpr("sensor_id", "name <=> 'o3' AS measures_ozone"), "sensor_id", "left")
+        .join(coverage, "site_id", "left")
+        .fillna(0, ["weather_days", "ozone_days"])
+        .select("site_id", "sensor_id", finding.alias("finding"), "weather_days", "ozone_days")
+    )
+
+
 def measurement_rules() -> dict[str, dict[str, Column]]:
     """By table and rule, the condition under which a row breaks what the reports assume of it."""
     return {

@@ -1,14 +1,17 @@
-"""What the crash service's answers say about the crashes, and about the service, over time."""
+"""How the services' answers differ from what was asked for, from what is stored and from each other."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.dates import case_years
+from roadlens.analytics.facts import site_days
+from roadlens.functions import bands
+from roadlens.functions.dates import case_date, case_years
 from roadlens.operators.joins import with_match
-from roadlens.operators.rows import all_present
+from roadlens.operators.rows import all_present, last_per_key
+from roadlens.schemas import CASE, CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
 from roadlens.session import materialize
-from roadlens.sources import crash_lists
-from roadlens.sources.responses import FETCH_ORDER, triage, usable
+from roadlens.sources import case_details, crash_lists, weather
+from roadlens.sources.responses import FETCH_ORDER, distinct_usable, triage, usable
 
 CRASH_KEY = ["site_id", "year", "state_case"]
 TRACKED = ["fatals", "vehicles"]
@@ -19,7 +22,7 @@ def requested_records(responses: DataFrame) -> DataFrame:
     """The records of every usable response that belong to the state, county and years it asked for."""
     columns = [*_KEY_AND_TRACKED, "state_number", "county_number"]
     request = ["response_id", "state_code", "county_code", "from_year", "to_year"]
-    lists = usable(crash_lists.decode(responses, columns)).dropDuplicates(["response_id"])
+    lists = distinct_usable(crash_lists.decode(responses, columns))
     return (
         crash_lists.records(lists, *request, columns=columns)
         .filter("state_number = state_code AND county_number = county_code AND year BETWEEN from_year AND to_year")
@@ -82,6 +85,41 @@ def version_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def weather_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per site, how many stored days its newest response covers and revises, and how far.
+
+    Appending keeps stored values, so this shows what it would miss: ``rebucketed_days`` are those that
+    would move to another row of the precipitation report.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        values = F.struct(*WEATHER_MEASURES, bands.PRECIPITATION.of("precip_sum").alias("bucket"))
+        return site_days(rows).select(*SITE_DAY, values.alias(name))
+
+    return (
+        side(stored, "stored")
+        .join(side(weather.latest_days(responses), "fetched"), SITE_DAY)
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("shared_days"),
+            F.expr("count_if(stored IS DISTINCT FROM fetched)").alias("revised_days"),
+            F.expr("count_if(stored.bucket IS DISTINCT FROM fetched.bucket)").alias("rebucketed_days"),
+            F.expr("max(abs(fetched.precip_sum - stored.precip_sum))").alias("max_precip_change"),
+        )
+    )
+
+
+def contradicted_dates(cache: DataFrame, detail_responses: DataFrame) -> DataFrame:
+    """The cached dates that the newest successful lookup of the same case and year disagrees with.
+
+    The cache is never refreshed, so a date that the service corrected later shows up only here.
+    """
+    newest = last_per_key(case_details.answers(case_details.decode(detail_responses)), case_details.REQUEST, FETCH_ORDER)
+    answered = newest.select(*CASE, F.col("case_year").alias("year"), case_date().alias("answered_date"), "response_id")
+    cached = cache.select(*CASE_IN_YEAR, case_date().alias("cached_date")).distinct()
+    return cached.join(answered, CASE_IN_YEAR).filter("cached_date IS DISTINCT FROM answered_date")
+
+
 def payload_drift(responses: DataFrame) -> DataFrame:
     """For every field seen in a record: how often it is present, missing, null and text.
 

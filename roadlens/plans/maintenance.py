@@ -75,7 +75,7 @@ def update_precip_report(
 def facts_table(warehouse: Warehouse) -> PartitionedTable:
     """The daily facts, stored by month (``YYYY-MM``)."""
     path = warehouse.path(DAILY_SITE_FACTS.name)
-    return PartitionedTable(warehouse.spark, path, DAILY_SITE_FACTS, year_month("date"))
+    return PartitionedTable(warehouse.spark, path, DAILY_SITE_FACTS, year_month("date"), rebalance=True)
 
 
 def store_daily_facts(days: DataFrame, warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:

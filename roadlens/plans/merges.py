@@ -41,8 +41,7 @@ def one_row_per_crash(crashes: DataFrame) -> DataFrame:
 
 
 def _quarantine_keyless(crashes: DataFrame, warehouse: Warehouse) -> None:
-    table = warehouse.table(schemas.Schema("crashes_quarantine", schemas.CRASHES.types, key=()))
-    table.append(crashes.filter(~all_present(CASE_IN_YEAR)).distinct().subtract(table.read()))
+    warehouse.set_aside(schemas.CRASHES, crashes.filter(~all_present(CASE_IN_YEAR)))
 
 
 def adopt_crashes(crashes: DataFrame, warehouse: Warehouse) -> None:

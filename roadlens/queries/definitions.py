@@ -90,6 +90,8 @@ CRASH_CALLS = f"""crash_calls AS (
     SELECT *, CASE {_BODY_FAULTS} WHEN json_type(doc, '$.Results') IS DISTINCT FROM 'ARRAY' THEN 'bad_shape' END AS reason
     FROM {_parsed("crash_responses")})"""
 
+CRASH_COLUMNS = "site_id, state_case, city, county, year, fatals, latitude, longitude, state, vehicles, road_occurred"
+
 FETCHED_CRASHES = f"""{CRASH_CALLS},
 crash_records AS (
     SELECT * EXCLUDE (doc, body), unnest(json_extract(doc, '$.Results[0][*]')) AS record
@@ -103,9 +105,7 @@ fetched_crashes AS (
            {_integer("record ->> 'STATE'")} AS state_number, {_integer("record ->> 'COUNTY'")} AS county_number,
            {_decimal("record ->> 'LATITUDE'")} AS latitude, {_decimal("record ->> 'LONGITUD'")} AS longitude
     FROM crash_records),
-new_crashes AS (
-    SELECT site_id, state_case, city, county, year, fatals, latitude, longitude, state, vehicles, road_occurred
-    FROM fetched_crashes WHERE age = 1),
+new_crashes AS (SELECT {CRASH_COLUMNS} FROM fetched_crashes WHERE age = 1),
 complete_sites AS (
     SELECT site_id FROM crash_calls GROUP BY site_id
     HAVING count(DISTINCT page) = count(DISTINCT page) FILTER (reason IS NULL))"""

@@ -29,7 +29,7 @@ def dated_crashes(data: Dataset) -> DataFrame:
 
 def weather_days(data: Dataset) -> DataFrame:
     """Site-days with their weather and crash totals."""
-    return facts.with_crashes(facts.site_days(data.weather), dated_crashes(data))
+    return facts.site_days_with_crashes(data.weather, dated_crashes(data))
 
 
 def weather_and_ozone_days(data: Dataset) -> DataFrame:

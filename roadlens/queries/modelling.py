@@ -45,3 +45,8 @@ def ozone_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's climate, and which of five groups of similar sites it belongs to."""
     return climate.climate_clusters(facts.site_days(Dataset(spark, data_dir).weather))
+
+
+def climate_peer_crash_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's crash rate and wet-day risk beside those of the other sites with a similar climate."""
+    return climate.peer_comparison(site_climate_clusters(spark, data_dir), weather_days(Dataset(spark, data_dir)))

@@ -120,3 +120,58 @@ SELECT field_name, field_name IN {tuple(field for field, _ in RECORD_FIELDS.valu
        count(*) AS present_count, (SELECT count(*) FROM crash_records) - count(*) AS missing_count,
        count(*) FILTER (kind = 'NULL') AS null_count, count(*) FILTER (kind = 'VARCHAR') AS text_count
 FROM fields GROUP BY field_name"""
+
+
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each site's stored weather days the service has since revised, and by how much."""
+    data = Dataset(spark, data_dir)
+    return changes.weather_revisions(data.weather, data.weather_responses)
+
+
+WEATHER_REVISIONS_SQL = f"""
+WITH {sql.FETCHED_WEATHER},
+sides AS (SELECT site_id, date, side, max(COLUMNS('^temp_|_sum$'))
+          FROM (SELECT *, 1 AS side FROM weather UNION ALL SELECT *, 2 FROM new_weather) GROUP BY ALL),
+shared AS (
+    SELECT site_id, count(DISTINCT (temp_max_f, temp_min_f, precip_sum, rain_sum, snowfall_sum)) AS readings,
+           count(DISTINCT [{sql.PRECIP_BUCKET}]) AS buckets,
+           if(count(precip_sum) = 2, max(precip_sum) - min(precip_sum), NULL) AS change
+    FROM sides WHERE date IS NOT NULL GROUP BY site_id, date HAVING count(*) = 2)
+SELECT site_id, count(*) AS shared_days, count(*) FILTER (readings = 2) AS revised_days,
+       count(*) FILTER (buckets = 2) AS rebucketed_days, max(change) AS max_precip_change
+FROM shared GROUP BY site_id"""
+
+
+def case_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cached crash dates that a later lookup contradicts."""
+    data = Dataset(spark, data_dir)
+    return changes.contradicted_dates(data.case_specifics, data.detail_responses)
+
+
+CASE_DATE_CONFLICTS_SQL = f"""
+WITH {sql.DETAIL_CALLS},
+newest AS (
+    SELECT site_id, state_case, case_year, printf('%d-%s-%s', year, month, day) AS answered_date, response_id
+    FROM answers QUALIFY row_number() OVER (PARTITION BY site_id, state_case, case_year ORDER BY {sql.NEWEST_FIRST}) = 1)
+SELECT DISTINCT site_id, state_case, year, printf('%d-%s-%s', year, month, day) AS cached_date, answered_date, response_id
+FROM case_specifics JOIN newest USING (site_id, state_case)
+WHERE year = case_year AND cached_date IS DISTINCT FROM answered_date"""
+
+
+def sensor_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's hand-chosen sensor exists, measures ozone and covers the site's weather days."""
+    data = Dataset(spark, data_dir)
+    return audits.sensor_assignments(data.sites, data.sensors, data.weather, data.ozone)
+
+
+SENSOR_ASSIGNMENT_AUDIT_SQL = f"""
+WITH {sql.SITE_DAYS}, {sql.SITE_OZONE},
+coverage AS (SELECT site_id, sensor_id, count(date) AS weather_days, count(ozone_ppm) AS ozone_days
+             FROM sites LEFT JOIN site_days USING (site_id) LEFT JOIN site_ozone USING (site_id, date) GROUP BY ALL)
+SELECT site_id, sensor_id,
+       CASE WHEN sensor_id IS NULL THEN 'no_sensor'
+            WHEN sensor_id NOT IN (SELECT sensor_id FROM sensors) THEN 'unknown_sensor'
+            WHEN sensor_id NOT IN (SELECT sensor_id FROM sensors WHERE name = 'o3') THEN 'not_ozone'
+            WHEN ozone_days = 0 THEN 'no_overlap' ELSE 'ok' END AS finding,
+       weather_days, ozone_days
+FROM coverage"""

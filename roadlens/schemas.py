@@ -22,6 +22,10 @@ class Schema:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def only(self, *columns: str) -> "Schema":
+        """The same table for a reader that needs just some of its columns."""
+        return Schema(self.name, {column: self.types[column] for column in columns}, self.key)
+
 
 WEATHER_MEASURES = ("temp_max_f", "temp_min_f", "precip_sum", "rain_sum", "snowfall_sum")
 

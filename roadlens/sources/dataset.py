@@ -5,8 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens import schemas
+from roadlens.sources.folders import Folder
 from roadlens.sources.responses import Responses
 
+# By default Spark makes no input split smaller than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -21,6 +25,15 @@ class Dataset:
     def read(self, schema: schemas.Schema) -> DataFrame:
         return self.spark.read.schema(schema.ddl).parquet(self.path(schema))
 
+    def _read_payloads(self, schema: schemas.Schema) -> DataFrame:
+        """Payloads compress so well that a table too small to split can still take long to decode.
+
+        Such a table is dealt out to all cores. One that already occupies them is not shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = Folder(self.spark, self.path(schema)).size_in_bytes() / _MIN_SPLIT_BYTES
+        return self.read(schema).repartition(cores) if 0.1 < splits < cores / 4 else self.read(schema)
+
     @property
     def sites(self) -> DataFrame:
         return self.read(schemas.SITES)
@@ -47,19 +60,19 @@ class Dataset:
 
     @property
     def weather_responses(self) -> DataFrame:
-        return self.read(schemas.WEATHER_RESPONSES)
+        return self._read_payloads(schemas.WEATHER_RESPONSES)
 
     @property
     def crash_responses(self) -> DataFrame:
-        return self.read(schemas.CRASH_RESPONSES)
+        return self._read_payloads(schemas.CRASH_RESPONSES)
 
     @property
     def detail_responses(self) -> DataFrame:
-        return self.read(schemas.DETAIL_RESPONSES)
+        return self._read_payloads(schemas.DETAIL_RESPONSES)
 
     @property
     def sensor_responses(self) -> DataFrame:
-        return self.read(schemas.SENSOR_RESPONSES)
+        return self._read_payloads(schemas.SENSOR_RESPONSES)
 
     @property
     def responses(self) -> Responses:

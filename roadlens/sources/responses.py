@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.rows import last_per_key, spread
+from roadlens.operators.rows import last_per_key
 from roadlens.schemas import Schema
 
 # Responses land late and out of order, so only this order says which of two is the newer.
@@ -57,7 +57,7 @@ def screen(
     for name, condition in faults.items():
         reason = reason.when(condition, name)
     # Filters aren't pushed through a generator, so this one keeps each body from being parsed per use.
-    parsed = spread(responses).select("*", F.explode(F.array(F.when(status == 200, payload))).alias("payload"))
+    parsed = responses.select("*", F.explode(F.array(F.when(status == 200, payload))).alias("payload"))
     return parsed.withColumns({"reason": reason, "message": F.lit(message).cast("string")})
 
 
@@ -65,6 +65,11 @@ def usable(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNull()).drop("body", "reason", "message")
 
 
+def distinct_usable(decoded: DataFrame) -> DataFrame:
+    """Every usable response once, however often it landed."""
+    return usable(decoded).dropDuplicates(["response_id"])
+
+
 def rejected(decoded: DataFrame, source: str) -> DataFrame:
     """Each unusable response once, in the layout of the quarantine table."""
     rejects = decoded.filter(F.col("reason").isNotNull()).withColumn("source", F.lit(source))

@@ -12,6 +12,9 @@ from roadlens.sources.responses import screen
 SOURCE = "sensor"
 REQUEST = ["sensor_id", "page_size", "page"]
 
+# How many of each unit make one part per million of ozone; by mass, at 25 degrees Celsius and one atmosphere.
+UNITS_PER_PPM = {"ppm": 1.0, "ppb": 1000.0, "µg/m³": 1962.0}
+
 _WIRE_PAYLOAD = (
     "results array<struct<value: double, "
     "period: struct<datetime_from: struct<local: string>, datetimeFrom: struct<local: string>>, "
@@ -77,3 +80,14 @@ def readings(usable: DataFrame, *keep: str) -> DataFrame:
 def is_ozone_in_ppm() -> Column:
     """Whether an ozone-table row really measures ozone in parts per million; null if it doesn't say."""
     return (F.col("name") == "o3") & (F.col("units") == "ppm")
+
+
+def to_ppm(ozone: DataFrame) -> DataFrame:
+    """The ozone rows in known units, converted to ppm, with the ``reported_units``.
+
+    The views take every value for ppm and the studies skip other units; either can be given this instead.
+    """
+    per_ppm = F.coalesce(*(F.when(F.col("units") == units, amount) for units, amount in UNITS_PER_PPM.items()))
+    converted = {column: F.col(column) / per_ppm for column in ("mean_values", "minimum_value", "maximum_value")}
+    convertible = ozone.filter((F.col("name") == "o3") & F.col("units").isin(list(UNITS_PER_PPM)))
+    return convertible.withColumns({**converted, "units": F.lit("ppm"), "reported_units": F.col("units")})

@@ -113,12 +113,15 @@ class Table(VersionedTable):
 class PartitionedTable(VersionedTable):
     """A table cut into periods of time, which can be read and replaced one by one.
 
-    ``period`` derives a row's period, as non-null text, from its declared columns.
+    ``period`` derives a row's period, as non-null text, from its declared columns. Every task writes a
+    file for each period it holds, so a table of many periods should ``rebalance`` its rows first. That
+    shuffle gives full-sized files and, unlike repartitioning, splits a large period.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, period: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, period: Column, rebalance: bool = False):
         super().__init__(spark, path, schema)
         self.period = period
+        self.rebalance = rebalance
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
@@ -144,9 +147,8 @@ class PartitionedTable(VersionedTable):
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives full-sized files and, unlike repartitioning, splits a large period.
-        placed = conform(rows, self.schema).withColumn("period", self.period).hint("rebalance", "period")
-        return placed.write.partitionBy("period")
+        placed = conform(rows, self.schema).withColumn("period", self.period)
+        return (placed.hint("rebalance", "period") if self.rebalance else placed).write.partitionBy("period")
 
 
 class UpsertTable:

@@ -57,6 +57,11 @@ class Warehouse:
     def upsert_table(self, schema: schemas.Schema) -> UpsertTable:
         return UpsertTable(self.spark, self.path(schema.name), schema)
 
+    def set_aside(self, schema: schemas.Schema, rows: DataFrame) -> None:
+        """Keep rows that a job drops from a table in ``NAME_quarantine``, each once however often it runs."""
+        table = self.table(schemas.Schema(f"{schema.name}_quarantine", schema.types, key=()))
+        table.append(rows.select(*schema.columns).distinct().subtract(table.read()))
+
     def load(self, contents: Mapping[str, DataFrame]) -> None:
         """Replace the named core tables. A failed write raises and leaves that table as it was."""
         run_together(self.spark, [partial(self.core[name].replace, rows) for name, rows in contents.items()])

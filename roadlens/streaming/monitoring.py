@@ -18,10 +18,7 @@ SESSION_GAP_SECONDS = 60
 
 def hourly_health(*feeds: DataFrame) -> DataFrame:
     """Calls by source, clock hour and outcome. No payload is read."""
-    calls = union_all(
-        feed.select(F.lit(source).alias("source"), *FETCH_ORDER, "status", *event_time(feed))
-        for source, feed in Responses(*feeds)._asdict().items()
-    )
+    calls = union_all(feed.withColumn("source", F.lit(name)) for name, feed in Responses(*feeds)._asdict().items())
     hour = hour_start(F.col("fetched_at")).alias("hour_start")
     return once_per(calls, "source", "response_id").groupBy("source", hour).agg(*call_counts())
 
@@ -56,7 +53,7 @@ def lookup_bursts(responses: DataFrame) -> DataFrame:
     and the first depends only on the last call of the slot before. The state is therefore two instants
     per slot, however many calls a site makes and in whatever order they land.
     """
-    calls = once_per(responses.select("site_id", *FETCH_ORDER, *event_time(responses)), "response_id")
+    calls = once_per(responses, "response_id")
     slots = range(60 // PAUSE_SECONDS)
     edges = [
         F.expr(f"{extreme}(if(slot = {slot}, fetched_at, NULL)) AS {edge}_{slot}")
@@ -97,7 +94,7 @@ def sessions(bursts: DataFrame) -> DataFrame:
 
 
 HOURLY_HEALTH = UpsertJob(
-    schemas.RESPONSE_TABLES,
+    [schema.only(*FETCH_ORDER, "status") for schema in schemas.RESPONSE_TABLES],
     hourly_health,
     Schema(
         "hourly_health",
@@ -129,7 +126,7 @@ LOOKUP_STATUS = UpsertJob(
 )
 
 LOOKUP_BURSTS = UpsertJob(
-    [schemas.DETAIL_RESPONSES],
+    [schemas.DETAIL_RESPONSES.only("site_id", *FETCH_ORDER)],
     lookup_bursts,
     Schema(
         "lookup_bursts",

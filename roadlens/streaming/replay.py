@@ -1,11 +1,14 @@
 """Passing stored responses through streaming jobs, to build their tables and state from history."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadlens.schemas import Schema
 from roadlens.session import run_together, scratch_folder, session_settings
 from roadlens.sources.dataset import Dataset
 from roadlens.sources.folders import Folder
@@ -30,26 +33,43 @@ def catch_up(jobs: Sequence[StreamJob], feeds: Feeds, warehouse: Warehouse) -> N
             query.stop()
 
 
-def replay(jobs: Sequence[StreamJob], data: Dataset, warehouse: Warehouse, deliveries: int = 3) -> None:
-    """Land all of the dataset's responses in several deliveries, in no order of time, and run ``jobs`` on each.
+def replay(jobs: Sequence[StreamJob], data: Dataset, warehouse: Warehouse, min_batches: int = 3) -> None:
+    """Pass all of the dataset's responses through ``jobs``, in ``min_batches`` batches or more.
 
-    The jobs stop after every delivery and resume from their checkpoints, as scheduled runs would.
+    Tables of enough files are streamed where they lie. Others are first cut into deliveries, in no
+    order of time; the jobs then stop after the first delivery and resume from their checkpoints.
     """
-    spark, scratch = data.spark, scratch_folder(data.spark)
-    inputs = {schema.name: schema for job in jobs for schema in job.inputs}
-    delivery = F.pmod(F.xxhash64("response_id"), F.lit(deliveries))
-
-    def pack(name: str) -> None:
-        rows = data.read(inputs[name]).withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet(f"{scratch}/waiting/{name}")
-
-    run_together(spark, [partial(pack, name) for name in inputs])
-    size = Folder(spark, scratch).size_in_bytes()
+    spark = data.spark
+    inputs = list({schema.name: schema for job in jobs for schema in job.inputs}.values())
+    size = sum(Folder(spark, data.path(schema)).size_in_bytes() for schema in inputs)
     partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), 1 + size // _MIN_BYTES_PER_STATE_PARTITION)
+    file_counts = [len(data.read(schema).inputFiles()) for schema in inputs]
 
-    feeds = Feeds(f"{scratch}/landed")
     with session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
-        for number in range(deliveries):
-            for name, schema in inputs.items():
-                Folder(spark, f"{scratch}/waiting/{name}/delivery={number}").move_into(feeds.path(schema))
-            catch_up(jobs, feeds, warehouse)
+        if min(file_counts) >= min_batches:
+            catch_up(jobs, _feeds(data.folder, max(file_counts) // min_batches), warehouse)
+        else:
+            _replay_in_deliveries(jobs, data, inputs, warehouse, min_batches)
+
+
+def _feeds(folder: str, files_per_batch: int) -> Feeds:
+    return Feeds(folder, max_files_per_batch=max(1, min(files_per_batch, Feeds.max_files_per_batch)))
+
+
+def _replay_in_deliveries(
+    jobs: Sequence[StreamJob], data: Dataset, inputs: Sequence[Schema], warehouse: Warehouse, deliveries: int
+) -> None:
+    spark = data.spark
+    waiting = Dataset(spark, scratch_folder(spark))
+
+    def pack(schema: Schema) -> int:
+        rows = data.read(schema).withColumn("delivery", F.pmod(F.xxhash64("response_id"), F.lit(deliveries)))
+        rows.write.partitionBy("delivery").parquet(waiting.path(schema))
+        return len(waiting.read(schema).inputFiles())
+
+    files = max(run_together(spark, [partial(pack, schema) for schema in inputs]))
+    feeds = _feeds(scratch_folder(spark), math.ceil(files / deliveries))
+    for numbers in (range(1), range(1, deliveries)):
+        for number, schema in product(numbers, inputs):
+            Folder(spark, f"{waiting.path(schema)}/delivery={number}").move_into(feeds.path(schema))
+        catch_up(jobs, feeds, warehouse)

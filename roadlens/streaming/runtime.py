@@ -30,7 +30,7 @@ LOCAL_DISK_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feeds:
-    """Response tables that arrive as Parquet files under ``folder/TABLE_NAME``.
+    """Response tables that arrive as Parquet files under ``folder/NAME.parquet``.
 
     By default a row counts however late it lands, so jobs remember every response id. With a
     ``max_lateness`` such as ``"14 days"`` they forget older ids and unmatched rows, and ignore what
@@ -44,7 +44,7 @@ class Feeds:
     max_files_per_batch: int = 1000
 
     def path(self, schema: Schema) -> str:
-        return f"{self.folder}/{schema.name}"
+        return f"{self.folder}/{schema.name}.parquet"
 
     def read(self, warehouse: Warehouse, schema: Schema) -> DataFrame:
         reader = warehouse.spark.readStream.schema(schema.ddl)

@@ -80,22 +80,21 @@ def crashes_by_precipitation(responses: DataFrame, day_buckets: DataFrame) -> Da
 def answered_listings(crash_responses: DataFrame, detail_responses: DataFrame) -> DataFrame:
     """Each pair of a crash list and a successful lookup of one of its cases within the following day.
 
-    The day of the lookup is part of the join key, so a case that is listed again and again meets only
-    the lookups of two days.
+    The week of the listing is part of the join key, so a case that is listed again and again meets only
+    the lookups of about that week. A lookup in a week's first day is offered to the week before as well.
     """
     key = ["state_case", "year"]
+    week = "unix_date(to_date(fetched_at) - {}) div 7".format
     lists = usable(crash_lists.decode(crash_responses, key))
     cases = crash_lists.records(lists, *FETCH_ORDER, *event_time(lists), columns=key).filter(all_present(key))
-    listed = (
-        once_per(cases, "response_id", *key)
-        .withColumnRenamed("year", "case_year")
-        .withColumn("lookup_day", F.expr("explode(array(to_date(fetched_at), to_date(fetched_at) + 1))"))
-    )
+    listed = once_per(cases, "response_id", *key).withColumnRenamed("year", "case_year")
+    listed = listed.withColumn("week", F.expr(week(0)))
     successes = case_details.answers(case_details.decode(detail_responses), *event_time(detail_responses))
-    answered = once_per(successes, "response_id").withColumn("lookup_day", F.to_date("fetched_at"))
+    possible_weeks = F.expr(f"sequence({week(1)}, {week(0)})")
+    answered = once_per(successes, "response_id").withColumn("week", F.explode(possible_weeks))
 
     wait = F.expr("answered.fetched_at - listed.fetched_at")
-    match = [F.expr(f"listed.{column} = answered.{column}") for column in (*case_details.REQUEST, "lookup_day")]
+    match = [F.expr(f"listed.{column} = answered.{column}") for column in (*case_details.REQUEST, "week")]
     match.append(wait.between(seconds(0), seconds(MAX_WAIT_SECONDS)))
     if event_time(listed):
         # Spark evicts join state only by a range on the watermarked columns; this one is wide enough for any zone.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.analytics.facts import with_site
 from roadlens.functions import bands
+from roadlens.operators.joins import lookup_join
 from roadlens.schemas import SITE_DAY
 
 PERCENTS = (50, 75, 90, 95, 99)
@@ -22,7 +23,7 @@ def precipitation_quantiles(site_days: DataFrame, sites: DataFrame, dated: DataF
     days = with_site(site_days.filter(F.col("precip_sum") >= 0), sites, "state_code")
     columns = ["state_code", "precip_sum"]
     populations = days.select(F.lit("days").alias("population"), *columns).unionByName(
-        dated.select(*SITE_DAY).join(days, SITE_DAY).select(F.lit("crashes").alias("population"), *columns)
+        lookup_join(dated, days, SITE_DAY).select(F.lit("crashes").alias("population"), *columns)
     )
     quantiles = F.percentile_approx("precip_sum", [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
     return (

@@ -75,7 +75,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     feeds = Feeds(options.data, options.max_lateness, options.interval)
-    catch_up([STREAM_JOBS[name] for name in options.jobs], feeds, Warehouse(spark, options.warehouse))
+    warehouse = Warehouse(spark, options.warehouse)
+    jobs = [STREAM_JOBS[name] for name in options.jobs if name in STREAM_JOBS]
+    if tables.CRASHES_BY_PRECIPITATION.name in options.jobs:
+        jobs.append(tables.crashes_by_precipitation_job(warehouse.weather.read(), warehouse))
+    catch_up(jobs, feeds, warehouse)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,10 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to as Parquet, instead of printing it")
 
-    fetching = command("fetch", _fetch, "call the web services for all sites and store the answers", data, warehouse, page)
+    fetching = command("fetch", _fetch, "call the web services and store their answers", data, warehouse, page)
     fetching.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
 
-    loading = command("refresh", _refresh, "load the four tables and publish the views", data, warehouse, database, page)
+    loading = command("refresh", _refresh, "load the tables and publish the views", data, warehouse, database, page)
     loading.add_argument("--run-date", type=date.fromisoformat, help="use the responses fetched for this date")
     loading.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
 
@@ -112,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--show", nargs="+", default=[], choices=views.VIEWS, metavar="VIEW", help="views to print")
 
     streaming = command("stream", _stream, "keep tables current as response files land", data, warehouse)
-    streaming.add_argument("jobs", nargs="+", choices=STREAM_JOBS)
+    streaming.add_argument("jobs", nargs="+", choices=[*STREAM_JOBS, tables.CRASHES_BY_PRECIPITATION.name])
     streaming.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
     streaming.add_argument("--max-lateness", help='bound the state by ignoring rows later than "14 days" or so')
     return parser

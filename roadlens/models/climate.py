@@ -36,14 +36,14 @@ def climate_clusters(site_days: DataFrame, clusters: int = 5) -> DataFrame:
     seen = climates.selectExpr(
         "count(*) AS sites",
         f"count(DISTINCT {', '.join(steady.values())}) AS climates",
-        *(f"struct(avg({value}) AS mean, stddev_pop({value}) AS deviation) AS {name}" for name, value in steady.items()),
+        *(f"struct(avg({value}) AS mean, stddev_pop({value}) AS spread) AS {name}" for name, value in steady.items()),
     ).first()
     wanted = min(clusters, seen.climates)
     if wanted <= 1:
         return climates.withColumn("cluster", F.lit(0))
 
     standardised = (
-        (F.expr(value) - seen[name].mean) / seen[name].deviation if seen[name].deviation else F.lit(0.0)
+        (F.expr(value) - seen[name].mean) / seen[name].spread if seen[name].spread else F.lit(0.0)
         for name, value in steady.items()
     )
     points = (
@@ -53,7 +53,7 @@ def climate_clusters(site_days: DataFrame, clusters: int = 5) -> DataFrame:
     )
     # Now and then a start leaves a cluster empty; the next seed is then tried.
     for seed in range(MAX_SEEDS):
-        model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=300, tol=1e-6, predictionCol="cluster").fit(points)
+        model = KMeans(k=wanted, seed=seed, initSteps=wanted, maxIter=300, predictionCol="cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model.transform(points).drop("features")
     raise RuntimeError(f"k-means found no {wanted} non-empty clusters in {MAX_SEEDS} starts.")

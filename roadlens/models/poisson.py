@@ -51,7 +51,9 @@ def _fit_terms(rows: DataFrame) -> dict[str, tuple[float, float]]:
         return {}
 
     centres, scales = (np.array([profile[term][field] for term in terms]) for field in ("centre", "scale"))
-    standardised = [f"({term} - {sql_double(profile[term].centre)}) / {sql_double(profile[term].scale)}" for term in terms]
+    standardised = [
+        f"({term} - {sql_double(profile[term].centre)}) / {sql_double(profile[term].scale)}" for term in terms
+    ]
     design = rows.selectExpr("*", *(f"{value} AS x{index}" for index, value in enumerate(["1D", *standardised])))
 
     def derivatives_at(coefficients: np.ndarray) -> Derivatives:

@@ -106,8 +106,8 @@ def match_coverage(
     """Per site and year, how many crash rows get a detail, a real date, that day's weather and its ozone."""
     weather_days = weather.select(*SITE_DAY).distinct().withColumn("with_weather", F.lit(True))
     ozone_days = ozone.selectExpr("sensor_id", "datetime AS date").distinct().withColumn("with_ozone", F.lit(True))
-    dated = details.select(*CASE, case_date().alias("date")).join(sites.select("site_id", "sensor_id"), "site_id", "left")
-    dated = lookup_join(lookup_join(dated, weather_days, SITE_DAY, "left"), ozone_days, ["sensor_id", "date"], "left")
+    dated = facts.with_site(details.select(*CASE, case_date().alias("date")).distinct(), sites, "sensor_id")
+    dated = lookup_join(lookup_join(dated, weather_days, SITE_DAY, "left"), ozone_days, facts.SENSOR_DAY, "left")
     reached = {
         "with_detail": F.lit(True),
         "with_real_date": is_real_day(F.col("date")),
@@ -120,7 +120,7 @@ def match_coverage(
         .count()
         .join(per_case, CASE, "left")
         .groupBy("site_id", "year")
-        .agg(F.sum("count").alias("crash_rows"), *(F.expr(f"sum(if({name}, count, 0))").alias(name) for name in reached))
+        .agg(F.sum("count").alias("crash_rows"), *(F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in reached))
     )
 
 

@@ -114,7 +114,8 @@ def contradicted_dates(cache: DataFrame, detail_responses: DataFrame) -> DataFra
 
     The cache is never refreshed, so a date that the service corrected later shows up only here.
     """
-    newest = last_per_key(case_details.answers(case_details.decode(detail_responses)), case_details.REQUEST, FETCH_ORDER)
+    answers = case_details.answers(case_details.decode(detail_responses))
+    newest = last_per_key(answers, case_details.REQUEST, FETCH_ORDER)
     answered = newest.select(*CASE, F.col("case_year").alias("year"), case_date().alias("answered_date"), "response_id")
     cached = cache.select(*CASE_IN_YEAR, case_date().alias("cached_date")).distinct()
     return cached.join(answered, CASE_IN_YEAR).filter("cached_date IS DISTINCT FROM answered_date")

@@ -3,17 +3,15 @@
 Each is idempotent, and none rewrites a year that the incoming rows don't touch.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.functions.dates import in_study_window
 from roadlens.operators.joins import without_match
-from roadlens.operators.rows import all_present, last_per_key
+from roadlens.operators.rows import all_present, last_per_key, union_all
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY
-from roadlens.session import materialize, run_together
+from roadlens.session import materialize
 from roadlens.sources import crash_lists, sensor_pages, weather
 from roadlens.sources.responses import FETCH_ORDER, latest_usable, usable
 from roadlens.sources.warehouse import Warehouse
@@ -35,11 +33,6 @@ def append_new_weather_days(responses: DataFrame, warehouse: Warehouse) -> DataF
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def one_row_per_crash(crashes: DataFrame) -> DataFrame:
-    """The winning row of each site, case number and year; rows without such a key are left out."""
-    return last_per_key(crashes.filter(all_present(CASE_IN_YEAR)), CASE_IN_YEAR, CRASH_PRECEDENCE)
-
-
 def _quarantine_keyless(crashes: DataFrame, warehouse: Warehouse) -> None:
     warehouse.set_aside(schemas.CRASHES, crashes.filter(~all_present(CASE_IN_YEAR)))
 
@@ -49,8 +42,8 @@ def adopt_crashes(crashes: DataFrame, warehouse: Warehouse) -> None:
 
     This is the one-off step for a table that replacing loads left with repeats and keyless rows.
     """
-    store = partial(warehouse.crashes.replace, one_row_per_crash(crashes))
-    run_together(warehouse.spark, [store, partial(_quarantine_keyless, crashes, warehouse)])
+    _quarantine_keyless(crashes, warehouse)
+    warehouse.crashes.replace(last_per_key(crashes.filter(all_present(CASE_IN_YEAR)), CASE_IN_YEAR, CRASH_PRECEDENCE))
 
 
 def upsert_crashes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -67,18 +60,14 @@ def upsert_crashes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
         .withColumn("is_incoming", F.lit(False))
         .unionByName(incoming.withColumn("is_incoming", F.lit(True)))
     )
+    keyed = both_sides.filter(all_present(CASE_IN_YEAR))
+    _quarantine_keyless(both_sides, warehouse)
+    merged = table.replace_periods(last_per_key(keyed, CASE_IN_YEAR, ["is_incoming", *CRASH_PRECEDENCE]))
+
     action = F.when(~F.max("is_incoming"), "kept").when(F.min("is_incoming"), "inserted").otherwise("replaced")
-    merged = (
-        both_sides.filter(all_present(CASE_IN_YEAR))
-        .groupBy(*CASE_IN_YEAR)
-        .agg(F.max(F.struct("is_incoming", *CRASH_PRECEDENCE)).alias("winner"), action.alias("action"))
-        .select("*", "winner.*")
-        .select(*schemas.CRASHES.columns, "action")
-    )
-    set_aside = partial(_quarantine_keyless, both_sides.drop("is_incoming"), warehouse)
-    merged, _ = run_together(warehouse.spark, [partial(materialize, merged), set_aside])
-    table.replace_periods(merged)
-    return merged.unionByName(table.read_periods(years, invert=True).withColumn("action", F.lit("kept")))
+    actions = keyed.groupBy(*CASE_IN_YEAR).agg(action.alias("action"))
+    untouched = table.read_periods(years, invert=True).withColumn("action", F.lit("kept"))
+    return untouched.unionByName(merged.join(actions, CASE_IN_YEAR))
 
 
 def backfill_ozone(responses: DataFrame, warehouse: Warehouse, run_date: str) -> DataFrame:
@@ -93,6 +82,6 @@ def backfill_ozone(responses: DataFrame, warehouse: Warehouse, run_date: str) ->
     winners = materialize(last_per_key(in_window, key, [*FETCH_ORDER, "position"]).select(*schemas.OZONE.columns))
 
     years = table.periods_of(winners)
-    table.replace_periods(without_match(table.read_periods(years), winners, key).unionByName(winners))
-    others = without_match(table.read_periods(years), winners, key).unionByName(table.read_periods(years, invert=True))
-    return winners.withColumn("is_fetched", F.lit(True)).unionByName(others.withColumn("is_fetched", F.lit(False)))
+    merged = table.replace_periods(without_match(table.read_periods(years), winners, key).unionByName(winners))
+    flagged = merged.join(winners.select(*key, F.lit(True).alias("is_fetched")), key, "left")
+    return union_all([flagged, table.read_periods(years, invert=True)]).fillna(False, "is_fetched")

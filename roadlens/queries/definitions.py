@@ -40,7 +40,8 @@ def real_day(text: str) -> str:
 
 def distance_km(one: str, other: str) -> str:
     return f"""2 * 6371 * asin(least(1, sqrt(
-        sin(radians({other}.latitude - {one}.latitude) / 2) ^ 2 + sin(radians({other}.longitude - {one}.longitude) / 2) ^ 2
+        sin(radians({other}.latitude - {one}.latitude) / 2) ^ 2
+        + sin(radians({other}.longitude - {one}.longitude) / 2) ^ 2
         * cos(radians({one}.latitude)) * cos(radians({other}.latitude)))))"""
 
 
@@ -87,7 +88,8 @@ fetched_weather AS (
 new_weather AS (SELECT * EXCLUDE (response_id, age, place) FROM fetched_weather WHERE age = 1)"""
 
 CRASH_CALLS = f"""crash_calls AS (
-    SELECT *, CASE {_BODY_FAULTS} WHEN json_type(doc, '$.Results') IS DISTINCT FROM 'ARRAY' THEN 'bad_shape' END AS reason
+    SELECT *, CASE {_BODY_FAULTS}
+                   WHEN json_type(doc, '$.Results') IS DISTINCT FROM 'ARRAY' THEN 'bad_shape' END AS reason
     FROM {_parsed("crash_responses")})"""
 
 CRASH_COLUMNS = "site_id, state_case, city, county, year, fatals, latitude, longitude, state, vehicles, road_occurred"
@@ -162,7 +164,8 @@ def joined_rows(series: str, day: str, crashes: str = "crashes", cache: str = "c
 
 
 def site_readings(ozone: str = "ozone") -> str:
-    return f"""(SELECT site_id, datetime, mean_values, minimum_value, maximum_value FROM sites JOIN {ozone} USING (sensor_id))
+    return f"""(SELECT site_id, datetime, mean_values, minimum_value, maximum_value
+        FROM sites JOIN {ozone} USING (sensor_id))
         AS site_readings (site_id, datetime, mean_ozone_ppm, min_ozone_ppm, max_ozone_ppm)"""
 
 

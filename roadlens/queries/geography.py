@@ -50,7 +50,8 @@ WITH RECURSIVE dense AS (
     FROM (SELECT DISTINCT * FROM crashes) WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
     GROUP BY ALL HAVING n >= 3),
 touching AS (
-    SELECT site_id, one.y, one.x, other.y AS next_y, other.x AS next_x FROM dense AS one JOIN dense AS other USING (site_id)
+    SELECT site_id, one.y, one.x, other.y AS next_y, other.x AS next_x
+    FROM dense AS one JOIN dense AS other USING (site_id)
     WHERE abs(one.y - other.y) <= 1 AND abs(one.x - other.x) <= 1),
 reached AS (
     SELECT site_id, y, x, [y, x] AS origin FROM dense

@@ -24,9 +24,11 @@ ready AS (SELECT site_id, sensor_id FROM readiness WHERE weather_ok AND crashes_
 _REFRESHED = f"""{_READINESS},
 ready_crashes AS (FROM new_crashes SEMI JOIN ready USING (site_id)),
 {sql.extended_cache("ready_crashes")},
-final_weather AS (FROM weather ANTI JOIN ready USING (site_id) UNION ALL FROM new_weather SEMI JOIN ready USING (site_id)),
+final_weather AS (
+    FROM weather ANTI JOIN ready USING (site_id) UNION ALL FROM new_weather SEMI JOIN ready USING (site_id)),
 final_crashes AS (FROM crashes ANTI JOIN ready USING (site_id) UNION ALL FROM ready_crashes),
-final_ozone AS (FROM ozone ANTI JOIN ready USING (sensor_id) UNION ALL FROM new_ozone SEMI JOIN ready USING (sensor_id))"""
+final_ozone AS (
+    FROM ozone ANTI JOIN ready USING (sensor_id) UNION ALL FROM new_ozone SEMI JOIN ready USING (sensor_id))"""
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,8 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 RESPONSE_REJECTS_SQL = f"""
 WITH {sql.WEATHER_CALLS}, {sql.CRASH_CALLS}, {sql.DETAIL_CALLS}, {sql.SENSOR_CALLS},
 calls (source, response_id, status, reason, message) AS (
-    SELECT 'weather', response_id, status, reason, if(reason = 'error_payload', doc ->> 'reason', NULL) FROM weather_calls
+    SELECT 'weather', response_id, status, reason, if(reason = 'error_payload', doc ->> 'reason', NULL)
+    FROM weather_calls
     UNION ALL SELECT 'crash', response_id, status, reason, NULL FROM crash_calls
     UNION ALL SELECT 'detail', response_id, status, reason, NULL FROM detail_calls
     UNION ALL SELECT 'sensor', response_id, status, reason, NULL FROM sensor_calls)

@@ -44,8 +44,10 @@ def misdated_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 MISDATED_CRASHES_SQL = """
 SELECT *, EXISTS (FROM case_specifics AS own WHERE own.site_id = pairs.site_id
                   AND own.state_case = pairs.state_case AND own.year = crash_year) AS has_own_detail
-FROM (SELECT site_id, state_case, crashes.year AS crash_year, case_specifics.year AS cached_year, count(*) AS joined_rows
-      FROM crashes JOIN case_specifics USING (site_id, state_case) WHERE crash_year <> cached_year GROUP BY ALL) AS pairs"""
+FROM (SELECT site_id, state_case, crashes.year AS crash_year, case_specifics.year AS cached_year,
+             count(*) AS joined_rows
+      FROM crashes JOIN case_specifics USING (site_id, state_case)
+      WHERE crash_year <> cached_year GROUP BY ALL) AS pairs"""
 
 
 def crash_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +154,10 @@ CASE_DATE_CONFLICTS_SQL = f"""
 WITH {sql.DETAIL_CALLS},
 newest AS (
     SELECT site_id, state_case, case_year, printf('%d-%s-%s', year, month, day) AS answered_date, response_id
-    FROM answers QUALIFY row_number() OVER (PARTITION BY site_id, state_case, case_year ORDER BY {sql.NEWEST_FIRST}) = 1)
-SELECT DISTINCT site_id, state_case, year, printf('%d-%s-%s', year, month, day) AS cached_date, answered_date, response_id
+    FROM answers
+    QUALIFY row_number() OVER (PARTITION BY site_id, state_case, case_year ORDER BY {sql.NEWEST_FIRST}) = 1)
+SELECT DISTINCT site_id, state_case, year, printf('%d-%s-%s', year, month, day) AS cached_date,
+       answered_date, response_id
 FROM case_specifics JOIN newest USING (site_id, state_case)
 WHERE year = case_year AND cached_date IS DISTINCT FROM answered_date"""
 

@@ -64,7 +64,8 @@ hazards AS (
            {_RATE_OF_JOINED}, avg(vehicles) AS avg_vehicles_involved
     FROM site_days LEFT JOIN dated USING (site_id, date) LEFT JOIN sites USING (site_id) GROUP BY 1, 2)
 SELECT hazards.*, hazards.crashes_per_day / nullif(dry.crashes_per_day, 0) AS ratio_to_dry
-FROM hazards LEFT JOIN hazards AS dry ON dry.hazard = 'dry' AND dry.state_code IS NOT DISTINCT FROM hazards.state_code"""
+FROM hazards LEFT JOIN hazards AS dry
+  ON dry.hazard = 'dry' AND dry.state_code IS NOT DISTINCT FROM hazards.state_code"""
 
 
 def precip_ozone_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ strata AS (SELECT site_id, wet.size AS w, dry.size AS d, wet.total AS a, dry.tot
            FROM halves AS wet JOIN halves AS dry USING (site_id, stratum) WHERE wet.wet = 1 AND dry.wet = 0)
 SELECT state_code, count(*) AS strata, sum(a)::BIGINT AS wet_crashes, sum(b)::BIGINT AS dry_crashes,
        sum(a * d / (w + d)) / nullif(sum(b * w / (w + d)), 0) AS rate_ratio,
-       sqrt(sum((a + b) * w * d / (w + d) ^ 2) / nullif(sum(a * d / (w + d)) * sum(b * w / (w + d)), 0)) AS log_std_error
+       sqrt(sum((a + b) * w * d / (w + d) ^ 2)
+            / nullif(sum(a * d / (w + d)) * sum(b * w / (w + d)), 0)) AS log_std_error
 FROM strata LEFT JOIN sites USING (site_id) GROUP BY state_code"""
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over all stored responses in several batches with a restart after each."""
+"""The streaming jobs, each run over all stored responses in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 

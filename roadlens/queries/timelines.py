@@ -84,7 +84,8 @@ high AS (SELECT *, date::DATE AS day FROM ozone_days WHERE ozone_ppm >= 0.04),
 starts AS (SELECT site_id, day FROM high EXCEPT SELECT site_id, day + 1 FROM high)
 SELECT high.site_id, min(date) AS start_date, max(date) AS end_date, count(*) AS days, max(ozone_ppm) AS peak_ozone,
        sum(n)::BIGINT AS crash_count
-FROM high ASOF JOIN starts ON starts.site_id = high.site_id AND high.day >= starts.day GROUP BY high.site_id, starts.day"""
+FROM high ASOF JOIN starts ON starts.site_id = high.site_id AND high.day >= starts.day
+GROUP BY high.site_id, starts.day"""
 
 
 def crash_latest_ozone(spark: SparkSession, data_dir: str) -> DataFrame:

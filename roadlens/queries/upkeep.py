@@ -148,7 +148,8 @@ PRECIP_FREQ_MAINTENANCE_SQL = f"""
 WITH {sql.extended_cache("crashes")}
 SELECT later.*, later.crash_count - earlier.crash_count AS added_crashes
 FROM ({sql.precip_frequency(cache="extended_cache")}) AS later JOIN ({sql.precip_frequency()}) AS earlier
-  ON later.site_id = earlier.site_id AND later.precipitation_buckets IS NOT DISTINCT FROM earlier.precipitation_buckets"""
+  ON later.site_id = earlier.site_id
+ AND later.precipitation_buckets IS NOT DISTINCT FROM earlier.precipitation_buckets"""
 
 
 def daily_site_facts(spark: SparkSession, data_dir: str) -> DataFrame:

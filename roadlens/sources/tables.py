@@ -2,22 +2,26 @@
 
 Overwriting a Parquet folder deletes it before the new rows exist. A table here is instead a folder of
 numbered versions: a replacement goes into the next one, and readers use the newest that Spark marked
-``_SUCCESS``. Old versions are left for a retention policy to expire. A table has one writer at a time.
+``_SUCCESS``. Nothing is ever deleted; old versions are left for a retention policy to expire. A table
+has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlens.operators.rows import last_per_key
+from roadlens.operators.rows import last_per_key, small_frame
 from roadlens.schemas import Schema
 from roadlens.sources.folders import Folder
 
-_VERSION_NAME = re.compile(r"v[0-9]{8}")
+# A version with this suffix replaces only the periods that it holds.
+_PARTIAL = "-partial"
+_VERSION_NAME = re.compile(rf"v([0-9]{{8}})({_PARTIAL})?")
 _COMPLETE = "_SUCCESS"
 
 
@@ -45,28 +49,22 @@ class VersionedTable:
         self.schema = schema
         self._folder = Folder(spark, self.path)
 
-    def location(self) -> str | None:
-        """The folder of the newest complete version."""
-        complete = (name for name in reversed(self._versions()) if self._folder.holds(f"{name}/{_COMPLETE}"))
-        return next((f"{self.path}/{name}" for name in complete), None)
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows; none if the table was never written."""
+        return list(islice(self._complete_versions(), 1))
 
     def exists(self) -> bool:
-        return self.location() is not None
+        return any(self._complete_versions())
 
     def superseded(self) -> list[str]:
-        """The folders older than the current version, which may be expired once nothing reads them."""
-        current = self.location() or ""
-        return [folder for name in self._versions() if (folder := f"{self.path}/{name}") < current]
+        """The older versions that hold no current row. They may be expired once nothing reads them."""
+        current = self.folders()
+        older = (version for version in self._versions() if version < max(current, default=""))
+        return [version for version in older if not any(folder.startswith(version) for folder in current)]
 
     def read(self) -> DataFrame:
         """The rows as of now; a later append or replacement doesn't show in the returned frame."""
-        location = self.location()
-        if location is not None:
-            return self._scan(location)
-        if self.schema is None:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in self.schema.types.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return self._scan(self.folders())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, all at once or not at all, and return them as read back."""
@@ -77,23 +75,31 @@ class VersionedTable:
         Folder(self.spark, self._next_version()).mark(_COMPLETE)
 
     def _versions(self) -> list[str]:
-        return sorted(name for name in self._folder.names() if _VERSION_NAME.fullmatch(name))
+        return [f"{self.path}/{name}" for name in sorted(self._folder.names()) if _VERSION_NAME.fullmatch(name)]
+
+    def _complete_versions(self) -> Iterator[str]:
+        """Newest first."""
+        return (version for version in reversed(self._versions()) if Folder(self.spark, version).holds(_COMPLETE))
 
     def _next_version(self) -> str:
-        last = max((int(name[1:]) for name in self._versions()), default=0)
-        return f"{self.path}/v{last + 1:08d}"
+        numbers = (int(match[1]) for match in map(_VERSION_NAME.fullmatch, self._folder.names()) if match)
+        return f"{self.path}/v{max(numbers, default=0) + 1:08d}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (conform(rows, self.schema) if self.schema else rows).write
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self._scan(folder, rows.schema)
+        return self._scan([folder], rows.schema)
 
-    def _scan(self, folder: str, written: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", "true")
+    def _scan(self, folders: Sequence[str], written: StructType | None = None) -> DataFrame:
         columns = self.schema.ddl if self.schema else written
-        return (reader.schema(columns) if columns else reader).parquet(folder)
+        if not folders:
+            if columns is None:
+                raise FileNotFoundError(f"No table has been written at {self.path}")
+            return small_frame(self.spark, [], columns)
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        return (reader.schema(columns) if columns else reader).parquet(*folders)
 
 
 class Table(VersionedTable):
@@ -107,15 +113,15 @@ class Table(VersionedTable):
         """
         if not self.exists():
             self.reset()
-        return self._write(rows, f"{self.location()}/append-{uuid.uuid4().hex}")
+        return self._write(rows, f"{self.folders()[0]}/append-{uuid.uuid4().hex}")
 
 
 class PartitionedTable(VersionedTable):
     """A table cut into periods of time, which can be read and replaced one by one.
 
-    ``period`` derives a row's period, as non-null text, from its declared columns. Every task writes a
-    file for each period it holds, so a table of many periods should ``rebalance`` its rows first. That
-    shuffle gives full-sized files and, unlike repartitioning, splits a large period.
+    ``period`` derives a row's period from its declared columns, as non-null text fit for a folder name.
+    Every task writes a file for each period it holds, so a table of many periods should ``rebalance``
+    its rows first. That shuffle gives full-sized files and, unlike repartitioning, splits a large period.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, period: Column, rebalance: bool = False):
@@ -127,24 +133,30 @@ class PartitionedTable(VersionedTable):
         """The periods that ``rows`` fall into; the calendar bounds their number."""
         return [row[0] for row in rows.select(self.period).distinct().collect()]
 
-    def read_periods(self, periods: Sequence[str], invert: bool = False) -> DataFrame:
-        """The rows of some periods, or with ``invert`` of all but those. No other file is opened."""
-        location = self.location()
-        if location is None:
-            return self.read()
-        stored = self.spark.read.schema(f"{self.schema.ddl}, period string").parquet(location)
-        listed = F.col("period").isin(list(periods))
-        return stored.filter(~listed if invert else listed).drop("period")
-
-    def replace_periods(self, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of every period that they touch and leave the others alone.
-
-        Spark stages the new files and swaps each period when the job commits, so ``rows`` may be
-        derived from the periods they replace.
-        """
-        if not self.exists():
-            self.reset()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location())
+    def folders(self) -> list[str]:
+        newest = super().folders()
+        if newest and newest[0].endswith(_PARTIAL):
+            return sorted(self._period_folders().values()) or newest
+        return newest
+
+    def read_periods(self, periods: Collection[str], invert: bool = False) -> DataFrame:
+        """The rows of some periods, or with ``invert`` of all but those. No other folder is listed."""
+        stored = self._period_folders()
+        return self._scan([stored[period] for period in stored if (period in periods) != invert])
+
+    def replace_periods(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the contents of every period that they touch, all at once, and return them as read back."""
+        return self._write(rows, self._next_version() + _PARTIAL)
+
+    def _period_folders(self) -> dict[str, str]:
+        found: dict[str, str] = {}
+        for version in self._complete_versions():
+            for name in Folder(self.spark, version).names():
+                if name.startswith("period="):
+                    found.setdefault(name.removeprefix("period="), f"{version}/{name}")
+            if not version.endswith(_PARTIAL):
+                break
+        return found
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         placed = conform(rows, self.schema).withColumn("period", self.period)

@@ -18,6 +18,12 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _as_one_path(table: VersionedTable) -> str:
+    """The table's folder, or a glob pattern if its periods lie in several versions."""
+    parts = [folder.removeprefix(f"{table.path}/") for folder in table.folders()]
+    return f"{table.path}/{parts[0]}" if len(parts) == 1 else f"{table.path}/{{{','.join(parts)}}}"
+
+
 class Warehouse:
     """The sites, the four stored tables and whatever else jobs write beside them.
 
@@ -70,7 +76,7 @@ class Warehouse:
         """Drop the four stored tables from the catalog and declare them again, empty and typed."""
         self._create_database()
         for schema in schemas.STORED_TABLES:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(schema.name)}")
+            self._unregister(schema.name)
             self.core[schema.name].reset()
         self.register()
 
@@ -84,8 +90,8 @@ class Warehouse:
         for name, table in self.core.items():
             if not table.exists():
                 table.reset()
-            qualified, location = self.qualified(name), _quoted(table.location())
-            if self.spark.catalog.tableExists(qualified):
+            qualified, location = self.qualified(name), _quoted(_as_one_path(table))
+            if self._is_registered(name):
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
             else:
                 self.spark.sql(
@@ -97,7 +103,7 @@ class Warehouse:
         """Store ``rows`` hashed and sorted by ``key``, so that joining to them repeatedly never shuffles them."""
         self._create_database()
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self._unregister(name)
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, list(key)).sortBy(list(key))
         writer.saveAsTable(self.qualified(name), format="parquet", path=self.path(f"{name}/{uuid.uuid4().hex}"))
         return self.query(name)
@@ -109,5 +115,18 @@ class Warehouse:
         """A registered table or published view, looked up by name as a SQL user would."""
         return self.spark.table(self.qualified(name))
 
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog has the table. Dropping or moving a managed one would lose its data, so it raises."""
+        qualified = self.qualified(name)
+        if not self.spark.catalog.tableExists(qualified):
+            return False
+        if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and isn't an external table; choose another database.")
+        return True
+
+    def _unregister(self, name: str) -> None:
+        if self._is_registered(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.path('catalog'))}")

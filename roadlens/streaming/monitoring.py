@@ -67,7 +67,12 @@ def lookup_bursts(responses: DataFrame) -> DataFrame:
     return (
         calls.withColumn("slot", F.expr(f"second(fetched_at) div {PAUSE_SECONDS}"))
         .groupBy("site_id", hour_start(F.col("fetched_at")).alias("hour_start"), F.minute("fetched_at").alias("minute"))
-        .agg(F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"), F.count("*").alias("calls"), *edges)
+        .agg(
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+            F.count("*").alias("calls"),
+            *edges,
+        )
         .withColumn("hasty_calls", F.expr("calls - " + " - ".join(f"int({condition})" for condition in patient)))
     )
 

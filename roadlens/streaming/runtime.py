@@ -47,14 +47,13 @@ class Feeds:
         return f"{self.folder}/{schema.name}.parquet"
 
     def read(self, warehouse: Warehouse, schema: Schema) -> DataFrame:
-        reader = warehouse.spark.readStream.schema(schema.ddl)
-        feed = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.max_files_per_batch).parquet(
-            self.path(schema)
-        )
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self.max_files_per_batch}
+        feed = warehouse.spark.readStream.schema(schema.ddl).options(**options).parquet(self.path(schema))
         if self.max_lateness is None:
             return feed
-        since_epoch = F.expr("CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6))")
-        return feed.withColumn(EVENT_TIME, F.timestamp_seconds(since_epoch)).withWatermark(EVENT_TIME, self.max_lateness)
+        # A watermark needs an instant, and a plain cast would read the zoneless UTC time in the session's zone.
+        instant = F.expr("timestamp_seconds(CAST(fetched_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)))")
+        return feed.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, self.max_lateness)
 
 
 def event_time(stream: DataFrame) -> list[str]:

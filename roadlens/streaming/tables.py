@@ -134,7 +134,13 @@ MONTHLY_HIGH_OZONE = UpsertJob(
     monthly_high_ozone,
     Schema(
         "monthly_high_ozone",
-        {"sensor_id": "bigint", "year_month": "string", "days": "bigint", "high_days": "bigint", "peak_ozone": "double"},
+        {
+            "sensor_id": "bigint",
+            "year_month": "string",
+            "days": "bigint",
+            "high_days": "bigint",
+            "peak_ozone": "double",
+        },
         key=("sensor_id", "year_month"),
     ),
 )
@@ -157,16 +163,15 @@ ANSWERED_LISTINGS = AppendJob(
     ),
 )
 
+CRASHES_BY_PRECIPITATION = Schema(
+    "crashes_by_precipitation",
+    {"site_id": "bigint", "bucket": "string", "crash_count": "bigint", "crash_days": "bigint"},
+    key=("site_id", "bucket"),
+)
+
 
 def crashes_by_precipitation_job(stored_weather: DataFrame, warehouse: Warehouse) -> UpsertJob:
     """The job over a snapshot of the weather, which is reduced and bucketed once instead of in every batch."""
     buckets = site_days(stored_weather).select(*SITE_DAY, bands.PRECIPITATION.of("precip_sum").alias("bucket"))
-    return UpsertJob(
-        [schemas.DETAIL_RESPONSES],
-        partial(crashes_by_precipitation, day_buckets=warehouse.save_bucketed("day_buckets", buckets, SITE_DAY)),
-        Schema(
-            "crashes_by_precipitation",
-            {"site_id": "bigint", "bucket": "string", "crash_count": "bigint", "crash_days": "bigint"},
-            key=("site_id", "bucket"),
-        ),
-    )
+    transform = partial(crashes_by_precipitation, day_buckets=warehouse.save_bucketed("day_buckets", buckets, SITE_DAY))
+    return UpsertJob([schemas.DETAIL_RESPONSES], transform, CRASHES_BY_PRECIPITATION)

@@ -9,6 +9,9 @@ from roadlens.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.support import write_tables
 
+# Tiny inputs never repay the optimising compiler's work.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler's work.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",

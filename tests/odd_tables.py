@@ -116,7 +116,11 @@ CRASHES = [
     crash_row(9, "1"),
     crash_row(9, "2"),
     crash_row(9, "uncached"),
-    *(crash_row(9, f"{cell}/{n}", 2020, latitude=cell / 100 + 0.005, longitude=-cell / 100) for cell in (-1, 0, 2) for n in "xyz"),
+    *(
+        crash_row(9, f"{cell}{letter}", 2020, latitude=cell / 100 + 0.005, longitude=-cell / 100)
+        for cell in (-1, 0, 2)
+        for letter in "xyz"
+    ),
 ]
 
 CASE_SPECIFICS = [
@@ -155,7 +159,7 @@ WEATHER_RESPONSES = [
     weather_response(3, 1, _SOUND_WEATHER, second=5),
     weather_response(4, 1, _SOUND_WEATHER, second=20, status=500),
     weather_response(5, 1, None, second=3600, status=None),
-    weather_response(BIG, BIG, weather_body([(march(16), 2), (march(16), 1), (march(16), 1), (None, 0)], note={"error": 1})),
+    weather_response(BIG, BIG, weather_body([*((march(16), mm) for mm in (2, 1, 1)), (None, 0)], note={"error": 1})),
     weather_response(7, 3, weather_body({})),
     weather_response(8, 4, weather_body({march(1): 0}, error=None)),
     weather_response(9, 4, weather_body({march(1): 0}, error=False, reason="Out of range")),
@@ -180,7 +184,7 @@ CRASH_RESPONSES = [
     crash_response(2, 1, crash_body(crash_record("130001", FATALS=None), crash_record("130007")), second=10),
     *[crash_response(3, 1, crash_body(*[crash_record("130001")] * 2, crash_record("130007")), second=10)] * 2,
     crash_response(4, 1, crash_body(crash_record("lost")), second=20, status=500),
-    crash_response(5, 1, json.dumps({"Results": [[crash_record("130010", NEW={"a": 1})], [crash_record("x")]]}), page=2),
+    crash_response(5, 1, json.dumps({"Results": [[crash_record("130010", NEW={})], [crash_record("x")]]}), page=2),
     crash_response(
         BIG,
         BIG,
@@ -265,7 +269,7 @@ SENSOR_RESPONSES = [
     sensor_response(6, 71, [sensor_result(march(15), 0.02)], size=500),
     sensor_response(7, 404, []),
     sensor_response(8, 73, None, status=None),
-    *(sensor_response(10 + page, BIG, _LONG_HISTORY[900 * page : 900 * page + 1000], page=page + 1) for page in range(4)),
+    *(sensor_response(10 + page, BIG, _LONG_HISTORY[900 * page :][:1000], page=page + 1) for page in range(4)),
 ]
 
 TABLES = {

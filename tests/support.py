@@ -50,9 +50,9 @@ def weather_body(precip_by_day, **extra):
 
 
 def crash_record(case, year=2022, **fields):
-    place = {"STATE": "13", "STATENAME": "Testland", "COUNTY": 121, "COUNTYNAME": "Test County", "CITYNAME": "Testville"}
-    where = {"LATITUDE": "33.75", "LONGITUD": -84.5, "TWAY_ID": "Main St"}
-    return {"ST_CASE": case, "CaseYear": year, "FATALS": "1", "TOTALVEHICLES": 1, **place, **where, **fields}
+    names = {"STATENAME": "Testland", "COUNTYNAME": "Test County", "CITYNAME": "Testville", "TWAY_ID": "Main St"}
+    place = {"STATE": "13", "COUNTY": 121, "LATITUDE": "33.75", "LONGITUD": -84.5}
+    return {"ST_CASE": case, "CaseYear": year, "FATALS": "1", "TOTALVEHICLES": 1, **names, **place, **fields}
 
 
 def crash_body(*records):

@@ -24,7 +24,8 @@ def data(request):
 def test_quantiles_are_within_half_a_percentage_point(data):
     exact = run_sql(
         data.folder,
-        f"WITH {sql.DAYS} SELECT state_code, precip_sum, n FROM days LEFT JOIN sites USING (site_id) WHERE precip_sum >= 0",
+        f"""WITH {sql.DAYS}
+        SELECT state_code, precip_sum, n FROM days LEFT JOIN sites USING (site_id) WHERE precip_sum >= 0""",
     )
     populations = defaultdict(list)
     for state, amount, crashes in rows_of(exact):
@@ -66,7 +67,8 @@ def test_frequent_roads_are_all_found(data):
 def test_frequent_roads_stand_out_of_a_tail_that_overflows_the_sketches(spark):
     name = "CASE WHEN id % 200 = 0 THEN 'JUST IN' WHEN id % 260 = 1 THEN 'JUST OUT' ELSE concat('RD ', id) END"
     crashes = spark.range(200_000, numPartitions=5).selectExpr(f"{name} AS road_occurred")
-    assert_frequent(dict(rows_of(roads.frequent_roads(crashes))), dict(rows_of(crashes.groupBy("road_occurred").count())))
+    exact = crashes.groupBy("road_occurred").count()
+    assert_frequent(dict(rows_of(roads.frequent_roads(crashes))), dict(rows_of(exact)))
 
 
 def test_bootstrap_bounds_lie_in_the_exact_resampling_distribution_and_repeat(data):

@@ -107,10 +107,12 @@ def test_json_object_accepts_exactly_what_a_strict_parser_does(evaluate):
 
 def test_road_names_ignore_case_and_extra_spaces_only(evaluate):
     long_name = "a" * 9000
-    expected = {"  côte   rd ": "CÔTE RD", "a\t b": "A\t B", long_name: long_name.upper(), "  ": None, "": None, None: None}
+    nameless = dict.fromkeys(["  ", "", None])
+    expected = {"  côte   rd ": "CÔTE RD", "a\t b": "A\t B", long_name: long_name.upper()} | nameless
     assert evaluate(roads.road_name, "string", expected) == expected
 
 
 def test_great_circle_distance_crosses_the_date_line(evaluate):
-    distances = evaluate(lambda lon: geo.great_circle_km(F.lit(0), F.lit(179.5), F.lit(0), lon), "double", [-179.5, -0.5])
-    assert distances == pytest.approx({-179.5: 111.19493, -0.5: 20015.087})
+    expected = {-179.5: 111.19493, -0.5: 20015.087}
+    distances = evaluate(lambda lon: geo.great_circle_km(F.lit(0), F.lit(179.5), F.lit(0), lon), "double", expected)
+    assert distances == pytest.approx(expected)

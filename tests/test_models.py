@@ -40,7 +40,8 @@ def test_joint_effects_equal_a_direct_fit(sample):
         covariance = np.linalg.inv(terms.T * expected @ terms)
         coefficients += covariance @ terms.T @ (rows.n.to_numpy() - expected)
 
-    fitted = modelling.poisson_crash_model(sample.spark, sample.folder).toPandas().set_index("term").loc[rows.columns[2:]]
+    fitted = modelling.poisson_crash_model(sample.spark, sample.folder).toPandas()
+    fitted = fitted.set_index("term").loc[rows.columns[2:]]
     assert fitted.coefficient.to_numpy() == pytest.approx(coefficients, rel=1e-8)
     assert fitted.std_error.to_numpy() == pytest.approx(np.sqrt(np.diag(covariance)), rel=1e-7)
 
@@ -132,7 +133,8 @@ def test_severity_probabilities_rank_crashes_and_ignore_held_back_fatalities(dat
     assert scored.probability.between(0, 1).all()
     severe = scored.multi_fatal.sum()
     if severe >= 200:
-        area_under_curve = (scored.probability.rank()[scored.multi_fatal].mean() - (severe + 1) / 2) / (len(scored) - severe)
+        mean_rank = scored.probability.rank()[scored.multi_fatal].mean()
+        area_under_curve = (mean_rank - (severe + 1) / 2) / (len(scored) - severe)
         assert area_under_curve > 0.65
 
     altered = dated_crashes(data).withColumn("fatals", F.expr("if(year >= 2022, fatals + 3, fatals)"))
@@ -150,7 +152,8 @@ def test_ozone_estimates_beat_the_training_mean_and_ignore_held_back_readings(da
     scored = result.toPandas()
     assert np.isfinite(scored.estimate_ppm).all()
     if scored.ozone_ppm.count() >= 1000:
-        errors = [(scored.ozone_ppm - guess) ** 2 for guess in (scored.estimate_ppm, table(data, days).ozone_ppm.mean())]
+        training_mean = table(data, days).ozone_ppm.mean()
+        errors = [(scored.ozone_ppm - guess) ** 2 for guess in (scored.estimate_ppm, training_mean)]
         assert math.sqrt(errors[0].mean() / errors[1].mean()) < 0.8
 
     altered = facts.sensor_days(data.ozone).withColumn("ozone_ppm", F.expr("if(day(date) % 5 = 0, 9D, ozone_ppm)"))
@@ -166,7 +169,8 @@ def test_forecasts_beat_the_common_mean_and_ignore_held_back_months(data):
                    WHERE {sql.real_day("date")} GROUP BY ALL),
         trained AS (SELECT site_id, sum(n) / 18 AS level, printf('2022-%02d', unnest(range(7, 13))) AS year_month
                     FROM months WHERE months.year_month BETWEEN '2021-01' AND '2022-06' GROUP BY site_id)
-        SELECT site_id, year_month, coalesce(n, 0) AS n, level FROM trained LEFT JOIN months USING (site_id, year_month)""",
+        SELECT site_id, year_month, coalesce(n, 0) AS n, level
+        FROM trained LEFT JOIN months USING (site_id, year_month)""",
     )
     result = modelling.monthly_crash_forecast(data.spark, data.folder)
     assert_same_rows(result.drop("forecast"), expected.drop(columns="level").itertuples(index=False))
@@ -199,12 +203,14 @@ def test_every_site_is_nearest_to_its_own_clusters_mean_however_the_input_is_par
 
 def test_there_are_no_more_clusters_than_distinct_climates(spark):
     days = [(site, 70.1, 0.1 * (1 + site % 2)) for site in range(8) for _ in range(3 + site)]
-    clustered = climate.climate_clusters(small_frame(spark, days, "site_id bigint, temp_max_f double, precip_sum double"))
-    assert sorted(cluster for _, cluster in rows_of(clustered.selectExpr("site_id % 2", "cluster").distinct())) == [0, 1]
+    rows = small_frame(spark, days, "site_id bigint, temp_max_f double, precip_sum double")
+    assignments = climate.climate_clusters(rows).selectExpr("cluster", "site_id % 2").distinct()
+    assert [cluster for cluster, _ in rows_of(assignments)] == [0, 1]
 
 
 def test_a_site_is_compared_with_the_other_sites_of_its_cluster(spark):
     clustered = small_frame(spark, [(1, 0), (2, 0), (3, 1)], "site_id bigint, cluster int")
     days = [(1, 0, 1), (1, 0, 1), (1, 2, 4), (1, None, 50), (2, 0, 2), (2, 1, 1), (3, 0, 0)]
-    compared = climate.peer_comparison(clustered, small_frame(spark, days, "site_id bigint, precip_sum double, crash_count bigint"))
+    rows = small_frame(spark, days, "site_id bigint, precip_sum double, crash_count bigint")
+    compared = climate.peer_comparison(clustered, rows)
     assert_same_rows(compared, [(1, 0, 2.0, 1.5, 4.0, 0.5), (2, 0, 1.5, 2.0, 0.5, 4.0), (3, 1, 0.0, None, None, None)])

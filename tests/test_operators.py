@@ -16,7 +16,8 @@ KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false
 
 
 def test_one_row_per_key_keeps_rows_whole_and_orders_nulls_lowest(spark):
-    rows = small_frame(spark, [(1, None, "a"), (1, 2, None), (1, 1, "z"), (None, 5, "n")], "key int, rank int, note string")
+    values = [(1, None, "a"), (1, 2, None), (1, 1, "z"), (None, 5, "n")]
+    rows = small_frame(spark, values, "key int, rank int, note string")
     assert_same_rows(last_per_key(rows, ["key"], ["rank"]), [(1, 2, None), (None, 5, "n")])
     assert_same_rows(first_per_key(rows, ["key"], ["rank"]), [(1, None, "a"), (None, 5, "n")])
 

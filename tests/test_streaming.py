@@ -99,17 +99,19 @@ def test_a_batch_that_was_written_but_not_committed_is_not_counted_twice(feeds,
 
 
 def test_a_lateness_bound_ignores_only_rows_beyond_it(feeds, land, warehouse):
-    bounded, job = Feeds(feeds.folder, max_lateness="10 days"), tables.ANSWERED_LISTINGS
+    bounded = Feeds(feeds.folder, max_lateness="10 days")
+    job, status = tables.ANSWERED_LISTINGS, monitoring.LOOKUP_STATUS
 
     def land_pairs(*days):
         listing = crash_body(crash_record("a"))
         land(schemas.CRASH_RESPONSES, *(crash_response(day, 1, listing, day * DAY) for day in days))
         land(schemas.DETAIL_RESPONSES, *(lookup(day, (day + 1) * DAY, detail_body(2022, 3, 1)) for day in days))
-        catch_up([job], bounded, warehouse)
+        catch_up([job, status], bounded, warehouse)
 
     land_pairs(30)
     land_pairs(1, 25, 30)
     assert_same_rows(job.read(warehouse).select("crash_response_id", "wait_seconds"), [(25, DAY), (30, DAY)])
+    assert_same_rows(status.read(warehouse).select("attempts"), [(2,)])
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies_in_several_batches(spark, feeds, land, warehouse, tmp_path):

@@ -36,7 +36,7 @@ def test_a_failed_or_unfinished_replacement_leaves_the_old_rows(spark, warehouse
     with pytest.raises(PySparkException):
         table.replace(spark.range(3).selectExpr("'b' AS name", "concat('not a number ', id) AS score"))
     table.replace(frame(spark, SCORES, [("half written", 0.0)]))
-    Path(table.location(), "_SUCCESS").unlink()
+    Path(*table.folders(), "_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 1.0)])
 
     table.replace(frame(spark, SCORES, [("c", 3.0)]))
@@ -57,13 +57,21 @@ def test_append_returns_only_the_new_rows_and_rewrites_nothing(spark, warehouse)
     assert set(files) < set(data_files(table.path))
 
 
-def test_replacing_one_period_leaves_the_files_of_the_others(spark, warehouse):
+def test_replacing_one_period_writes_no_other_and_shows_in_the_catalog(spark, warehouse):
     table, kept = warehouse.crashes, [crash_row(1, "a", 2021), crash_row(1, "b", None)]
     table.replace(frame(spark, schemas.CRASHES, [*kept, crash_row(1, "c", 2022)]))
-    untouched = data_files(f"{table.location()}/period=2021")
-    table.replace_periods(table.read_periods(["2022"]).withColumn("fatals", F.lit(5)))
-    assert_same_rows(table.read(), [*kept, crash_row(1, "c", 2022, fatals=5)])
-    assert untouched and untouched == data_files(f"{table.location()}/period=2021")
+    before = set(data_files(table.path))
+    for fatals in (2, 3):
+        table.replace_periods(table.read_periods(["2022"]).withColumn("fatals", F.col("fatals") + 1))
+        warehouse.register()
+        for rows in (table.read(), warehouse.query("crashes")):
+            assert_same_rows(rows, [*kept, crash_row(1, "c", 2022, fatals=fatals)])
+
+    assert before < set(data_files(table.path))
+    assert {file.parent.name for file in set(data_files(table.path)) - before} == {"period=2022"}
+    assert table.superseded() == [f"{table.path}/v00000002-partial"]
+    table.replace(frame(spark, schemas.CRASHES, kept[:1]))
+    assert_same_rows(table.read_periods([], invert=True), kept[:1])
 
 
 def test_upserts_can_be_repeated_and_compacted(spark, warehouse):
@@ -90,6 +98,14 @@ def test_recreate_declares_four_empty_typed_tables_even_under_an_awkward_path(sp
         assert warehouse.query(schema.name).isEmpty()
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.sql(f"CREATE DATABASE {warehouse.database}")
+    spark.range(1).write.saveAsTable(warehouse.qualified("weather"))
+    with pytest.raises(ValueError, match="external"):
+        warehouse.recreate()
+    assert warehouse.query("weather").count() == 1
+
+
 def test_the_shared_folder_is_the_configured_one_and_never_a_local_one_on_a_cluster():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -110,13 +110,12 @@ def test_appending_the_same_weather_again_adds_nothing(odd, warehouse):
 
 def test_the_crash_upsert_is_idempotent_and_leaves_old_years_unwritten(odd, warehouse):
     merges.adopt_crashes(odd.crashes, warehouse)
-    old_year = f"{warehouse.crashes.location()}/period=2020"
-    old_files = data_files(old_year)
+    old_files = warehouse.crashes.read_periods(["2020"]).inputFiles()
     merged = rows_of(merges.upsert_crashes(odd.crash_responses, warehouse).drop("action"))
     merges.upsert_crashes(odd.crash_responses, warehouse)
 
     assert_same_rows(warehouse.crashes.read(), merged)
-    assert old_files and old_files == data_files(old_year)
+    assert old_files and old_files == warehouse.crashes.read_periods(["2020"]).inputFiles()
     keyless = warehouse.table("crashes_quarantine").read().select("state_case", "year")
     assert_same_rows(keyless, [("no year", None), (None, 2022), (None, None)])
 

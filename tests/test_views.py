@@ -34,7 +34,10 @@ def test_ozone_report_counts_joined_rows_and_is_ordered_by_frequency(odd):
 
 @pytest.mark.parametrize(
     "crash_view, day_view, day_rows",
-    [(reports.crash_weather, reports.weather_crashes_by_day, 12), (reports.crash_ozone, reports.ozone_crashes_by_day, 10)],
+    [
+        (reports.crash_weather, reports.weather_crashes_by_day, 12),
+        (reports.crash_ozone, reports.ozone_crashes_by_day, 10),
+    ],
 )
 def test_the_day_views_add_only_crash_free_rows_to_the_crash_views(odd, crash_view, day_view, day_rows):
     assert len(worked_example(crash_view, odd)) == 7

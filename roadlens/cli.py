@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from roadlens.plans import fetch, views
+from roadlens import schemas
+from roadlens.plans import enrichment, fetch, merges, views
 from roadlens.plans.refresh import refresh
 from roadlens.queries.catalog import named_queries
 from roadlens.session import create_session
 from roadlens.sources.dataset import Dataset
+from roadlens.sources.responses import Responses
 from roadlens.sources.sensor_pages import DEFAULT_PAGE, Page
 from roadlens.sources.warehouse import Warehouse
 from roadlens.streaming import monitoring, tables
@@ -47,25 +49,43 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.crashes.read(),
         warehouse.case_specifics.read(),
         warehouse,
-        options.run_date.isoformat(),
-        pages=[Page(options.page, options.page_size)],
+        options.run_date,
+        pages=[Page(number, options.page_size) for number in options.pages],
     )
     fetch.fetch_summary(responses).drop("owner_id").groupBy("source").sum().show()
 
 
+def _responses(data: Dataset, options: argparse.Namespace) -> Responses:
+    if options.recorded:
+        return data.responses
+    return fetch.stored_responses(Warehouse(data.spark, options.warehouse), options.run_date)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    data = Dataset(spark, options.data)
-    if options.run_date:
-        responses = fetch.stored_responses(Warehouse(spark, options.warehouse), options.run_date.isoformat())
-    else:
-        responses = data.responses
-    page = Page(options.page, options.page_size)
-    run = refresh(data.sites, responses, options.warehouse, options.run_id, options.database, page)
+    data, page = Dataset(spark, options.data), Page(options.page, options.page_size)
+    run = refresh(data.sites, _responses(data, options), options.warehouse, options.run_id, options.database, page)
     print(f"Run {run.run_id} published its views in the database {run.warehouse.database}.")
     run.site_status().groupBy("ready", "weather_ok", "crashes_ok", "sensor_ok").count().show()
     run.rejects().groupBy("source", "reason").count().show()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse, options.database)
+    merges.merge_responses(data.sites, _responses(data, options), warehouse, options.run_date)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse, options.database)
+    warehouse.load({schema.name: data.read(schema) for schema in schemas.CORE_TABLES})
+    views.publish(warehouse)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    enrichment.repair_cache(warehouse)
+    views.publish(warehouse)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse, options.database)
     views.publish(warehouse)
@@ -82,43 +102,48 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     catch_up(jobs, feeds, warehouse)
 
 
-def _parser() -> argparse.ArgumentParser:
-    data, warehouse, database, page, rows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="folder of input tables, each called NAME.parquet")
-    warehouse.add_argument("--warehouse", required=True, help="folder that the jobs write to")
-    database.add_argument("--database", default="roadlens", help="catalog database for the tables and views")
-    page.add_argument("--page", type=int, default=DEFAULT_PAGE.number, help="page of each sensor's history")
-    page.add_argument("--page-size", type=int, default=DEFAULT_PAGE.size)
-    rows.add_argument("--rows", type=int, default=20, help="how many rows to print")
-
-    parser = argparse.ArgumentParser(prog="roadlens", description="Road crashes against daily weather and ozone.")
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, action, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary, parents=shared)
-        subparser.set_defaults(action=action)
-        return subparser
-
-    command("list", None, "list the named queries")
-
-    query = command("query", _query, "run a named query", data, rows)
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--output", help="new folder to write the result to as Parquet, instead of printing it")
+def _iso_day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
 
-    fetching = command("fetch", _fetch, "call the web services and store their answers", data, warehouse, page)
-    fetching.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
 
-    loading = command("refresh", _refresh, "load the tables and publish the views", data, warehouse, database, page)
-    loading.add_argument("--run-date", type=date.fromisoformat, help="use the responses fetched for this date")
-    loading.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
-
-    publishing = command("publish", _publish, "publish the views without loading anything", warehouse, database, rows)
-    publishing.add_argument("--show", nargs="+", default=[], choices=views.VIEWS, metavar="VIEW", help="views to print")
-
-    streaming = command("stream", _stream, "keep tables current as response files land", data, warehouse)
-    streaming.add_argument("jobs", nargs="+", choices=[*STREAM_JOBS, tables.CRASHES_BY_PRECIPITATION.name])
-    streaming.add_argument("--interval", help='keep running, with a batch every "5 minutes" or so')
-    streaming.add_argument("--max-lateness", help='bound the state by ignoring rows later than "14 days" or so')
+def _parser() -> argparse.ArgumentParser:
+    arguments = {
+        "name": dict(choices=named_queries(), metavar="NAME"),
+        "jobs": dict(nargs="+", choices=[*STREAM_JOBS, tables.CRASHES_BY_PRECIPITATION.name]),
+        "--data": dict(required=True, help="folder of tables called NAME.parquet, or a warehouse"),
+        "--warehouse": dict(required=True, help="folder that the jobs write to"),
+        "--database": dict(default="roadlens", help="catalog database for the tables and views"),
+        "--run-date": dict(type=_iso_day, default=date.today().isoformat(), help="YYYY-MM-DD; default: today"),
+        "--run-id": dict(help="repeat the id of a stopped run to resume it"),
+        "--recorded": dict(action="store_true", help="use the response tables in --data instead of fetched ones"),
+        "--page": dict(type=int, default=DEFAULT_PAGE.number, help="page of each sensor's history to load"),
+        "--pages": dict(type=int, nargs="+", default=[DEFAULT_PAGE.number], help="pages of each sensor's history"),
+        "--page-size": dict(type=int, default=DEFAULT_PAGE.size),
+        "--output": dict(help="new folder to write the result to as Parquet, instead of printing it"),
+        "--show": dict(nargs="+", default=[], choices=views.VIEWS, metavar="VIEW", help="views to print"),
+        "--rows": dict(type=int, default=20, help="how many rows to print"),
+        "--interval": dict(help='keep running, with a batch every "5 minutes" or so'),
+        "--max-lateness": dict(help='bound the state by ignoring rows later than "14 days" or so'),
+    }
+    loading = "--data --warehouse --database --run-date --recorded"
+    commands = (
+        ("list", None, "list the named queries", ""),
+        ("query", _query, "run a named query", "name --data --output --rows"),
+        ("fetch", _fetch, "store what the web services answer", "--data --warehouse --run-date --pages --page-size"),
+        ("refresh", _refresh, "replace the sites' rows from the responses", f"{loading} --run-id --page --page-size"),
+        ("merge", _merge, "merge the responses into the tables, keeping history", loading),
+        ("load", _load, "fill a warehouse from existing tables", "--data --warehouse --database"),
+        ("repair", _repair, "clear unusable rows from the cache of crash dates", "--warehouse --database"),
+        ("publish", _publish, "publish the views without loading anything", "--warehouse --database --show --rows"),
+        ("stream", _stream, "keep tables current as files land", "jobs --data --warehouse --interval --max-lateness"),
+    )
+    parser = argparse.ArgumentParser(prog="roadlens", description="Road crashes against daily weather and ozone.")
+    subparsers = parser.add_subparsers(required=True)
+    for name, action, summary, names in commands:
+        command = subparsers.add_parser(name, help=summary, description=summary)
+        command.set_defaults(action=action)
+        for argument in names.split():
+            command.add_argument(argument, **arguments[argument])
     return parser
 
 

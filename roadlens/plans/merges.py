@@ -10,16 +10,31 @@ from roadlens import schemas
 from roadlens.functions.dates import in_study_window
 from roadlens.operators.joins import without_match
 from roadlens.operators.rows import all_present, last_per_key, union_all
+from roadlens.plans import enrichment, views
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY
 from roadlens.session import materialize
 from roadlens.sources import crash_lists, sensor_pages, weather
-from roadlens.sources.responses import FETCH_ORDER, latest_usable, usable
+from roadlens.sources.responses import FETCH_ORDER, Responses, latest_usable, usable
 from roadlens.sources.warehouse import Warehouse
 
 # Of two rows for one crash the more severe wins; the other columns only make the choice repeatable.
 CRASH_PRECEDENCE = ["fatals", "vehicles", "city", "county", "latitude", "longitude", "state", "road_occurred"]
 
 
+def merge_responses(sites: DataFrame, responses: Responses, warehouse: Warehouse, run_date: str) -> None:
+    """A refresh that keeps history: merge all four sources into the stored tables and publish the views.
+
+    Nothing stored is dropped because a source failed, so no site needs to be held back. After a stop,
+    run it again.
+    """
+    warehouse.sites.replace(sites)
+    append_new_weather_days(responses.weather, warehouse)
+    upsert_crashes(responses.crash, warehouse)
+    enrichment.extend_cache(warehouse.crashes.read(), responses.detail, warehouse)
+    backfill_ozone(responses.sensor, warehouse, run_date)
+    views.publish(warehouse)
+
+
 def append_new_weather_days(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the days of each site's newest usable response that aren't stored yet.
 

@@ -156,10 +156,10 @@ LOAD_TYPED_TABLES_SQL = "\nUNION ALL ".join(
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six views, reload the tables beneath them, publish again and total each view by name."""
-    data, tables = Dataset(spark, data_dir), (schemas.SITES, *schemas.STORED_TABLES)
-    warehouse = working_copy(data, *tables)
+    data = Dataset(spark, data_dir)
+    warehouse = working_copy(data, *schemas.CORE_TABLES)
     views.publish(warehouse)
-    warehouse.load({schema.name: data.read(schema) for schema in tables})
+    warehouse.load({schema.name: data.read(schema) for schema in schemas.CORE_TABLES})
     views.publish(warehouse)
     return views.view_totals(warehouse)
 

@@ -99,6 +99,8 @@ OZONE = Schema(
 )
 
 STORED_TABLES = (WEATHER, CRASHES, CASE_SPECIFICS, OZONE)
+# What a warehouse holds for the views to read.
+CORE_TABLES = (SITES, *STORED_TABLES)
 
 SITE_DAY = ["site_id", "date"]
 CASE = ["site_id", "state_case"]
@@ -143,4 +145,4 @@ SENSOR_RESPONSES = _response_table(
 
 RESPONSE_TABLES = (WEATHER_RESPONSES, CRASH_RESPONSES, DETAIL_RESPONSES, SENSOR_RESPONSES)
 
-ALL_TABLES = (SITES, SENSORS, *STORED_TABLES, *RESPONSE_TABLES)
+ALL_TABLES = (*CORE_TABLES, SENSORS, *RESPONSE_TABLES)

@@ -1,20 +1,27 @@
-"""A folder of input tables, each a Parquet file or folder called ``NAME.parquet``."""
+"""A folder of input tables."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens import schemas
 from roadlens.sources.folders import Folder
 from roadlens.sources.responses import Responses
+from roadlens.sources.warehouse import Warehouse
 
-# By default Spark makes no input split smaller than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
+# Below this size a response table is decoded faster than it could be shuffled.
+_TINY_TABLE_BYTES = 400_000
+# From about this size per core on, Spark's own input splits keep the cores busy.
+_SPLIT_BYTES_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads each table with its declared schema, which spares a pass over file footers."""
+    """Tables that are each a Parquet file or folder called ``NAME.parquet``, read with their declared schemas.
+
+    ``folder`` may also be a warehouse, whose sites and stored tables are then read as they currently are.
+    """
 
     spark: SparkSession
     folder: str
@@ -23,16 +30,24 @@ class Dataset:
         return f"{str(self.folder).rstrip('/')}/{schema.name}.parquet"
 
     def read(self, schema: schemas.Schema) -> DataFrame:
+        if schema in schemas.CORE_TABLES and self._is_warehouse:
+            return Warehouse(self.spark, self.folder).core[schema.name].read()
         return self.spark.read.schema(schema.ddl).parquet(self.path(schema))
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        folder = Folder(self.spark, str(self.folder))
+        return folder.holds(schemas.CRASHES.name) and not folder.holds(f"{schemas.CRASHES.name}.parquet")
+
     def _read_payloads(self, schema: schemas.Schema) -> DataFrame:
         """Payloads compress so well that a table too small to split can still take long to decode.
 
-        Such a table is dealt out to all cores. One that already occupies them is not shuffled.
+        Such a table is dealt out to all cores; a larger one is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        splits = Folder(self.spark, self.path(schema)).size_in_bytes() / _MIN_SPLIT_BYTES
-        return self.read(schema).repartition(cores) if 0.1 < splits < cores / 4 else self.read(schema)
+        size = Folder(self.spark, self.path(schema)).size_in_bytes()
+        is_unsplit = _TINY_TABLE_BYTES < size < cores * _SPLIT_BYTES_PER_CORE
+        return self.read(schema).repartition(cores) if is_unsplit else self.read(schema)
 
     @property
     def sites(self) -> DataFrame:

@@ -85,7 +85,7 @@ def latest_usable(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
 def triage(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
     """All that a load needs from the responses: each request's newest usable one and every reject.
 
-    The result is again a decoded frame. Storing it lets a job load rows, quarantine rejects and judge
+    The result is again a decoded frame. Storing it lets a job load rows, quarantine rejects and check
     completeness from a single parse of the bodies.
     """
     is_rejected = F.col("reason").isNotNull()

@@ -1,6 +1,8 @@
+import pytest
+
 from roadlens import schemas
 from roadlens.cli import main
-from roadlens.queries import quality
+from roadlens.queries import quality, reports
 from roadlens.streaming import tables
 from tests.support import assert_same_rows, detail_body, detail_response, write_rows
 
@@ -18,12 +20,31 @@ def test_query_writes_its_result(odd, tmp_path):
 
 def test_refresh_builds_a_new_warehouse_whose_views_can_be_shown(odd, warehouse, capsys):
     where = ["--warehouse", warehouse.location, "--database", "cli_test"]
-    main(["refresh", "--data", odd.folder, *where])
+    main(["refresh", "--recorded", "--data", odd.folder, *where])
     main(["publish", *where, "--show", "crashes_precip_freq"])
     printed = capsys.readouterr().out
     assert "cli_test" in printed and "bad_payload" in printed and "2.5mm-10mm" in printed
 
 
+def test_refresh_refuses_a_date_that_nothing_was_fetched_for(odd, warehouse):
+    with pytest.raises(FileNotFoundError, match="2025-01-01"):
+        main(["refresh", "--data", odd.folder, "--warehouse", warehouse.location, "--run-date", "2025-01-01"])
+
+
+def test_a_loaded_merged_and_repaired_warehouse_keeps_its_history_and_can_be_queried(odd, warehouse):
+    where = ["--warehouse", warehouse.location, "--database", warehouse.database]
+    main(["load", "--data", odd.folder, *where])
+    main(["merge", "--recorded", "--run-date", "2025-03-15", "--data", odd.folder, *where])
+    main(["repair", *where])
+
+    crashes = reports.crash_weather(odd.spark, warehouse.location)
+    assert_same_rows(crashes, warehouse.query("crash_weather"))
+    assert_same_rows(
+        crashes.filter("state_case IN ('130004', '130007', '130010')").select("state_case", "date"),
+        [("130004", "2022-03-04"), ("130007", "2022-03-02"), ("130010", "2022-03-16")],
+    )
+
+
 def test_stream_works_off_what_has_landed(warehouse, tmp_path):
     landed = [detail_response(1, 1, "a", detail_body(2022, 3, 1))]
     write_rows(tmp_path / "in" / "detail_responses.parquet" / "0.parquet", schemas.DETAIL_RESPONSES, landed)

@@ -50,7 +50,7 @@ def test_published_views_serve_other_sessions_and_follow_a_reload_only_when_publ
     def crash_rows_seen_by_a_new_session():
         return odd.spark.newSession().table(f"{warehouse.database}.crash_weather").filter("site_id = 1").count()
 
-    warehouse.load({schema.name: odd.read(schema) for schema in (schemas.SITES, *schemas.STORED_TABLES)})
+    warehouse.load({schema.name: odd.read(schema) for schema in schemas.CORE_TABLES})
     files = data_files(warehouse.location)
     views.publish(warehouse)
     assert data_files(warehouse.location) == files

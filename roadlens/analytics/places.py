@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.analytics.facts import dated_crashes
 from roadlens.functions.geo import has_position
 from roadlens.operators.components import grid_components
 from roadlens.operators.nearest import nearest_join
-from roadlens.schemas import CASE
+from roadlens.schemas import CASE, CASE_IN_YEAR
 
 POSITION = ["latitude", "longitude"]
 
@@ -24,12 +25,15 @@ def nearest_ozone_sensors(sites: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def nearest_readings(sensors: DataFrame, readings: DataFrame, dated: DataFrame, max_km: float = 25.0) -> DataFrame:
-    """Each placed crash with the ozone of the nearest sensor, of any site, that reported on its day."""
-    crashes = dated.filter(has_position()).select(*CASE, "date", *POSITION).distinct()
+def nearest_readings(
+    sensors: DataFrame, readings: DataFrame, crashes: DataFrame, details: DataFrame, max_km: float = 25.0
+) -> DataFrame:
+    """Each placed and dated crash with the ozone of the nearest sensor, of any site, that reported on its day."""
+    placed = crashes.filter(has_position()).select(*CASE_IN_YEAR, *POSITION)
+    points = dated_crashes(placed, details).select(*CASE, "date", *POSITION)
     placed_readings = readings.join(sensors.filter(has_position()).select("sensor_id", *POSITION), "sensor_id")
-    nearest = nearest_join(crashes, placed_readings, "sensor_id", same=["date"], max_km=max_km)
-    return nearest.select(*crashes.columns, "sensor_id", "distance_km", "ozone_ppm")
+    nearest = nearest_join(points, placed_readings, "sensor_id", same=["date"], max_km=max_km)
+    return nearest.select(*points.columns, "sensor_id", "distance_km", "ozone_ppm")
 
 
 def hotspots(crashes: DataFrame, cells_per_degree: int = 100, min_crashes: int = 3) -> DataFrame:

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadlens.analytics.facts import SENSOR_DAY, crash_days, crash_months, crash_rate, with_site
+from roadlens.analytics.facts import SENSOR_DAY, crash_days, crash_months, crash_rate, dated_crashes, with_site
 from roadlens.functions import bands
 from roadlens.functions.dates import day_number, day_text, is_real_day, month_text
 from roadlens.operators.joins import lookup_join
 from roadlens.operators.rows import all_present, union_all
-from roadlens.schemas import CASE
+from roadlens.schemas import CASE, CASE_IN_YEAR
 from roadlens.session import materialize
 
 FIRST_TREND_YEAR = 1900
@@ -129,15 +129,15 @@ def ozone_episodes(
     )
 
 
-def latest_ozone(sites: DataFrame, readings: DataFrame, dated: DataFrame) -> DataFrame:
-    """Each crash with its site's most recent ozone reading, however old, and that reading's age.
+def latest_ozone(sites: DataFrame, readings: DataFrame, crashes: DataFrame, details: DataFrame) -> DataFrame:
+    """Each case and real date with its site's most recent ozone reading, however old, and that reading's age.
 
     The as-of search runs over a sensor's distinct days, not over crashes, which then take its outcome
     through a plain join.
     """
-    on_real_days = dated.filter(is_real_day(F.col("date"))).select(*CASE, "date").distinct()
-    crashes = materialize(with_site(on_real_days, sites, "sensor_id"))
-    asked = crashes.filter(F.col("sensor_id").isNotNull()).select(*SENSOR_DAY)
+    dated = dated_crashes(crashes.select(*CASE_IN_YEAR), details).filter(is_real_day(F.col("date")))
+    cases = materialize(with_site(dated.drop("year"), sites, "sensor_id"))
+    asked = cases.filter(F.col("sensor_id").isNotNull()).select(*SENSOR_DAY)
     calendar = union_all([readings, asked]).groupBy(*SENSOR_DAY).agg(F.max("ozone_ppm").alias("ozone_ppm"))
 
     so_far = _in_order("sensor_id", step="date").rowsBetween(Window.unboundedPreceding, 0)
@@ -147,7 +147,7 @@ def latest_ozone(sites: DataFrame, readings: DataFrame, dated: DataFrame) -> Dat
         F.last(reading_date, ignorenulls=True).over(so_far).alias("reading_date"),
         F.last("ozone_ppm", ignorenulls=True).over(so_far).alias("ozone_ppm"),
     )
-    return crashes.join(as_of, SENSOR_DAY, "left").select(
+    return cases.join(as_of, SENSOR_DAY, "left").select(
         *CASE, "date", "reading_date", "ozone_ppm", F.datediff("date", "reading_date").alias("age_days")
     )
 

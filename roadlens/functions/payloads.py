@@ -1,5 +1,7 @@
 """Strict reading of JSON bodies and of the numbers that services send as text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
 DECIMAL_PATTERN = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without evaluating ``value`` anew wherever ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def json_object(body: Column, fields: str) -> Column:
     """Decode ``body`` into a struct of ``fields`` (DDL), or null unless it is exactly one JSON object.
 
@@ -29,8 +36,7 @@ def json_object(body: Column, fields: str) -> Column:
         is_well_formed = parsed["fault"].isNull() | parse()["fault"].isNull()
         return F.when(is_alone & is_well_formed, F.get(parsed["items"], 0))
 
-    # The lambda binds the parsed value, which would otherwise be parsed anew for each of its uses.
-    return F.get(F.transform(F.array(parse(fields)), only_object), 0)
+    return computed_once(parse(fields), only_object)
 
 
 def read_integer(text: Column) -> Column:

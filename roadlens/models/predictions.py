@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.analytics.facts import crash_months, with_ozone
-from roadlens.functions.dates import is_weekend, month_text
+from roadlens.functions.dates import case_date, is_weekend, month_text
 from roadlens.functions.roads import is_numbered_route
 from roadlens.models.linear import fit_probability, fit_value, season
 from roadlens.operators.joins import lookup_join
@@ -69,17 +69,23 @@ def _site_log_odds(training: DataFrame) -> Column:
     return F.log(share / (1 - share))
 
 
-def predict_multi_fatal(site_days: DataFrame, dated: DataFrame, first_held_back_year: int) -> DataFrame:
-    """The chance that each crash from ``first_held_back_year`` on killed several people, from earlier years."""
+def predict_multi_fatal(
+    site_days: DataFrame, crashes: DataFrame, details: DataFrame, first_held_back_year: int
+) -> DataFrame:
+    """The chance that each crash from ``first_held_back_year`` on killed several people, from earlier years.
+
+    A crash needs a detail of its own year, but that detail needn't name a real day.
+    """
+    dates = details.groupBy(*CASE_IN_YEAR).agg(F.min(case_date().try_cast("date")).cast("string").alias("date"))
     examples = (
-        dated.filter(F.col("fatals").isNotNull())
+        crashes.filter(F.col("fatals").isNotNull())
         .groupBy(*CASE_IN_YEAR)
         .agg(
             (F.max("fatals") >= 2).alias("multi_fatal"),
             F.max(F.when(F.col("vehicles") >= 1, F.col("vehicles"))).alias("vehicles"),
             F.bool_or(is_numbered_route(F.col("road_occurred"))).alias("on_route"),
-            F.min(F.col("date").try_cast("date")).cast("string").alias("date"),
         )
+        .join(dates, CASE_IN_YEAR)
     )
     # A step per further vehicle lets the risk bend, and keeps implausibly large counts from setting a slope.
     features = {f"vehicles_from_{count}": F.col("vehicles") >= count for count in (2, 3, 4, 5, 8)} | _day_features()

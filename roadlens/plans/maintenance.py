@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import year_month
+from roadlens.operators.joins import lookup_join
 from roadlens.plans import enrichment, views
 from roadlens.schemas import WEATHER_MEASURES, Schema
-from roadlens.session import materialize
-from roadlens.sources.tables import PartitionedTable
+from roadlens.session import materialize, scratch_folder
+from roadlens.sources.tables import PartitionedTable, Table
 from roadlens.sources.warehouse import Warehouse
 
 PRECIP_REPORT = Schema(
@@ -58,9 +59,10 @@ def update_precip_report(
 
     cache = warehouse.case_specifics.read()
     arrived = materialize(enrichment.new_details(crashes, cache, detail_responses))
-    affected = materialize(arrived.select("site_id").distinct())
-    inputs = (table.join(affected, "site_id", "semi") for table in (weather, crashes, cache.unionByName(arrived)))
-    report.upsert(_precip_report(*inputs))
+    # Written out, the list has a known size, so that Spark can filter by a short one without a shuffle.
+    affected = Table(warehouse.spark, scratch_folder(warehouse.spark)).replace(arrived.select("site_id").distinct())
+    inputs = (weather, crashes, cache.unionByName(arrived))
+    report.upsert(_precip_report(*(lookup_join(table, affected, ["site_id"], "semi") for table in inputs)))
     warehouse.case_specifics.append(arrived)
 
     same_row = F.expr("after.site_id = before.site_id AND precipitation_buckets <=> bucket")

@@ -10,7 +10,7 @@ from roadlens import schemas
 from roadlens.functions.dates import in_study_window
 from roadlens.operators.joins import without_match
 from roadlens.operators.rows import all_present, last_per_key, union_all
-from roadlens.plans import enrichment, views
+from roadlens.plans import enrichment, ingest, views
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY
 from roadlens.session import materialize
 from roadlens.sources import crash_lists, sensor_pages, weather
@@ -24,10 +24,11 @@ CRASH_PRECEDENCE = ["fatals", "vehicles", "city", "county", "latitude", "longitu
 def merge_responses(sites: DataFrame, responses: Responses, warehouse: Warehouse, run_date: str) -> None:
     """A refresh that keeps history: merge all four sources into the stored tables and publish the views.
 
-    Nothing stored is dropped because a source failed, so no site needs to be held back. After a stop,
-    run it again.
+    Unusable responses are quarantined. Nothing stored is dropped because of them, so no site needs to be
+    held back. After a stop, run it again.
     """
-    warehouse.sites.replace(sites)
+    ingest.quarantine(responses, warehouse)
+    warehouse.sites.replace_owners("site_id", sites, sites)
     append_new_weather_days(responses.weather, warehouse)
     upsert_crashes(responses.crash, warehouse)
     enrichment.extend_cache(warehouse.crashes.read(), responses.detail, warehouse)

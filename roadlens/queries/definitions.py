@@ -25,11 +25,12 @@ ozone_days AS (
 
 RATE = "count(*) AS days, sum(n)::BIGINT AS crash_count, sum(n) / count(*) AS crashes_per_day"
 
-PRECIP_BUCKET = """['0mm', '0mm-2.5mm', '2.5mm-10mm', '10mm-20mm', '>20mm'][
-    (precip_sum >= 0)::INT + (precip_sum > 0)::INT + (precip_sum >= 2.5)::INT
-    + (precip_sum >= 10)::INT + (precip_sum >= 20)::INT]"""
-
-OZONE_BUCKET = "['<0.02', '0.02-0.04', '>0.04'][1 + (ozone_ppm >= 0.02)::INT + (ozone_ppm >= 0.04)::INT]"
+# The bounds and labels of the precipitation and ozone buckets.
+PRECIP_BUCKET = """CASE WHEN precip_sum < 0 THEN NULL WHEN precip_sum = 0 THEN '0mm'
+    WHEN precip_sum < 2.5 THEN '0mm-2.5mm' WHEN precip_sum < 10 THEN '2.5mm-10mm'
+    WHEN precip_sum < 20 THEN '10mm-20mm' WHEN precip_sum >= 20 THEN '>20mm' END"""
+OZONE_BUCKET = """CASE WHEN ozone_ppm < 0.02 THEN '<0.02' WHEN ozone_ppm < 0.04 THEN '0.02-0.04'
+    WHEN ozone_ppm >= 0.04 THEN '>0.04' END"""
 
 NEWEST_FIRST = "fetched_at DESC, response_id DESC"
 
@@ -170,7 +171,7 @@ def site_readings(ozone: str = "ozone") -> str:
 
 
 _FREQUENCY = """count(state_case) AS crash_count, count(*) AS total_days, crash_count / total_days AS crash_freq,
-    mean(fatals) AS avg_fatals, mean(vehicles) AS avg_vehicles_involved"""
+    avg(fatals) AS avg_fatals, avg(vehicles) AS avg_vehicles_involved"""
 
 
 def precip_frequency(weather: str = "weather", crashes: str = "crashes", cache: str = "case_specifics") -> str:
@@ -179,6 +180,6 @@ def precip_frequency(weather: str = "weather", crashes: str = "crashes", cache:
 
 
 def ozone_frequency(ozone: str = "ozone", crashes: str = "crashes", cache: str = "case_specifics") -> str:
-    bucket = "['<0.02', '0.1-0.04', '>0.04'][1 + (mean_ozone_ppm >= 0.02)::INT + (mean_ozone_ppm >= 0.04)::INT]"
+    bucket = OZONE_BUCKET.replace("ozone_ppm", "mean_ozone_ppm").replace("0.02-0.04", "0.1-0.04")
     return f"""SELECT site_id, {bucket} AS ozone_buckets, {_FREQUENCY}
     FROM {joined_rows(site_readings(ozone), "datetime", crashes, cache)} GROUP BY 1, 2"""

@@ -25,7 +25,7 @@ QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY distance_km, nearest_se
 def crash_nearest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crash with the ozone of the nearest sensor within 25 km that reported on its day."""
     data = Dataset(spark, data_dir)
-    return places.nearest_readings(data.sensors, facts.sensor_days(data.ozone), dated_crashes(data))
+    return places.nearest_readings(data.sensors, facts.sensor_days(data.ozone), data.crashes, data.case_specifics)
 
 
 CRASH_NEAREST_READING_SQL = f"""

@@ -26,7 +26,8 @@ def crash_day_classifier(spark: SparkSession, data_dir: str, first_held_back: st
 def crash_severity_classifier(spark: SparkSession, data_dir: str, first_held_back_year: int = 2022) -> DataFrame:
     """The chance that each held-back crash killed several people, from its vehicles, road, day and weather."""
     data = Dataset(spark, data_dir)
-    return predictions.predict_multi_fatal(facts.site_days(data.weather), dated_crashes(data), first_held_back_year)
+    site_days = facts.site_days(data.weather)
+    return predictions.predict_multi_fatal(site_days, data.crashes, data.case_specifics, first_held_back_year)
 
 
 def monthly_crash_forecast(

@@ -91,7 +91,7 @@ GROUP BY high.site_id, starts.day"""
 def crash_latest_ozone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated crash with its site's most recent ozone reading, so that an outage drops no crash."""
     data = Dataset(spark, data_dir)
-    return series.latest_ozone(data.sites, facts.sensor_days(data.ozone), dated_crashes(data))
+    return series.latest_ozone(data.sites, facts.sensor_days(data.ozone), data.crashes, data.case_specifics)
 
 
 CRASH_LATEST_OZONE_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.functions.dates import two_digits
-from roadlens.functions.payloads import json_object, read_integer
+from roadlens.functions.payloads import computed_once, json_object, read_integer
 from roadlens.operators.rows import first_per_key
 from roadlens.sources.responses import FETCH_ORDER, screen, usable
 
@@ -20,26 +20,30 @@ _PAYLOAD = (
 )
 
 
-def _date_parts() -> list[Column]:
-    crash = F.get(F.get("payload.Results", 0), 0)["CrashResultSet"]
-    return [read_integer(crash[field]) for field in ("YEAR", "MONTH", "DAY")]
+def _count_and_date(body: Column) -> Column:
+    crash = F.get(F.get(body["Results"], 0), 0)["CrashResultSet"]
+    parts = (read_integer(crash[field]).alias(field.lower()) for field in ("YEAR", "MONTH", "DAY"))
+    return F.when(body.isNotNull(), F.struct(body["Count"].alias("cases"), *parts))
 
 
 def decode(responses: DataFrame) -> DataFrame:
     """A lookup succeeds if it finds exactly one case with an integer year, month and day."""
-    year, month, day = _date_parts()
     faults = {
-        "not_available": ~F.col("payload.Count").eqNullSafe(1),
-        "bad_shape": year.isNull() | month.isNull() | day.isNull(),
+        "not_available": F.expr("payload.cases IS DISTINCT FROM 1"),
+        "bad_shape": F.expr("payload.year IS NULL OR payload.month IS NULL OR payload.day IS NULL"),
     }
-    return screen(responses, json_object(F.col("body"), _PAYLOAD), faults)
+    return screen(responses, computed_once(json_object(F.col("body"), _PAYLOAD), _count_and_date), faults)
+
+
+def is_unreleased() -> Column:
+    """Whether a decoded response says that its case hasn't been published yet."""
+    return F.col("payload.cases").eqNullSafe(0)
 
 
 def answers(decoded: DataFrame, *keep: str) -> DataFrame:
     """The successful lookups with their ``year`` and two-digit ``month`` and ``day``, real date or not."""
-    year, month, day = _date_parts()
-    date = [year.alias("year"), two_digits(month).alias("month"), two_digits(day).alias("day")]
-    return usable(decoded).select(*REQUEST, *FETCH_ORDER, *date, *keep)
+    padded = (two_digits(F.col(f"payload.{part}")).alias(part) for part in ("month", "day"))
+    return usable(decoded).select(*REQUEST, *FETCH_ORDER, "payload.year", *padded, *keep)
 
 
 def first_answers(successes: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadlens.operators.joins import without_match
 from roadlens.operators.rows import last_per_key, small_frame
 from roadlens.schemas import Schema
 from roadlens.sources.folders import Folder
@@ -70,6 +71,11 @@ class VersionedTable:
         """Make ``rows`` the whole table, all at once or not at all, and return them as read back."""
         return self._write(rows, self._next_version())
 
+    def replace_owners(self, owner: str, owners: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows``, even if there are none, in place of all rows whose ``owner`` column occurs in ``owners``."""
+        others = without_match(self.read(), owners, [owner])
+        return self.replace(others.unionByName(rows.select(*others.columns)))
+
     def reset(self) -> None:
         """Start a version without rows."""
         Folder(self.spark, self._next_version()).mark(_COMPLETE)

@@ -30,7 +30,7 @@ def lookup_status(responses: DataFrame) -> DataFrame:
         *FETCH_ORDER,
         *event_time(responses),
         F.col("reason").isNull().alias("succeeded"),
-        F.col("payload.Count").eqNullSafe(0).alias("unreleased"),
+        case_details.is_unreleased().alias("unreleased"),
     )
     last_was_unreleased = F.max_by("unreleased", F.struct(*FETCH_ORDER))
     state = F.when(F.bool_or("succeeded"), "resolved").when(last_was_unreleased, "unreleased").otherwise("failing")

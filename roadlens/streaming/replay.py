@@ -26,8 +26,9 @@ def catch_up(jobs: Sequence[StreamJob], feeds: Feeds, warehouse: Warehouse) -> N
     try:
         for job in jobs:
             queries.append(job.start(feeds, warehouse))
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

@@ -137,8 +137,8 @@ def test_severity_probabilities_rank_crashes_and_ignore_held_back_fatalities(dat
         area_under_curve = (mean_rank - (severe + 1) / 2) / (len(scored) - severe)
         assert area_under_curve > 0.65
 
-    altered = dated_crashes(data).withColumn("fatals", F.expr("if(year >= 2022, fatals + 3, fatals)"))
-    again = predictions.predict_multi_fatal(facts.site_days(data.weather), altered, 2022)
+    altered = data.crashes.withColumn("fatals", F.expr("if(year >= 2022, fatals + 3, fatals)"))
+    again = predictions.predict_multi_fatal(facts.site_days(data.weather), altered, data.case_specifics, 2022)
     assert_same_rows(again.drop("multi_fatal"), result.drop("multi_fatal"))
 
 

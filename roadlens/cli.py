@@ -50,7 +50,8 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.case_specifics.read(),
         warehouse,
         options.run_date,
-        pages=[Page(number, options.page_size) for number in options.pages],
+        page=Page(options.page, options.page_size),
+        to_the_end=options.to_the_end,
     )
     fetch.fetch_summary(responses).drop("owner_id").groupBy("source").sum().show()
 
@@ -116,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
         "--run-date": dict(type=_iso_day, default=date.today().isoformat(), help="YYYY-MM-DD; default: today"),
         "--run-id": dict(help="repeat the id of a stopped run to resume it"),
         "--recorded": dict(action="store_true", help="use the response tables in --data instead of fetched ones"),
-        "--page": dict(type=int, default=DEFAULT_PAGE.number, help="page of each sensor's history to load"),
-        "--pages": dict(type=int, nargs="+", default=[DEFAULT_PAGE.number], help="pages of each sensor's history"),
+        "--page": dict(type=int, default=DEFAULT_PAGE.number, help="page of each sensor's history"),
+        "--to-the-end": dict(action="store_true", help="also fetch all later pages, for merge to choose days from"),
         "--page-size": dict(type=int, default=DEFAULT_PAGE.size),
         "--output": dict(help="new folder to write the result to as Parquet, instead of printing it"),
         "--show": dict(nargs="+", default=[], choices=views.VIEWS, metavar="VIEW", help="views to print"),
@@ -126,10 +127,11 @@ def _parser() -> argparse.ArgumentParser:
         "--max-lateness": dict(help='bound the state by ignoring rows later than "14 days" or so'),
     }
     loading = "--data --warehouse --database --run-date --recorded"
+    paging = "--page --page-size --to-the-end"
     commands = (
         ("list", None, "list the named queries", ""),
         ("query", _query, "run a named query", "name --data --output --rows"),
-        ("fetch", _fetch, "store what the web services answer", "--data --warehouse --run-date --pages --page-size"),
+        ("fetch", _fetch, "store what the web services answer", f"--data --warehouse --run-date {paging}"),
         ("refresh", _refresh, "replace the sites' rows from the responses", f"{loading} --run-id --page --page-size"),
         ("merge", _merge, "merge the responses into the tables, keeping history", loading),
         ("load", _load, "fill a warehouse from existing tables", "--data --warehouse --database"),

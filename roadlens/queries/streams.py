@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.queries import definitions as sql
 from roadlens.queries.inputs import scratch_warehouse
+from roadlens.schemas import DETAIL_RESPONSES
 from roadlens.sources.dataset import Dataset
 from roadlens.streaming import monitoring, tables
-from roadlens.streaming.replay import replay
+from roadlens.streaming.replay import replay, state_partitions
 from roadlens.streaming.runtime import StreamJob
 
 
@@ -41,7 +42,7 @@ QUALIFY row_number() OVER (PARTITION BY site_id, state_case ORDER BY case_year,
 def stream_precip_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes that lookups date, counted by site and by the precipitation stored for their day."""
     data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
-    job = tables.crashes_by_precipitation_job(data.weather, warehouse)
+    job = tables.crashes_by_precipitation_job(data.weather, warehouse, state_partitions(data, [DETAIL_RESPONSES]))
     replay([job], data, warehouse)
     return job.read(warehouse)
 

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sizes estimated from compressed files can be far too low, so all but the smallest broadcasts wait
+    # until the size has been measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A refresh alone generates more classes than the default cache of 100 holds, and with isolation

@@ -12,6 +12,10 @@ class Folder:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it doesn't exist."""
         if not self._files.exists(self._path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.session import run_together
+from roadlens.sources.folders import Folder
 from roadlens.sources.tables import PartitionedTable, Table, UpsertTable, VersionedTable
 
 
@@ -33,7 +34,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        # The catalog would resolve a relative path against its own folder and find no files there.
+        self.location = Folder(spark, str(location)).absolute()
         self.database = database or f"roadlens_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"Not a valid database name: {self.database!r}")
@@ -99,10 +101,10 @@ class Warehouse:
                     f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
                 )
 
-    def save_bucketed(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def save_bucketed(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int | None = None) -> DataFrame:
         """Store ``rows`` hashed and sorted by ``key``, so that joining to them repeatedly never shuffles them."""
         self._create_database()
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self._unregister(name)
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, list(key)).sortBy(list(key))
         writer.saveAsTable(self.qualified(name), format="parquet", path=self.path(f"{name}/{uuid.uuid4().hex}"))

@@ -16,7 +16,6 @@ from roadlens.sources.warehouse import Warehouse
 from roadlens.streaming.runtime import Feeds, StreamJob
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Every state partition costs files and commits in each batch, so little input gets few of them.
 _MIN_BYTES_PER_STATE_PARTITION = 2**18
 
 
@@ -34,19 +33,22 @@ def catch_up(jobs: Sequence[StreamJob], feeds: Feeds, warehouse: Warehouse) -> N
             query.stop()
 
 
+def state_partitions(data: Dataset, inputs: Sequence[Schema]) -> int:
+    """The session's shuffle partitions, or fewer for little input: each costs files and commits in every batch."""
+    size = sum(Folder(data.spark, data.path(schema)).size_in_bytes() for schema in inputs)
+    return min(int(data.spark.conf.get(_SHUFFLE_PARTITIONS)), 1 + size // _MIN_BYTES_PER_STATE_PARTITION)
+
+
 def replay(jobs: Sequence[StreamJob], data: Dataset, warehouse: Warehouse, min_batches: int = 3) -> None:
     """Pass all of the dataset's responses through ``jobs``, in ``min_batches`` batches or more.
 
     Tables of enough files are streamed where they lie. Others are first cut into deliveries, in no
     order of time; the jobs then stop after the first delivery and resume from their checkpoints.
     """
-    spark = data.spark
     inputs = list({schema.name: schema for job in jobs for schema in job.inputs}.values())
-    size = sum(Folder(spark, data.path(schema)).size_in_bytes() for schema in inputs)
-    partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), 1 + size // _MIN_BYTES_PER_STATE_PARTITION)
     file_counts = [len(data.read(schema).inputFiles()) for schema in inputs]
 
-    with session_settings(spark, {_SHUFFLE_PARTITIONS: str(partitions)}):
+    with session_settings(data.spark, {_SHUFFLE_PARTITIONS: str(state_partitions(data, inputs))}):
         if min(file_counts) >= min_batches:
             catch_up(jobs, _feeds(data.folder, max(file_counts) // min_batches), warehouse)
         else:

@@ -170,8 +170,11 @@ CRASHES_BY_PRECIPITATION = Schema(
 )
 
 
-def crashes_by_precipitation_job(stored_weather: DataFrame, warehouse: Warehouse) -> UpsertJob:
+def crashes_by_precipitation_job(
+    stored_weather: DataFrame, warehouse: Warehouse, partitions: int | None = None
+) -> UpsertJob:
     """The job over a snapshot of the weather, which is reduced and bucketed once instead of in every batch."""
-    buckets = site_days(stored_weather).select(*SITE_DAY, bands.PRECIPITATION.of("precip_sum").alias("bucket"))
-    transform = partial(crashes_by_precipitation, day_buckets=warehouse.save_bucketed("day_buckets", buckets, SITE_DAY))
+    labelled = site_days(stored_weather).select(*SITE_DAY, bands.PRECIPITATION.of("precip_sum").alias("bucket"))
+    snapshot = warehouse.save_bucketed("day_buckets", labelled, SITE_DAY, partitions)
+    transform = partial(crashes_by_precipitation, day_buckets=snapshot)
     return UpsertJob([schemas.DETAIL_RESPONSES], transform, CRASHES_BY_PRECIPITATION)

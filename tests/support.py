@@ -148,5 +148,11 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("*.parquet"))
+def local_path(location):
+    return Path(location.removeprefix("file:"))
+
+
+def data_files(location):
+    files = sorted(local_path(location).rglob("*.parquet"))
+    assert files, f"no data files under {location}"
+    return files

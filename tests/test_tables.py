@@ -1,4 +1,4 @@
-from pathlib import Path
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlens import schemas
 from roadlens.session import CHECKPOINT_SETTING, session_settings, shared_folder
 from roadlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crash_row, data_files, frame, weather_row
+from tests.support import assert_same_rows, crash_row, data_files, frame, local_path, weather_row
 
 SCORES = schemas.Schema("scores", {"name": "string", "score": "double"}, key=("name",))
 
@@ -36,7 +36,7 @@ def test_a_failed_or_unfinished_replacement_leaves_the_old_rows(spark, warehouse
     with pytest.raises(PySparkException):
         table.replace(spark.range(3).selectExpr("'b' AS name", "concat('not a number ', id) AS score"))
     table.replace(frame(spark, SCORES, [("half written", 0.0)]))
-    Path(*table.folders(), "_SUCCESS").unlink()
+    (local_path(*table.folders()) / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [("a", 1.0)])
 
     table.replace(frame(spark, SCORES, [("c", 3.0)]))
@@ -84,8 +84,8 @@ def test_upserts_can_be_repeated_and_compacted(spark, warehouse):
     assert_same_rows(table.read(), [("a", 1.0), ("b", None), (None, 2.0), ("c", 0.0)])
 
 
-def test_recreate_declares_four_empty_typed_tables_even_under_an_awkward_path(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "team's data"))
+def test_recreate_declares_four_empty_typed_tables_even_under_an_awkward_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "team's data"))
     rows = [weather_row(1, "2022-03-01", 0.0)]
     warehouse.recreate()
     warehouse.load({"weather": frame(spark, schemas.WEATHER, rows)})

@@ -86,7 +86,7 @@ class Warehouse:
         """Point the catalog's external tables at the current versions. No data is touched.
 
         Until this is called SQL users keep the versions they had, so a load that stops between two
-        replacements never shows them a mixture.
+        replacements shows them neither. Appended rows need no new version and show at once.
         """
         self._create_database()
         for name, table in self.core.items():

@@ -107,13 +107,14 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
 
 
 def test_the_shared_folder_is_the_configured_one_and_never_a_local_one_on_a_cluster():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    def cluster(settings, master="yarn"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster({}))
+    assert os.path.isdir(shared_folder(cluster({}, master="local[2]")))
 
 
 def test_session_settings_are_undone(spark):

@@ -36,6 +36,11 @@ class Folder:
         """Create an empty marker file, and the folder if needed."""
         self._files.createNewFile(self._as_path(self._path, name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry of the folder."""
+        if not self._files.rename(self._as_path(self._path, name), self._as_path(self._path, new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._path}")
+
     def move_into(self, folder: str) -> None:
         """Move this folder, if it exists, into another one, which is created if needed."""
         parent = self._as_path(folder)

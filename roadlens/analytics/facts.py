@@ -4,15 +4,19 @@ Studies reduce crashes to one row per site and day as early as they can. However
 then has no more rows than the calendar has days, which is what makes windows by site safe.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import case_date, is_real_day, month_number
+from roadlens.operators.joins import lookup_join
 from roadlens.operators.rows import all_present, union_all
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
 from roadlens.sources.sensor_pages import is_ozone_in_ppm
 
 SENSOR_DAY = ["sensor_id", "date"]
+SEVERITY = ("fatals", "vehicles")
 # What is kept of a day's dated crashes. The counts of non-null values let means be formed later.
 CRASH_TOTALS = {
     "crash_count": "count(state_case)",
@@ -42,13 +46,16 @@ def sensor_days(ozone: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id", F.col("datetime").alias("date")).agg(F.max("mean_values").alias("ozone_ppm"))
 
 
-def dated_crashes(crashes: DataFrame, details: DataFrame) -> DataFrame:
-    """Each distinct crash row with the ``date`` of each distinct detail of its own case and year.
+def dated_crashes(crashes: DataFrame, details: DataFrame, carried: Sequence[str] = SEVERITY) -> DataFrame:
+    """Each distinct crash row, as its key and ``carried`` columns, with the ``date`` of each distinct detail.
 
-    The date is exact text, so it may be null or no real day.
+    A detail must be of the crash's own case and year. The date is exact text, so it may be null or no real
+    day. The other columns, such as long road names, only tell a case's rows apart and travel as one hash.
     """
+    others = [column for column in crashes.columns if column not in (*CASE_IN_YEAR, *carried)]
+    rest = F.xxhash64(F.lit(0), *others, *map(F.isnull, others)).alias("rest")
     dates = details.distinct().select(*CASE_IN_YEAR, case_date().alias("date"))
-    return crashes.distinct().join(dates, CASE_IN_YEAR)
+    return crashes.select(*CASE_IN_YEAR, *carried, rest).distinct().drop("rest").join(dates, CASE_IN_YEAR)
 
 
 def crash_days(dated: DataFrame) -> DataFrame:
@@ -88,10 +95,10 @@ def with_site(rows: DataFrame, sites: DataFrame, *columns: str) -> DataFrame:
 def with_ozone(days: DataFrame, sites: DataFrame, readings: DataFrame, *site_columns: str) -> DataFrame:
     """Add ``ozone_ppm`` from the ``sensor_days`` of each site's sensor, null where it has none.
 
-    Joining by sensor and day spreads a sensor that many sites share over the whole calendar.
+    Sites that share a sensor, or that have none, meet on one key per day, so the join is kept splittable.
     """
     with_sensor = with_site(days, sites, "sensor_id", *site_columns)
-    return with_sensor.join(readings, SENSOR_DAY, "left").drop("sensor_id")
+    return lookup_join(with_sensor, readings, SENSOR_DAY, "left").drop("sensor_id")
 
 
 def crash_rate() -> list[Column]:

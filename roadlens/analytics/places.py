@@ -30,7 +30,7 @@ def nearest_readings(
 ) -> DataFrame:
     """Each placed and dated crash with the ozone of the nearest sensor, of any site, that reported on its day."""
     placed = crashes.filter(has_position()).select(*CASE_IN_YEAR, *POSITION)
-    points = dated_crashes(placed, details).select(*CASE, "date", *POSITION)
+    points = dated_crashes(placed, details, POSITION).select(*CASE, "date", *POSITION)
     placed_readings = readings.join(sensors.filter(has_position()).select("sensor_id", *POSITION), "sensor_id")
     nearest = nearest_join(points, placed_readings, "sensor_id", same=["date"], max_km=max_km)
     return nearest.select(*points.columns, "sensor_id", "distance_km", "ozone_ppm")

@@ -135,7 +135,7 @@ def latest_ozone(sites: DataFrame, readings: DataFrame, crashes: DataFrame, deta
     The as-of search runs over a sensor's distinct days, not over crashes, which then take its outcome
     through a plain join.
     """
-    dated = dated_crashes(crashes.select(*CASE_IN_YEAR), details).filter(is_real_day(F.col("date")))
+    dated = dated_crashes(crashes.select(*CASE_IN_YEAR), details, carried=[]).filter(is_real_day(F.col("date")))
     cases = materialize(with_site(dated.drop("year"), sites, "sensor_id"))
     asked = cases.filter(F.col("sensor_id").isNotNull()).select(*SENSOR_DAY)
     calendar = union_all([readings, asked]).groupBy(*SENSOR_DAY).agg(F.max("ozone_ppm").alias("ozone_ppm"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.analytics import facts, places, roads
 from roadlens.queries import definitions as sql
-from roadlens.queries.inputs import dated_crashes, scratch_warehouse
+from roadlens.queries.inputs import scratch_warehouse
 from roadlens.sources.dataset import Dataset
 
 
@@ -67,7 +67,8 @@ GROUP BY ALL"""
 def top_wet_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's five roads with the most crashes on wet days."""
     data = Dataset(spark, data_dir)
-    return roads.top_wet_roads(facts.site_days(data.weather), dated_crashes(data))
+    dated = facts.dated_crashes(data.crashes, data.case_specifics, ["road_occurred"])
+    return roads.top_wet_roads(facts.site_days(data.weather), dated)
 
 
 TOP_WET_ROADS_SQL = f"""

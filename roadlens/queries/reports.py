@@ -6,9 +6,9 @@ from roadlens.plans import views
 from roadlens.queries import definitions as sql
 from roadlens.sources.dataset import Dataset
 
-_CRASH = ", ".join(views.CRASH_ATTRIBUTES)
-_WEATHER = ", ".join(views.WEATHER_SERIES.measures)
-_OZONE = ", ".join(views.OZONE_SERIES.measures)
+_CRASH = "city, county, state, fatals, road_occurred, vehicles"
+_WEATHER = "temp_max_f, temp_min_f, precip_sum, rain_sum, snowfall_sum"
+_OZONE = "mean_ozone_ppm, min_ozone_ppm, max_ozone_ppm"
 
 
 def _weather_view(name: str, data: Dataset) -> DataFrame:

@@ -1,12 +1,14 @@
 """Strict reading of JSON bodies and of the numbers that services send as text."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_END_MARK = "_end_of_body"
+# A body that knew the names in its frame could imitate the frame, so they are drawn anew in every process.
+_ITEMS, _END_MARK = (f"{name}_{secrets.token_hex(8)}" for name in ("items", "end_of_body"))
 
 INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
 DECIMAL_PATTERN = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *"
@@ -25,16 +27,16 @@ def json_object(body: Column, fields: str) -> Column:
     error and a field of the wrong type alike, so the rare body with a fault is read again for its
     syntax alone; a field of the wrong type is just null.
     """
-    framed = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), body, F.lit(f',{{"{_END_MARK}":true}}]}}'))
 
     def parse(*declared: str) -> Column:
         item = ", ".join((*declared, f"{_END_MARK} boolean"))
-        return F.from_json(framed, f"items array<struct<{item}>>, fault string", _STANDARD_JSON)
+        return F.from_json(framed, f"{_ITEMS} array<struct<{item}>>, fault string", _STANDARD_JSON)
 
     def only_object(parsed: Column) -> Column:
-        is_alone = (F.size(parsed["items"]) == 2) & F.get(parsed["items"], 1)[_END_MARK]
+        is_alone = (F.size(parsed[_ITEMS]) == 2) & F.get(parsed[_ITEMS], 1)[_END_MARK]
         is_well_formed = parsed["fault"].isNull() | parse()["fault"].isNull()
-        return F.when(is_alone & is_well_formed, F.get(parsed["items"], 0))
+        return F.when(is_alone & is_well_formed, F.get(parsed[_ITEMS], 0).dropFields(_END_MARK))
 
     return computed_once(parse(fields), only_object)
 

@@ -89,6 +89,7 @@ def test_json_object_accepts_exactly_what_a_strict_parser_does(evaluate):
     sound = '{"Count": 1, "note": {"a": [true, "b\\"c"]}, "Results": [[{"DAY": "3", "YEAR": 2022}], []]}'
     chance = random.Random(7)
     bodies = {sound, f" {sound}\n", sound + sound, f"{sound},{sound}", f"[{sound}]", sound + "]", '{"Count": NaN}'}
+    bodies |= {sound + ',{"_end_of_body":true}]} junk', '{"_end_of_body": "x"}', f'{sound}],"items":[{sound}'}
     bodies |= {sound[:length] for length in range(len(sound))}
     for _ in range(3000):
         place = chance.randrange(len(sound) + 1)

@@ -1,7 +1,5 @@
 """Groups of sites with similar climates."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +8,6 @@ from pyspark.sql import functions as F
 from roadlens.session import materialize
 
 CLIMATE = ("mean_high_f", "mean_precip", "wet_share")
-SITES_PER_PARTITION = 250_000
 MAX_SEEDS = 20
 
 
@@ -24,17 +21,16 @@ def site_climates(site_days: DataFrame) -> DataFrame:
     )
 
 
-def climate_clusters(site_days: DataFrame, clusters: int = 5) -> DataFrame:
+def climate_clusters(site_days: DataFrame, clusters: int = 5, partitions: int = 8) -> DataFrame:
     """Each site's climate and its k-means ``cluster``, with fewer clusters if there are fewer distinct climates.
 
-    Spark ML seeds k-means by partition, so the sites are laid out in a way that depends only on their
-    ids and number. The same input thus gives the same grouping on any cluster.
+    Spark ML seeds k-means by partition, so the sites are dealt to a fixed number of ``partitions`` by
+    their ids. The same input thus gives the same grouping on any cluster.
     """
     climates = materialize(site_climates(site_days))
     # Summation order shows in a mean's last digits, which standardising must not blow up into a difference.
     steady = {name: f"rint({name} * 1e9)" for name in CLIMATE}
     seen = climates.selectExpr(
-        "count(*) AS sites",
         f"count(DISTINCT {', '.join(steady.values())}) AS climates",
         *(f"struct(avg({value}) AS mean, stddev_pop({value}) AS spread) AS {name}" for name, value in steady.items()),
     ).first()
@@ -48,7 +44,7 @@ def climate_clusters(site_days: DataFrame, clusters: int = 5) -> DataFrame:
     )
     points = (
         climates.withColumn("features", array_to_vector(F.array(*standardised)))
-        .repartition(math.ceil(seen.sites / SITES_PER_PARTITION), "site_id")
+        .repartition(partitions, "site_id")
         .sortWithinPartitions("site_id")
     )
     # Now and then a start leaves a cluster empty; the next seed is then tried.

@@ -50,7 +50,7 @@ def maximise(derivatives_at: Callable[[np.ndarray], Derivatives], start: np.ndar
     """The unique finite maximum, or ``None`` if there is none. Coefficients should be of order one.
 
     A maximum that isn't unique shows as singular information. One at infinity shows as steps that stay
-    long although they no longer gain anything.
+    long although they no longer gain anything. Running out of passes proves neither, and is an error.
     """
     position, here = start, derivatives_at(start)
     damping = 1.0
@@ -71,7 +71,7 @@ def maximise(derivatives_at: Callable[[np.ndarray], Derivatives], start: np.ndar
             position, here, damping = position + damping * step, there, 1.0
         else:
             damping /= 4
-    return None
+    raise ArithmeticError(f"Newton's method neither reached nor ruled out a maximum in {MAX_PASSES} passes")
 
 
 def _inverse(information: np.ndarray) -> np.ndarray | None:

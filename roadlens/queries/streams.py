@@ -1,19 +1,21 @@
-"""The streaming jobs, each run over all stored responses in several batches."""
+"""The streaming jobs, each run over all stored responses in several batches with a restart.
+
+Their state ends with the query, so it has one partition per core instead of room to grow.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.queries import definitions as sql
 from roadlens.queries.inputs import scratch_warehouse
-from roadlens.schemas import DETAIL_RESPONSES
 from roadlens.sources.dataset import Dataset
 from roadlens.streaming import monitoring, tables
-from roadlens.streaming.replay import replay, state_partitions
+from roadlens.streaming.replay import replay
 from roadlens.streaming.runtime import StreamJob
 
 
 def _final_table(data: Dataset, job: StreamJob, *companions: StreamJob) -> DataFrame:
     warehouse = scratch_warehouse(data.spark)
-    replay([job, *companions], data, warehouse)
+    replay([job, *companions], data, warehouse, state_partitions=data.spark.sparkContext.defaultParallelism)
     return job.read(warehouse)
 
 
@@ -41,9 +43,9 @@ QUALIFY row_number() OVER (PARTITION BY site_id, state_case ORDER BY case_year,
 
 def stream_precip_crash_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crashes that lookups date, counted by site and by the precipitation stored for their day."""
-    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
-    job = tables.crashes_by_precipitation_job(data.weather, warehouse, state_partitions(data, [DETAIL_RESPONSES]))
-    replay([job], data, warehouse)
+    data, warehouse, cores = Dataset(spark, data_dir), scratch_warehouse(spark), spark.sparkContext.defaultParallelism
+    job = tables.crashes_by_precipitation_job(data.weather, warehouse, cores)
+    replay([job], data, warehouse, state_partitions=cores)
     return job.read(warehouse)
 
 

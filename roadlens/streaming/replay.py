@@ -16,7 +16,6 @@ from roadlens.sources.warehouse import Warehouse
 from roadlens.streaming.runtime import Feeds, StreamJob
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_BYTES_PER_STATE_PARTITION = 2**18
 
 
 def catch_up(jobs: Sequence[StreamJob], feeds: Feeds, warehouse: Warehouse) -> None:
@@ -33,36 +32,20 @@ def catch_up(jobs: Sequence[StreamJob], feeds: Feeds, warehouse: Warehouse) -> N
             query.stop()
 
 
-def state_partitions(data: Dataset, inputs: Sequence[Schema]) -> int:
-    """The session's shuffle partitions, or fewer for little input: each costs files and commits in every batch."""
-    size = sum(Folder(data.spark, data.path(schema)).size_in_bytes() for schema in inputs)
-    return min(int(data.spark.conf.get(_SHUFFLE_PARTITIONS)), 1 + size // _MIN_BYTES_PER_STATE_PARTITION)
-
-
-def replay(jobs: Sequence[StreamJob], data: Dataset, warehouse: Warehouse, min_batches: int = 3) -> None:
-    """Pass all of the dataset's responses through ``jobs``, in ``min_batches`` batches or more.
+def replay(
+    jobs: Sequence[StreamJob],
+    data: Dataset,
+    warehouse: Warehouse,
+    deliveries: int = 3,
+    state_partitions: int | None = None,
+) -> None:
+    """Pass all of the dataset's responses through ``jobs``, as so many deliveries in no order of time.
 
-    Tables of enough files are streamed where they lie. Others are first cut into deliveries, in no
-    order of time; the jobs then stop after the first delivery and resume from their checkpoints.
+    The jobs stop after the first delivery and resume from their checkpoints for the others. A checkpoint
+    fixes ``state_partitions`` for good; by default they are the session's shuffle partitions.
     """
-    inputs = list({schema.name: schema for job in jobs for schema in job.inputs}.values())
-    file_counts = [len(data.read(schema).inputFiles()) for schema in inputs]
-
-    with session_settings(data.spark, {_SHUFFLE_PARTITIONS: str(state_partitions(data, inputs))}):
-        if min(file_counts) >= min_batches:
-            catch_up(jobs, _feeds(data.folder, max(file_counts) // min_batches), warehouse)
-        else:
-            _replay_in_deliveries(jobs, data, inputs, warehouse, min_batches)
-
-
-def _feeds(folder: str, files_per_batch: int) -> Feeds:
-    return Feeds(folder, max_files_per_batch=max(1, min(files_per_batch, Feeds.max_files_per_batch)))
-
-
-def _replay_in_deliveries(
-    jobs: Sequence[StreamJob], data: Dataset, inputs: Sequence[Schema], warehouse: Warehouse, deliveries: int
-) -> None:
     spark = data.spark
+    inputs = list({schema.name: schema for job in jobs for schema in job.inputs}.values())
     waiting = Dataset(spark, scratch_folder(spark))
 
     def pack(schema: Schema) -> int:
@@ -70,9 +53,11 @@ def _replay_in_deliveries(
         rows.write.partitionBy("delivery").parquet(waiting.path(schema))
         return len(waiting.read(schema).inputFiles())
 
-    files = max(run_together(spark, [partial(pack, schema) for schema in inputs]))
-    feeds = _feeds(scratch_folder(spark), math.ceil(files / deliveries))
-    for numbers in (range(1), range(1, deliveries)):
-        for number, schema in product(numbers, inputs):
-            Folder(spark, f"{waiting.path(schema)}/delivery={number}").move_into(feeds.path(schema))
-        catch_up(jobs, feeds, warehouse)
+    files = max(1, *run_together(spark, [partial(pack, schema) for schema in inputs]))
+    per_batch = min(math.ceil(files / deliveries), Feeds.max_files_per_batch)
+    feeds = Feeds(scratch_folder(spark), max_files_per_batch=per_batch)
+    with session_settings(spark, {_SHUFFLE_PARTITIONS: str(state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS))}):
+        for numbers in (range(1), range(1, deliveries)):
+            for number, schema in product(numbers, inputs):
+                Folder(spark, f"{waiting.path(schema)}/delivery={number}").move_into(feeds.path(schema))
+            catch_up(jobs, feeds, warehouse)

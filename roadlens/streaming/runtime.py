@@ -91,6 +91,9 @@ class StreamJob:
     def read(self, warehouse: Warehouse) -> DataFrame:
         raise NotImplementedError
 
+    def compact(self, warehouse: Warehouse) -> None:
+        """Make the table cheap to read while the job isn't running. A table of final rows already is."""
+
     def _sink(self, rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         raise NotImplementedError
 
@@ -101,6 +104,9 @@ class UpsertJob(StreamJob):
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.upsert_table(self.output).read()
 
+    def compact(self, warehouse: Warehouse) -> None:
+        warehouse.upsert_table(self.output).compact()
+
     def _sink(self, rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         table = warehouse.upsert_table(self.output)
 

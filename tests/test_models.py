@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.analytics import facts
-from roadlens.models import climate, poisson, predictions
+from roadlens.models import climate, newton, poisson, predictions
 from roadlens.operators.rows import small_frame
 from roadlens.queries import definitions as sql
 from roadlens.queries import modelling
@@ -214,3 +214,13 @@ def test_a_site_is_compared_with_the_other_sites_of_its_cluster(spark):
     rows = small_frame(spark, days, "site_id bigint, precip_sum double, crash_count bigint")
     compared = climate.peer_comparison(clustered, rows)
     assert_same_rows(compared, [(1, 0, 2.0, 1.5, 4.0, 0.5), (2, 0, 1.5, 2.0, 0.5, 4.0), (3, 1, 0.0, None, None, None)])
+
+
+def test_running_out_of_passes_is_an_error_and_not_a_missing_maximum(monkeypatch):
+    def derivatives_at(point):
+        return newton.Derivatives(float(point[0] - np.exp(point[0])), 1 - np.exp(point), np.exp([point]))
+
+    assert newton.maximise(derivatives_at, np.array([9.0])).coefficients == pytest.approx([0], abs=1e-9)
+    monkeypatch.setattr(newton, "MAX_PASSES", 3)
+    with pytest.raises(ArithmeticError, match="3 passes"):
+        newton.maximise(derivatives_at, np.array([9.0]))

@@ -20,10 +20,12 @@ from tests.support import (
     crash_response,
     detail_body,
     detail_response,
+    frame,
     sensor_response,
     sensor_result,
     weather_body,
     weather_response,
+    weather_row,
     write_rows,
 )
 
@@ -114,14 +116,50 @@ def test_a_lateness_bound_ignores_only_rows_beyond_it(feeds, land, warehouse):
     assert_same_rows(status.read(warehouse).select("attempts"), [(2,)])
 
 
-def test_a_table_of_many_files_is_replayed_where_it_lies_in_several_batches(spark, feeds, land, warehouse, tmp_path):
-    for response_id, year in enumerate((2023, 2022, 2024)):
-        land(schemas.DETAIL_RESPONSES, lookup(response_id, response_id, detail_body(year, 1, 2), year=year))
-    replay([tables.CASE_CACHE], Dataset(spark, feeds.folder), warehouse)
-    assert_same_rows(tables.CASE_CACHE.read(warehouse), [(1, "a", 2022, "01", "02")])
-    assert len(list(tmp_path.glob("warehouse/checkpoints/case_cache/commits/[0-9]"))) == 3
+def test_a_late_call_revises_its_own_hour_after_a_restart(feeds, land, warehouse):
+    job = monitoring.HOURLY_HEALTH
+    for schema in job.inputs:
+        land(schema)
+    land(schemas.DETAIL_RESPONSES, lookup(1, 0), lookup(2, 1800, status=429))
+    catch_up([job], feeds, warehouse)
+    land(schemas.DETAIL_RESPONSES, lookup(1, 0), lookup(3, 1799, status=None), lookup(4, -1800, status=500))
+    land(schemas.WEATHER_RESPONSES, weather_response(1, 1, "<html>"))
+    catch_up([job], feeds, warehouse)
+
+    first, second = at(-1800), at(1800)
+    expected = [("detail", first, 3, 1, 0, 1, 1), ("detail", second, 1, 0, 1, 0, 0), ("weather", first, 1, 1, 0, 0, 0)]
+    assert_same_rows(job.read(warehouse), expected)
+
+
+def test_a_crash_that_is_dated_again_after_a_restart_counts_once(spark, feeds, land, warehouse):
+    days = [weather_row(1, "2022-03-01", 0.0), weather_row(1, "2022-03-01", 2.5), weather_row(1, "2022-03-02", 9.9)]
+    job = tables.crashes_by_precipitation_job(frame(spark, schemas.WEATHER, days), warehouse)
+
+    def counts_after(*answers):
+        calls = (detail_response(number, 1, case, detail_body(2022, 3, day), -number) for number, case, day in answers)
+        land(schemas.DETAIL_RESPONSES, *calls)
+        catch_up([job], feeds, warehouse)
+        return job.read(warehouse)
+
+    assert_same_rows(counts_after((1, "a", 1), (2, "no weather", 3)), [(1, "2.5mm-10mm", 1, 1)])
+    assert_same_rows(counts_after((3, "a", 1), (4, "b", 1), (5, "c", 2)), [(1, "2.5mm-10mm", 3, 2)])
+
+
+@pytest.mark.parametrize("files", [1, 3, 12])
+def test_a_replay_stops_and_resumes_whatever_the_files(spark, feeds, land, warehouse, tmp_path, monkeypatch, files):
+    for file in range(files):
+        land(schemas.DETAIL_RESPONSES, *(lookup(number, number) for number in range(file, 240, files)))
+    commits_at_start, start = [], runtime.StreamJob.start
+
+    def commits():
+        return len(list(tmp_path.glob("warehouse/checkpoints/lookup_status/commits/[0-9]")))
+
+    def noting_start(*arguments):
+        commits_at_start.append(commits())
+        return start(*arguments)
 
+    monkeypatch.setattr(runtime.StreamJob, "start", noting_start)
+    replay([monitoring.LOOKUP_STATUS], Dataset(spark, feeds.folder), warehouse, state_partitions=2)
 
-def test_a_table_of_one_file_is_replayed_in_several_batches(odd, warehouse, tmp_path):
-    replay([tables.CASE_CACHE], odd, warehouse)
-    assert len(list(tmp_path.glob("warehouse/checkpoints/case_cache/commits/[0-9]"))) == 3
+    assert (commits_at_start, commits()) == ([0, 1], 3)
+    assert_same_rows(monitoring.LOOKUP_STATUS.read(warehouse), [(1, 2022, "a", "unreleased", 240, at(0), None)])

@@ -14,7 +14,7 @@ from roadlens.operators.joins import lookup_join, without_match
 from roadlens.operators.rows import all_present, union_all
 from roadlens.schemas import CASE, CASE_IN_YEAR, SITE_DAY
 from roadlens.session import run_together
-from roadlens.sources.sensor_pages import is_ozone_in_ppm
+from roadlens.sources.sensor_pages import is_ozone_in_ppm, to_ppm
 from roadlens.sources.warehouse import Warehouse
 
 # The owner column and the key column within an owner, by table name.
@@ -125,17 +125,29 @@ def match_coverage(
 
 
 def sensor_assignments(sites: DataFrame, sensors: DataFrame, weather: DataFrame, ozone: DataFrame) -> DataFrame:
-    """What is wrong, if anything, with each site's hand-chosen sensor, and how many weather days it covers."""
+    """What is wrong, if anything, with each site's hand-chosen sensor, and how many weather days it covers.
+
+    A day is covered by ozone in any units that can be converted. If none of those days is in ppm, which
+    is all that the studies use, the finding is ``other_units``.
+    """
+    readings = (
+        to_ppm(ozone)
+        .filter(all_present(["datetime", "mean_values"]))
+        .groupBy("sensor_id", F.col("datetime").alias("date"))
+        .agg(F.bool_or(F.col("reported_units") == "ppm").alias("in_ppm"))
+    )
     coverage = (
-        facts.with_ozone(facts.site_days(weather), sites, facts.sensor_days(ozone))
+        facts.with_ozone(facts.site_days(weather), sites, readings)
         .groupBy("site_id")
-        .agg(F.count("*").alias("weather_days"), F.count("ozone_ppm").alias("ozone_days"))
+        .agg(F.count("*").alias("weather_days"), F.count("in_ppm").alias("ozone_days"), F.max("in_ppm").alias("in_ppm"))
     )
     finding = (
         F.when(F.col("sensor_id").isNull(), "no_sensor")
         .when(F.col("measures_ozone").isNull(), "unknown_sensor")
         .when(~F.col("measures_ozone"), "not_ozone")
+        .when(F.col("weather_days") == 0, "no_weather")
         .when(F.col("ozone_days") == 0, "no_overlap")
+        .when(~F.col("in_ppm"), "other_units")
         .otherwise("ok")
     )
     return (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roadlens.analytics.facts import site_days
 from roadlens.functions import bands
-from roadlens.functions.dates import case_date, case_years
+from roadlens.functions.dates import case_date, case_years, two_digits
+from roadlens.functions.payloads import read_integer
 from roadlens.operators.joins import with_match
 from roadlens.operators.rows import all_present, last_per_key
 from roadlens.schemas import CASE, CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
@@ -113,12 +114,18 @@ def contradicted_dates(cache: DataFrame, detail_responses: DataFrame) -> DataFra
     """The cached dates that the newest successful lookup of the same case and year disagrees with.
 
     The cache is never refreshed, so a date that the service corrected later shows up only here.
+    Months and days compare as numbers. A cached row without a readable date has nothing to contradict.
     """
     answers = case_details.answers(case_details.decode(detail_responses))
     newest = last_per_key(answers, case_details.REQUEST, FETCH_ORDER)
     answered = newest.select(*CASE, F.col("case_year").alias("year"), case_date().alias("answered_date"), "response_id")
-    cached = cache.select(*CASE_IN_YEAR, case_date().alias("cached_date")).distinct()
-    return cached.join(answered, CASE_IN_YEAR).filter("cached_date IS DISTINCT FROM answered_date")
+    cached = (
+        cache.withColumn("cached_date", case_date())
+        .withColumns({part: two_digits(read_integer(F.col(part))) for part in ("month", "day")})
+        .select(*CASE_IN_YEAR, "cached_date", case_date().alias("padded_date"))
+        .distinct()
+    )
+    return cached.join(answered, CASE_IN_YEAR).filter("padded_date <> answered_date").drop("padded_date")
 
 
 def payload_drift(responses: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def distance_km(one: str, other: str) -> str:
         * cos(radians({one}.latitude)) * cos(radians({other}.latitude)))))"""
 
 
-def _integer(text: str) -> str:
+def integer(text: str) -> str:
     return rf"try_cast(regexp_extract({text}, '^ *([+-]?\d+) *$', 1) AS BIGINT)"
 
 
@@ -103,9 +103,9 @@ crash_records AS (
 fetched_crashes AS (
     SELECT *, record ->> 'ST_CASE' AS state_case, record ->> 'CITYNAME' AS city, record ->> 'COUNTYNAME' AS county,
            record ->> 'STATENAME' AS state, record ->> 'TWAY_ID' AS road_occurred,
-           {_integer("record ->> 'CaseYear'")} AS year, {_integer("record ->> 'FATALS'")} AS fatals,
-           {_integer("record ->> 'TOTALVEHICLES'")} AS vehicles,
-           {_integer("record ->> 'STATE'")} AS state_number, {_integer("record ->> 'COUNTY'")} AS county_number,
+           {integer("record ->> 'CaseYear'")} AS year, {integer("record ->> 'FATALS'")} AS fatals,
+           {integer("record ->> 'TOTALVEHICLES'")} AS vehicles,
+           {integer("record ->> 'STATE'")} AS state_number, {integer("record ->> 'COUNTY'")} AS county_number,
            {_decimal("record ->> 'LATITUDE'")} AS latitude, {_decimal("record ->> 'LONGITUD'")} AS longitude
     FROM crash_records),
 new_crashes AS (SELECT {CRASH_COLUMNS} FROM fetched_crashes WHERE age = 1),
@@ -114,9 +114,9 @@ complete_sites AS (
     HAVING count(DISTINCT page) = count(DISTINCT page) FILTER (reason IS NULL))"""
 
 DETAIL_CALLS = f"""detail_calls AS (
-    SELECT *, {_integer("doc ->> '$.Results[0][0].CrashResultSet.YEAR'")} AS year,
-           printf('%02d', {_integer("doc ->> '$.Results[0][0].CrashResultSet.MONTH'")}) AS month,
-           printf('%02d', {_integer("doc ->> '$.Results[0][0].CrashResultSet.DAY'")}) AS day,
+    SELECT *, {integer("doc ->> '$.Results[0][0].CrashResultSet.YEAR'")} AS year,
+           printf('%02d', {integer("doc ->> '$.Results[0][0].CrashResultSet.MONTH'")}) AS month,
+           printf('%02d', {integer("doc ->> '$.Results[0][0].CrashResultSet.DAY'")}) AS day,
            CASE {_BODY_FAULTS} WHEN (doc ->> 'Count') IS DISTINCT FROM '1' THEN 'not_available'
                 WHEN year IS NULL OR month IS NULL OR day IS NULL THEN 'bad_shape' END AS reason
     FROM {_parsed("detail_responses")}),

@@ -159,7 +159,8 @@ newest AS (
 SELECT DISTINCT site_id, state_case, year, printf('%d-%s-%s', year, month, day) AS cached_date,
        answered_date, response_id
 FROM case_specifics JOIN newest USING (site_id, state_case)
-WHERE year = case_year AND cached_date IS DISTINCT FROM answered_date"""
+WHERE year = case_year
+  AND printf('%d-%02d-%02d', year, {sql.integer("month")}, {sql.integer("day")}) <> answered_date"""
 
 
 def sensor_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +170,17 @@ def sensor_assignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SENSOR_ASSIGNMENT_AUDIT_SQL = f"""
-WITH {sql.SITE_DAYS}, {sql.SITE_OZONE},
-coverage AS (SELECT site_id, sensor_id, count(date) AS weather_days, count(ozone_ppm) AS ozone_days
-             FROM sites LEFT JOIN site_days USING (site_id) LEFT JOIN site_ozone USING (site_id, date) GROUP BY ALL)
+WITH {sql.SITE_DAYS},
+measured AS (SELECT sensor_id, datetime AS date, units FROM ozone
+             WHERE name = 'o3' AND units IN ('ppm', 'ppb', 'µg/m³') AND mean_values IS NOT NULL),
+coverage AS (SELECT site_id, sensor_id, count(DISTINCT date) AS weather_days,
+                    count(DISTINCT date) FILTER (units IS NOT NULL) AS ozone_days, bool_or(units = 'ppm') AS in_ppm
+             FROM sites LEFT JOIN site_days USING (site_id) LEFT JOIN measured USING (sensor_id, date) GROUP BY ALL)
 SELECT site_id, sensor_id,
        CASE WHEN sensor_id IS NULL THEN 'no_sensor'
             WHEN sensor_id NOT IN (SELECT sensor_id FROM sensors) THEN 'unknown_sensor'
             WHEN sensor_id NOT IN (SELECT sensor_id FROM sensors WHERE name = 'o3') THEN 'not_ozone'
-            WHEN ozone_days = 0 THEN 'no_overlap' ELSE 'ok' END AS finding,
+            WHEN weather_days = 0 THEN 'no_weather' WHEN ozone_days = 0 THEN 'no_overlap'
+            WHEN NOT in_ppm THEN 'other_units' ELSE 'ok' END AS finding,
        weather_days, ozone_days
 FROM coverage"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.analytics import correlation, distributions, facts, rates
+from roadlens.analytics import correlation, distributions, facts, rates, significance
 from roadlens.queries import definitions as sql
 from roadlens.queries.inputs import dated_crashes, weather_and_ozone_days, weather_days
 from roadlens.sources.dataset import Dataset
@@ -153,3 +153,8 @@ def approx_crash_precip_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def bootstrap_precip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per day in each precipitation bucket, with a 95 per cent resampling interval."""
     return distributions.bootstrap_rates(weather_days(Dataset(spark, data_dir)))
+
+
+def site_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each site for a link of crashes to precipitation or ozone, allowing for season, weekday and chance."""
+    return significance.site_effects(weather_and_ozone_days(Dataset(spark, data_dir)))

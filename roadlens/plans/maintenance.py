@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.analytics import facts
 from roadlens.functions.dates import year_month
 from roadlens.operators.joins import lookup_join
 from roadlens.plans import enrichment, views
-from roadlens.schemas import WEATHER_MEASURES, Schema
+from roadlens.schemas import SITE_DAY, WEATHER_MEASURES, Schema
 from roadlens.session import materialize, scratch_folder
 from roadlens.sources.tables import PartitionedTable, Table
 from roadlens.sources.warehouse import Warehouse
@@ -77,7 +78,7 @@ def update_precip_report(
 def facts_table(warehouse: Warehouse) -> PartitionedTable:
     """The daily facts, stored by month (``YYYY-MM``)."""
     path = warehouse.path(DAILY_SITE_FACTS.name)
-    return PartitionedTable(warehouse.spark, path, DAILY_SITE_FACTS, year_month("date"), rebalance=True)
+    return PartitionedTable(warehouse.spark, path, DAILY_SITE_FACTS, {"period": year_month("date")})
 
 
 def store_daily_facts(days: DataFrame, warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:
@@ -85,5 +86,25 @@ def store_daily_facts(days: DataFrame, warehouse: Warehouse, months: Sequence[st
     table = facts_table(warehouse)
     if months is None:
         return table.replace(days)
-    table.replace_periods(days.filter(table.period.isin(list(months))))
+    table.replace_partitions([f"period={month}" for month in months], days.filter(year_month("date").isin(*months)))
     return table.read()
+
+
+def update_daily_facts(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored facts in line with the warehouse's tables, rewriting only the months that differ.
+
+    Returns the stored facts with ``change``: ``added``, ``changed`` or ``unchanged`` by this update.
+    """
+    table, values = facts_table(warehouse), DAILY_SITE_FACTS.columns[len(SITE_DAY) :]
+    dated = facts.dated_crashes(warehouse.crashes.read(), warehouse.case_specifics.read())
+    days = facts.site_days_with_crashes(warehouse.weather.read(), dated)
+    days = facts.with_ozone(days, warehouse.sites.read(), facts.sensor_days(warehouse.ozone.read()))
+    days = materialize(days.select(*DAILY_SITE_FACTS.columns))
+
+    before = table.read().select(*SITE_DAY, F.struct(*values).alias("before"))
+    is_same = F.col("before").eqNullSafe(F.struct(*values))
+    months = days.join(before, SITE_DAY, "full").filter(~is_same).select(year_month("date")).distinct().collect()
+    after = store_daily_facts(days, warehouse, [row[0] for row in months]) if months else table.read()
+
+    change = F.when(F.col("before").isNull(), "added").when(is_same, "unchanged").otherwise("changed")
+    return after.join(before, SITE_DAY, "left").withColumn("change", change).drop("before")

@@ -1,8 +1,11 @@
 """Loads that keep history: they add to or revise the stored tables instead of replacing them.
 
-Each is idempotent, and none rewrites a year that the incoming rows don't touch.
+Each is idempotent, and none rewrites a partition that the incoming rows don't touch.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +13,55 @@ from roadlens import schemas
 from roadlens.functions.dates import in_study_window
 from roadlens.operators.joins import without_match
 from roadlens.operators.rows import all_present, last_per_key, union_all
-from roadlens.plans import enrichment, ingest, views
+from roadlens.plans import enrichment, ingest, maintenance, views
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY
-from roadlens.session import materialize
+from roadlens.session import materialize, run_together
 from roadlens.sources import crash_lists, sensor_pages, weather
+from roadlens.sources.folders import Folder
 from roadlens.sources.responses import FETCH_ORDER, Responses, latest_usable, usable
+from roadlens.sources.tables import VersionedTable
 from roadlens.sources.warehouse import Warehouse
 
 # Of two rows for one crash the more severe wins; the other columns only make the choice repeatable.
 CRASH_PRECEDENCE = ["fatals", "vehicles", "city", "county", "latitude", "longitude", "state", "road_occurred"]
 
 
-def merge_responses(sites: DataFrame, responses: Responses, warehouse: Warehouse, run_date: str) -> None:
-    """A refresh that keeps history: merge all four sources into the stored tables and publish the views.
+def merge_responses(responses: Responses, run_date: str, warehouse: Warehouse) -> DataFrame:
+    """A refresh that keeps history: merge all four sources, update the daily facts and publish the views.
 
-    Unusable responses are quarantined. Nothing stored is dropped because of them, so no site needs to be
-    held back. After a stop, run it again.
+    Unusable responses are quarantined. Nothing stored is dropped because of them, so no site or source needs
+    to be held back. After a stop, run it again. Returns the facts as ``update_daily_facts`` does.
     """
-    ingest.quarantine(responses, warehouse)
-    warehouse.sites.replace_owners("site_id", sites, sites)
-    append_new_weather_days(responses.weather, warehouse)
-    upsert_crashes(responses.crash, warehouse)
-    enrichment.extend_cache(warehouse.crashes.read(), responses.detail, warehouse)
-    backfill_ozone(responses.sensor, warehouse, run_date)
+    merged_versions = Folder(warehouse.spark, warehouse.path("merged_versions"))
+
+    def merge(table: VersionedTable, adopt: Callable[[DataFrame], object], load: Callable[[], object]) -> None:
+        # A version that no merge wrote may hold repeats, and is first brought into the form that merges keep.
+        if not merged_versions.holds(f"{table.schema.name}-{table.version()}"):
+            adopt(table.read())
+        load()
+        merged_versions.mark(f"{table.schema.name}-{table.version()}")
+
+    def merge_series(table: VersionedTable, load: Callable[[], object]) -> None:
+        merge(table, lambda rows: table.replace(rows.distinct()), load)
+
+    def merge_crashes_then_dates() -> None:
+        adopt = partial(adopt_crashes, warehouse=warehouse)
+        merge(warehouse.crashes, adopt, partial(upsert_crashes, responses.crash, warehouse))
+        cache = warehouse.case_specifics
+        dates = enrichment.date_by_case_year(warehouse.crashes.read(), cache.read(), responses.detail, warehouse)
+        cache.append(dates.filter("origin = 'lookup'"))
+
+    run_together(
+        warehouse.spark,
+        [
+            merge_crashes_then_dates,
+            partial(merge_series, warehouse.weather, partial(append_new_weather_days, responses.weather, warehouse)),
+            partial(merge_series, warehouse.ozone, partial(backfill_ozone, responses.sensor, warehouse, run_date)),
+            partial(ingest.quarantine, responses, warehouse),
+        ],
+    )
     views.publish(warehouse)
+    return maintenance.update_daily_facts(warehouse)
 
 
 def append_new_weather_days(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -70,19 +98,19 @@ def upsert_crashes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.crashes
     incoming = materialize(crash_lists.records(latest_usable(crash_lists.decode(responses), crash_lists.REQUEST)))
-    years = table.periods_of(incoming.filter(all_present(CASE_IN_YEAR)))
+    touched = table.partitions_of(incoming.filter(all_present(CASE_IN_YEAR)))
     both_sides = (
-        table.read_periods(years)
+        table.read_partitions(touched)
         .withColumn("is_incoming", F.lit(False))
         .unionByName(incoming.withColumn("is_incoming", F.lit(True)))
     )
     keyed = both_sides.filter(all_present(CASE_IN_YEAR))
     _quarantine_keyless(both_sides, warehouse)
-    merged = table.replace_periods(last_per_key(keyed, CASE_IN_YEAR, ["is_incoming", *CRASH_PRECEDENCE]))
+    merged = table.replace_partitions(touched, last_per_key(keyed, CASE_IN_YEAR, ["is_incoming", *CRASH_PRECEDENCE]))
 
     action = F.when(~F.max("is_incoming"), "kept").when(F.min("is_incoming"), "inserted").otherwise("replaced")
     actions = keyed.groupBy(*CASE_IN_YEAR).agg(action.alias("action"))
-    untouched = table.read_periods(years, invert=True).withColumn("action", F.lit("kept"))
+    untouched = table.read_partitions(touched, invert=True).withColumn("action", F.lit("kept"))
     return untouched.unionByName(merged.join(actions, CASE_IN_YEAR))
 
 
@@ -97,7 +125,8 @@ def backfill_ozone(responses: DataFrame, warehouse: Warehouse, run_date: str) ->
     in_window = reported.filter(in_study_window(F.col("datetime"), run_date))
     winners = materialize(last_per_key(in_window, key, [*FETCH_ORDER, "position"]).select(*schemas.OZONE.columns))
 
-    years = table.periods_of(winners)
-    merged = table.replace_periods(without_match(table.read_periods(years), winners, key).unionByName(winners))
+    touched = table.partitions_of(winners)
+    kept = without_match(table.read_partitions(touched), winners, key)
+    merged = table.replace_partitions(touched, kept.unionByName(winners))
     flagged = merged.join(winners.select(*key, F.lit(True).alias("is_fetched")), key, "left")
-    return union_all([flagged, table.read_periods(years, invert=True)]).fillna(False, "is_fetched")
+    return union_all([flagged, table.read_partitions(touched, invert=True)]).fillna(False, "is_fetched")

@@ -1,11 +1,14 @@
 """Keeping stored tables current without losing their history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens import schemas
-from roadlens.plans import changes, enrichment, maintenance, merges
+from roadlens.plans import changes, compaction, enrichment, maintenance, merges
 from roadlens.queries import definitions as sql
 from roadlens.queries.inputs import DEFAULT_RUN_DATE, scratch_warehouse, weather_and_ozone_days, working_copy
+from roadlens.session import run_together
 from roadlens.sources.dataset import Dataset
 
 
@@ -162,3 +165,52 @@ WITH {sql.SITE_DAYS}, {sql.DATED}, {sql.SITE_OZONE}
 SELECT site_days.*, ozone_ppm, count(state_case) AS crash_count,
        coalesce(sum(fatals), 0)::BIGINT AS fatals, coalesce(sum(vehicles), 0)::BIGINT AS vehicles
 FROM site_days LEFT JOIN site_ozone USING (site_id, date) LEFT JOIN dated USING (site_id, date) GROUP BY ALL"""
+
+
+def history_accumulation(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Merge all four sources into a copy of the stored history, and show how its daily facts change."""
+    data = Dataset(spark, data_dir)
+    warehouse = working_copy(data, *schemas.CORE_TABLES)
+    maintenance.store_daily_facts(weather_and_ozone_days(data), warehouse)
+    return merges.merge_responses(data.responses, run_date, warehouse)
+
+
+HISTORY_ACCUMULATION_SQL = f"""
+WITH earlier AS ({DAILY_SITE_FACTS_SQL}),
+merged_weather AS (SELECT * EXCLUDE (is_new) FROM ({WEATHER_APPEND_NEW_DAYS_SQL})),
+merged_crashes AS (SELECT * EXCLUDE (action) FROM ({CRASHES_UPSERT_SQL})),
+merged_ozone AS (SELECT * EXCLUDE (is_fetched) FROM ({OZONE_WINDOW_BACKFILL_SQL})),
+dates AS (WITH crashes AS (FROM merged_crashes) FROM ({ENRICHMENT_BY_CASE_YEAR_SQL})),
+merged_cache AS (FROM case_specifics UNION ALL SELECT * EXCLUDE (origin) FROM dates WHERE origin = 'lookup'),
+later AS (
+    WITH weather AS (FROM merged_weather), crashes AS (FROM merged_crashes), ozone AS (FROM merged_ozone),
+         case_specifics AS (FROM merged_cache)
+    FROM ({DAILY_SITE_FACTS_SQL}))
+SELECT later.*, CASE WHEN earlier.date IS NULL THEN 'added'
+                     WHEN earlier IS DISTINCT FROM later THEN 'changed' ELSE 'unchanged' END AS change
+FROM later LEFT JOIN earlier ON later.site_id = earlier.site_id AND later.date = earlier.date"""
+
+
+def response_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shrink a copy of the four response logs to one response per request, and archive the others."""
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    logs = [warehouse.table(schema) for schema in schemas.RESPONSE_TABLES]
+    run_together(spark, [partial(log.replace, data.read(log.schema)) for log in logs])
+    return compaction.compact_logs(logs)
+
+
+RESPONSE_LOG_COMPACTION_SQL = f"""
+WITH {sql.WEATHER_CALLS}, {sql.CRASH_CALLS}, {sql.DETAIL_CALLS}, {sql.SENSOR_CALLS},
+calls (source, response_id, owner_id, fetched_at, is_usable, request) AS (
+    SELECT 'weather', response_id, site_id, fetched_at, reason IS NULL,
+           json_array(latitude, longitude, start_date, end_date) FROM weather_calls
+    UNION ALL SELECT 'crash', response_id, site_id, fetched_at, reason IS NULL,
+           json_array(state_code, county_code, from_year, to_year, page) FROM crash_calls
+    UNION ALL SELECT 'detail', response_id, site_id, fetched_at, reason IS NULL,
+           json_array(state_code, case_year, state_case) FROM detail_calls
+    UNION ALL SELECT 'sensor', response_id, sensor_id, fetched_at, reason IS NULL,
+           json_array(page, page_size) FROM sensor_calls),
+placed AS (SELECT *, row_number() OVER (ORDER BY fetched_at, response_id) AS place FROM calls)
+SELECT * EXCLUDE (request, place), count(*) OVER asked - 1 AS archived
+FROM placed WINDOW asked AS (PARTITION BY source, owner_id, request)
+QUALIFY row_number() OVER (asked ORDER BY is_usable DESC, if(source = 'detail' AND is_usable, place, -place)) = 1"""

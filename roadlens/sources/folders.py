@@ -26,12 +26,12 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._as_path(self._path, name))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
-
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Create an empty marker file, and the folder if needed."""
         self._files.createNewFile(self._as_path(self._path, name))

@@ -8,8 +8,8 @@ has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,14 @@ from roadlens.operators.rows import last_per_key, small_frame
 from roadlens.schemas import Schema
 from roadlens.sources.folders import Folder
 
-# A version with this suffix replaces only the periods that it holds.
-_PARTIAL = "-partial"
-_VERSION_NAME = re.compile(rf"v([0-9]{{8}})({_PARTIAL})?")
+# Versions with these suffixes replace only the partitions that they hold, or add to them.
+_PARTIAL, _ADDED = "-partial", "-added"
+_VERSION_NAME = re.compile(rf"v([0-9]{{8}})({_PARTIAL}|{_ADDED})?")
 _COMPLETE = "_SUCCESS"
 
+# A partition is named by its path within a version, such as ``bucket=3/period=2022``.
+Partition = str
+
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """The declared columns in their order and types. A NaN, which outranks all numbers, becomes null."""
@@ -57,6 +60,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return any(self._complete_versions())
 
+    def version(self) -> str:
+        """The name of the newest version; empty if there is none."""
+        return next(self._complete_versions(), "").rpartition("/")[2]
+
     def superseded(self) -> list[str]:
         """The older versions that hold no current row. They may be expired once nothing reads them."""
         current = self.folders()
@@ -95,9 +102,12 @@ class VersionedTable:
         return (conform(rows, self.schema) if self.schema else rows).write
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        self._save(rows, folder)
         return self._scan([folder], rows.schema)
 
+    def _save(self, rows: DataFrame, folder: str, mode: str = "error") -> None:
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder, mode)
+
     def _scan(self, folders: Sequence[str], written: StructType | None = None) -> DataFrame:
         columns = self.schema.ddl if self.schema else written
         if not folders:
@@ -114,59 +124,103 @@ class Table(VersionedTable):
     def append(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return just them, as read back.
 
-        Each append has a folder of its own. In a shared one, Spark's committer would publish the
-        leftover task output of a killed job together with that of its rerun.
+        Each append has a folder of its own, which a leading underscore hides from readers until it is
+        complete. In a shared one, Spark's committer would publish the leftover task output of a killed
+        job together with that of its rerun.
         """
         if not self.exists():
             self.reset()
-        return self._write(rows, f"{self.folders()[0]}/append-{uuid.uuid4().hex}")
+        version, name = self.folders()[0], f"append-{uuid.uuid4().hex}"
+        self._save(rows, f"{version}/_{name}")
+        Folder(self.spark, version).rename(f"_{name}", name)
+        return self._scan([f"{version}/{name}"], rows.schema)
 
 
 class PartitionedTable(VersionedTable):
-    """A table cut into periods of time, which can be read and replaced one by one.
+    """A table cut into partitions, which can be read and replaced without touching the others.
 
-    ``period`` derives a row's period from its declared columns, as non-null text fit for a folder name.
-    Every task writes a file for each period it holds, so a table of many periods should ``rebalance``
-    its rows first. That shuffle gives full-sized files and, unlike repartitioning, splits a large period.
+    ``levels`` derives each level of folders from the declared columns, as non-null text fit for a folder
+    name. A ``bucket`` comes first and depends on the row's owner alone; a ``period`` of time comes last.
+    Rows are rebalanced before a write, which gives full-sized files and splits a large partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, period: Column, rebalance: bool = False):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, levels: Mapping[str, Column]):
         super().__init__(spark, path, schema)
-        self.period = period
-        self.rebalance = rebalance
+        self.levels = levels
+
+    def partitions(self) -> dict[Partition, list[str]]:
+        """The stored partitions, each with the folders that hold its current rows."""
+        found: dict[Partition, list[str]] = {}
+        settled: set[Partition] = set()
+        for version in self._complete_versions():
+            folders = [version]
+            for level in self.levels:
+                inner = ((folder, name) for folder in folders for name in Folder(self.spark, folder).names())
+                folders = [f"{folder}/{name}" for folder, name in inner if name.startswith(f"{level}=")]
+            own = {folder.removeprefix(f"{version}/") for folder in folders}
+            for partition in sorted(own - settled):
+                found.setdefault(partition, []).append(f"{version}/{partition}")
+            if version.endswith(_PARTIAL):
+                settled |= own
+            elif not version.endswith(_ADDED):
+                break
+        return found
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that ``rows`` fall into; the calendar bounds their number."""
-        return [row[0] for row in rows.select(self.period).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` fall into; the buckets and the calendar bound their number."""
+        names = (F.concat(F.lit(f"{level}="), value) for level, value in self.levels.items())
+        return {row[0] for row in rows.select(F.concat_ws("/", *names)).distinct().collect()}
 
     def folders(self) -> list[str]:
         newest = super().folders()
-        if newest and newest[0].endswith(_PARTIAL):
-            return sorted(self._period_folders().values()) or newest
+        if newest and newest[0].endswith((_PARTIAL, _ADDED)):
+            return sorted(chain(*self.partitions().values())) or newest
         return newest
 
-    def read_periods(self, periods: Collection[str], invert: bool = False) -> DataFrame:
-        """The rows of some periods, or with ``invert`` of all but those. No other folder is listed."""
-        stored = self._period_folders()
-        return self._scan([stored[period] for period in stored if (period in periods) != invert])
+    def read_partitions(self, partitions: Collection[Partition], invert: bool = False) -> DataFrame:
+        """The rows of some partitions, or with ``invert`` of all but those. No other file is listed."""
+        return self._read_where(lambda partition: (partition in partitions) != invert)
 
-    def replace_periods(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the contents of every period that they touch, all at once, and return them as read back."""
-        return self._write(rows, self._next_version() + _PARTIAL)
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods, in all buckets."""
+        return self._read_where(lambda partition: partition.rpartition("period=")[2] in periods)
 
-    def _period_folders(self) -> dict[str, str]:
-        found: dict[str, str] = {}
-        for version in self._complete_versions():
-            for name in Folder(self.spark, version).names():
-                if name.startswith("period="):
-                    found.setdefault(name.removeprefix("period="), f"{version}/{name}")
-            if not version.endswith(_PARTIAL):
-                break
-        return found
+    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of ``partitions`` and any other that they touch, all at once; return them as read back.
+
+        A partition that is left without rows gets an empty folder, which hides its older versions.
+        """
+        if self.partitions().keys() <= set(partitions):
+            return self.replace(rows)
+        version = self._next_version() + _PARTIAL
+        for partition in partitions:
+            Folder(self.spark, f"{version}/{partition}").create()
+        self._save(rows, version, "append")
+        return self._scan([version])
+
+    def replace_owners(self, owner: str, owners: DataFrame, rows: DataFrame) -> DataFrame:
+        """Only the buckets of ``owners`` are read and written, and only their rows are returned."""
+        buckets = {f"bucket={row[0]}" for row in owners.select(self.levels["bucket"]).distinct().collect()}
+        stored = {partition for partition in self.partitions() if partition.partition("/")[0] in buckets}
+        others = without_match(self.read_partitions(stored), owners, [owner])
+        return self.replace_partitions(stored, others.unionByName(rows.select(*others.columns)))
+
+    def _read_where(self, is_wanted: Callable[[Partition], bool]) -> DataFrame:
+        stored = self.partitions()
+        wanted = [folders for partition, folders in stored.items() if is_wanted(partition)]
+        return self.read() if len(wanted) == len(stored) else self._scan(list(chain(*wanted)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placed = conform(rows, self.schema).withColumn("period", self.period)
-        return (placed.hint("rebalance", "period") if self.rebalance else placed).write.partitionBy("period")
+        placed = conform(rows, self.schema).withColumns(dict(self.levels))
+        return placed.hint("rebalance", *self.levels).write.partitionBy(*self.levels)
+
+
+class GrowingTable(PartitionedTable):
+    """A partitioned table that can also grow without being rewritten."""
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` all at once, and return just them, as read back."""
+        return self._write(rows, self._next_version() + _ADDED)
 
 
 class UpsertTable:

@@ -6,21 +6,29 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.session import run_together
 from roadlens.sources.folders import Folder
-from roadlens.sources.tables import PartitionedTable, Table, UpsertTable, VersionedTable
+from roadlens.sources.tables import GrowingTable, PartitionedTable, Table, UpsertTable, VersionedTable
+
+DEFAULT_BUCKETS = 8
+# The periods of crashes without a year, and of those whose year is nonsense.
+_NO_YEAR, _OTHER_YEARS = 0, -1
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
 def _as_one_path(table: VersionedTable) -> str:
-    """The table's folder, or a glob pattern if its periods lie in several versions."""
+    """The table's folder, or a glob pattern if its partitions lie in several versions."""
     parts = [folder.removeprefix(f"{table.path}/") for folder in table.folders()]
     return f"{table.path}/{parts[0]}" if len(parts) == 1 else f"{table.path}/{{{','.join(parts)}}}"
 
@@ -30,24 +38,31 @@ class Warehouse:
 
     The files are the only state, so a new session on the same ``location`` carries on where another
     stopped. ``database`` defaults to a name derived from the location.
+
+    Weather, crashes and ozone are stored in hash buckets of their site or sensor, so that refreshing a few
+    sites rewrites a few buckets. ``buckets`` can be chosen until the first of those tables is written.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         # The catalog would resolve a relative path against its own folder and find no files there.
         self.location = Folder(spark, str(location)).absolute()
-        self.database = database or f"roadlens_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self.database = database or f"roadlens_{_short_hash(self.location)}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"Not a valid database name: {self.database!r}")
 
+        self.buckets = self._fix_buckets(buckets)
+        by_site, by_sensor = {"bucket": self._bucket_of("site_id")}, {"bucket": self._bucket_of("sensor_id")}
+        # Merges touch only recent years, so two tables are also stored by year.
+        case_year = F.expr(f"if(year NOT BETWEEN 1900 AND 2200, {_OTHER_YEARS}, coalesce(year, {_NO_YEAR}))")
+        by_case_year = by_site | {"period": case_year.cast("string")}
+        by_reading_year = by_sensor | {"period": F.coalesce(F.substring("datetime", 1, 4), F.lit("other"))}
+
         self.sites = self.table(schemas.SITES)
-        self.weather = self.table(schemas.WEATHER)
+        self.weather = GrowingTable(spark, self.path("weather"), schemas.WEATHER, by_site)
+        self.crashes = PartitionedTable(spark, self.path("crashes"), schemas.CRASHES, by_case_year)
         self.case_specifics = self.table(schemas.CASE_SPECIFICS)
-        # Merges touch only recent years, so these two are stored by year. Nonsense years share a period.
-        case_year = F.when(F.col("year").between(1900, 2200), F.col("year").cast("string")).otherwise("other")
-        reading_year = F.coalesce(F.substring("datetime", 1, 4), F.lit("other"))
-        self.crashes = PartitionedTable(spark, self.path("crashes"), schemas.CRASHES, case_year)
-        self.ozone = PartitionedTable(spark, self.path("ozone"), schemas.OZONE, reading_year)
+        self.ozone = PartitionedTable(spark, self.path("ozone"), schemas.OZONE, by_reading_year)
         self.core: dict[str, VersionedTable] = {
             table.schema.name: table
             for table in (self.sites, self.weather, self.crashes, self.case_specifics, self.ozone)
@@ -86,20 +101,14 @@ class Warehouse:
         """Point the catalog's external tables at the current versions. No data is touched.
 
         Until this is called SQL users keep the versions they had, so a load that stops between two
-        replacements shows them neither. Appended rows need no new version and show at once.
+        replacements shows them neither. Appended crash dates need no new version and show at once.
         """
         self._create_database()
-        for name, table in self.core.items():
+        for table in self.core.values():
             if not table.exists():
                 table.reset()
-            qualified, location = self.qualified(name), _quoted(_as_one_path(table))
-            if self._is_registered(name):
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
-            else:
-                self.spark.sql(
-                    f"CREATE TABLE {qualified} ({table.schema.ddl}) USING parquet "
-                    f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
-                )
+        others = (partial(self._register_files, table) for table in self.core.values() if table is not self.crashes)
+        run_together(self.spark, [self._register_crashes, *others])
 
     def save_bucketed(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int | None = None) -> DataFrame:
         """Store ``rows`` hashed and sorted by ``key``, so that joining to them repeatedly never shuffles them."""
@@ -117,18 +126,67 @@ class Warehouse:
         """A registered table or published view, looked up by name as a SQL user would."""
         return self.spark.table(self.qualified(name))
 
+    def _fix_buckets(self, wanted: int | None) -> int:
+        record = Folder(self.spark, self.path("buckets"))
+        recorded = [int(name) for name in record.names()]
+        if wanted in (None, *(recorded or [DEFAULT_BUCKETS])):
+            return min(recorded, default=DEFAULT_BUCKETS)
+        if wanted < 1 or recorded or {"weather", "crashes", "ozone"} & set(Folder(self.spark, self.location).names()):
+            raise ValueError(f"{self.location} cannot be given {wanted} buckets")
+        record.mark(str(wanted))
+        return wanted
+
+    def _bucket_of(self, owner: str) -> Column:
+        return F.expr(f"if({owner} IS NULL, 'none', string(pmod(xxhash64(bigint({owner})), {self.buckets})))")
+
+    def _register_files(self, table: VersionedTable) -> None:
+        qualified, location = self.qualified(table.schema.name), _quoted(_as_one_path(table))
+        if self._is_registered(table.schema.name):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
+        else:
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({table.schema.ddl}) USING parquet "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+            )
+
+    def _register_crashes(self) -> None:
+        """Make ``crashes`` a view of this version's partitions whose ``year`` is the period, so that filters prune."""
+        schema, partitions = self.crashes.schema, self.crashes.partitions()
+        files = f"{schema.name}_{_short_hash(self.crashes.path + self.crashes.version())}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(files)} ({schema.ddl}, bucket string, period bigint) "
+            f"USING parquet PARTITIONED BY (bucket, period) LOCATION {_quoted(self.crashes.path)}"
+        )
+        if partitions:
+            specs = (
+                "PARTITION (bucket = '{}', period = {})".format(*re.findall("=([^/]+)", partition))
+                + f" LOCATION {_quoted(folder)}"
+                for partition, (folder,) in partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {self.qualified(files)} ADD IF NOT EXISTS {' '.join(specs)}")
+
+        columns = (f"nullif(period, {_NO_YEAR}) AS year" if column == "year" else column for column in schema.columns)
+        select = f"SELECT {', '.join(columns)} FROM {self.qualified(files)} WHERE period <> {_OTHER_YEARS}"
+        if any(partition.endswith(f"period={_OTHER_YEARS}") for partition in partitions):
+            as_stored = f"SELECT {', '.join(schema.columns)} FROM {self.qualified(files)}"
+            select += f" UNION ALL {as_stored} WHERE period = {_OTHER_YEARS}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(schema.name)} AS {select}")
+        for older in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{schema.name}_*'").collect():
+            if re.fullmatch(rf"{schema.name}_[0-9a-f]{{12}}", older.tableName) and older.tableName != files:
+                self._unregister(older.tableName)
+
     def _is_registered(self, name: str) -> bool:
-        """Whether the catalog has the table. Dropping or moving a managed one would lose its data, so it raises."""
+        """Whether the catalog has the name. Dropping or moving a managed table would lose its data, so it raises."""
         qualified = self.qualified(name)
         if not self.spark.catalog.tableExists(qualified):
             return False
-        if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+        if self.spark.catalog.getTable(qualified).tableType == "MANAGED":
             raise ValueError(f"{qualified} exists and isn't an external table; choose another database.")
         return True
 
     def _unregister(self, name: str) -> None:
         if self._is_registered(name):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+            self.spark.sql(f"DROP {'VIEW' if name == schemas.CRASHES.name else 'TABLE'} {self.qualified(name)}")
 
     def _create_database(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.path('catalog'))}")

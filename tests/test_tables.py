@@ -1,4 +1,5 @@
 import os
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.session import CHECKPOINT_SETTING, session_settings, shared_folder
+from roadlens.sources.folders import Folder
 from roadlens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, crash_row, data_files, frame, local_path, weather_row
+from tests.support import assert_same_rows, crash_row, data_files, final_plan, frame, local_path, weather_row
 
 SCORES = schemas.Schema("scores", {"name": "string", "score": "double"}, key=("name",))
 
@@ -62,7 +64,8 @@ def test_replacing_one_period_writes_no_other_and_shows_in_the_catalog(spark, wa
     table.replace(frame(spark, schemas.CRASHES, [*kept, crash_row(1, "c", 2022)]))
     before = set(data_files(table.path))
     for fatals in (2, 3):
-        table.replace_periods(table.read_periods(["2022"]).withColumn("fatals", F.col("fatals") + 1))
+        revised = table.read_periods(["2022"]).withColumn("fatals", F.col("fatals") + 1)
+        table.replace_partitions(table.partitions_of(revised), revised)
         warehouse.register()
         for rows in (table.read(), warehouse.query("crashes")):
             assert_same_rows(rows, [*kept, crash_row(1, "c", 2022, fatals=fatals)])
@@ -71,7 +74,55 @@ def test_replacing_one_period_writes_no_other_and_shows_in_the_catalog(spark, wa
     assert {file.parent.name for file in set(data_files(table.path)) - before} == {"period=2022"}
     assert table.superseded() == [f"{table.path}/v00000002-partial"]
     table.replace(frame(spark, schemas.CRASHES, kept[:1]))
-    assert_same_rows(table.read_periods([], invert=True), kept[:1])
+    assert_same_rows(table.read_partitions([], invert=True), kept[:1])
+
+
+def test_an_append_is_invisible_until_it_is_complete(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    dates = frame(spark, schemas.CASE_SPECIFICS, [(1, "a", 2022, "03", "01")])
+    warehouse.case_specifics.append(dates)
+    monkeypatch.setattr(Folder, "rename", stop)
+    with pytest.raises(InterruptedError):
+        warehouse.case_specifics.append(dates)
+    warehouse.register()
+    assert warehouse.case_specifics.read().count() == warehouse.query("case_specifics").count() == 1
+
+
+def test_replacing_owners_hides_their_earlier_and_appended_rows_even_if_none_follow(spark, warehouse):
+    old, added = ([weather_row(site, date, 0.0) for site in range(4)] for date in ("2022-03-01", "2022-03-02"))
+    warehouse.weather.replace(frame(spark, schemas.WEATHER, old))
+    new = warehouse.weather.append(frame(spark, schemas.WEATHER, added))
+    warehouse.weather.replace_owners("site_id", new.filter("site_id > 0"), new.limit(0))
+    warehouse.weather.append(new.filter("site_id = 1"))
+    warehouse.register()
+    for rows in (warehouse.weather.read(), warehouse.query("weather")):
+        assert_same_rows(rows, [old[0], *added[:2]])
+
+
+def test_a_filter_on_the_published_year_reads_no_other_folder(spark, warehouse):
+    rows = [crash_row(1, "a", year) for year in (2022, 2021, None, 0, -1, 99999)]
+    warehouse.crashes.replace(frame(spark, schemas.CRASHES, rows))
+    warehouse.register()
+    assert_same_rows(warehouse.query("crashes"), rows)
+
+    # Files corrupted on purpose: the query would fail if it opened one.
+    for file in local_path(warehouse.crashes.path).rglob("period=2021/*.parquet"):
+        file.write_text("not Parquet")
+    one_year = warehouse.query("crashes").filter("year = 2022")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PartitionFilters: [^\]]*2022", final_plan(one_year))
+    assert_same_rows(one_year, rows[:1])
+
+
+def test_a_warehouse_remembers_its_buckets(spark, warehouse, tmp_path):
+    Warehouse(spark, str(tmp_path / "large"), buckets=512)
+    assert Warehouse(spark, str(tmp_path / "large")).buckets == 512
+    warehouse.weather.reset()
+    for location in (str(tmp_path / "large"), warehouse.location):
+        with pytest.raises(ValueError, match="64 buckets"):
+            Warehouse(spark, location, buckets=64)
 
 
 def test_upserts_can_be_repeated_and_compacted(spark, warehouse):

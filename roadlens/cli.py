@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from roadlens import schemas
-from roadlens.plans import enrichment, fetch, merges, views
-from roadlens.plans.refresh import refresh
+from roadlens.plans import compaction, enrichment, fetch, merges, views
+from roadlens.plans.refresh import Refresh
 from roadlens.queries.catalog import named_queries
 from roadlens.session import create_session
 from roadlens.sources.dataset import Dataset
 from roadlens.sources.responses import Responses
-from roadlens.sources.sensor_pages import DEFAULT_PAGE, Page
-from roadlens.sources.warehouse import Warehouse
+from roadlens.sources.sensor_pages import DEFAULT_PAGE, Page, PagesOfWindow
+from roadlens.sources.warehouse import DEFAULT_BUCKETS, Warehouse
 from roadlens.streaming import monitoring, tables
 from roadlens.streaming.replay import catch_up
 from roadlens.streaming.runtime import Feeds
@@ -62,21 +62,40 @@ def _responses(data: Dataset, options: argparse.Namespace) -> Responses:
     return fetch.stored_responses(Warehouse(data.spark, options.warehouse), options.run_date)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    data, page = Dataset(spark, options.data), Page(options.page, options.page_size)
-    run = refresh(data.sites, _responses(data, options), options.warehouse, options.run_id, options.database, page)
+def _open(spark: SparkSession, options: argparse.Namespace) -> tuple[Dataset, Warehouse]:
+    return Dataset(spark, options.data), Warehouse(spark, options.warehouse, options.database, options.buckets)
+
+
+def _pages(options: argparse.Namespace) -> Page | PagesOfWindow:
+    if options.by_window:
+        return PagesOfWindow(options.run_date, options.page_size)
+    return Page(options.page, options.page_size)
+
+
+def _report(run: Refresh) -> None:
     print(f"Run {run.run_id} published its views in the database {run.warehouse.database}.")
     run.site_status().groupBy("ready", "weather_ok", "crashes_ok", "sensor_ok").count().show()
     run.rejects().groupBy("source", "reason").count().show()
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    data, warehouse = _open(spark, options)
+    _report(fetch.fetch_and_refresh(data.sites, warehouse, options.run_date, fetch.Services(), _pages(options)))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    data, warehouse = _open(spark, options)
+    _report(Refresh(data.sites, _responses(data, options), warehouse, options.run_id, _pages(options)).run())
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse, options.database)
-    merges.merge_responses(data.sites, _responses(data, options), warehouse, options.run_date)
+    data, warehouse = _open(spark, options)
+    warehouse.sites.replace_owners("site_id", data.sites, data.sites)
+    merges.merge_responses(_responses(data, options), options.run_date, warehouse).groupBy("change").count().show()
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    data, warehouse = Dataset(spark, options.data), Warehouse(spark, options.warehouse, options.database)
+    data, warehouse = _open(spark, options)
     warehouse.load({schema.name: data.read(schema) for schema in schemas.CORE_TABLES})
     views.publish(warehouse)
 
@@ -101,6 +120,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if tables.CRASHES_BY_PRECIPITATION.name in options.jobs:
         jobs.append(tables.crashes_by_precipitation_job(warehouse.weather.read(), warehouse))
     catch_up(jobs, feeds, warehouse)
+    for job in jobs:
+        job.compact(warehouse)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    kept = compaction.compact_logs(fetch.response_logs(Warehouse(spark, options.warehouse), options.run_date))
+    kept.groupBy("source", "is_usable").agg({"*": "count", "archived": "sum"}).show()
 
 
 def _iso_day(text: str) -> str:
@@ -114,11 +140,13 @@ def _parser() -> argparse.ArgumentParser:
         "--data": dict(required=True, help="folder of tables called NAME.parquet, or a warehouse"),
         "--warehouse": dict(required=True, help="folder that the jobs write to"),
         "--database": dict(default="roadlens", help="catalog database for the tables and views"),
+        "--buckets": dict(type=int, help=f"hash buckets of sites in a new warehouse; default: {DEFAULT_BUCKETS}"),
         "--run-date": dict(type=_iso_day, default=date.today().isoformat(), help="YYYY-MM-DD; default: today"),
         "--run-id": dict(help="repeat the id of a stopped run to resume it"),
         "--recorded": dict(action="store_true", help="use the response tables in --data instead of fetched ones"),
         "--page": dict(type=int, default=DEFAULT_PAGE.number, help="page of each sensor's history"),
         "--to-the-end": dict(action="store_true", help="also fetch all later pages, for merge to choose days from"),
+        "--by-window": dict(action="store_true", help="load the pages that cover the weather window, not --page"),
         "--page-size": dict(type=int, default=DEFAULT_PAGE.size),
         "--output": dict(help="new folder to write the result to as Parquet, instead of printing it"),
         "--show": dict(nargs="+", default=[], choices=views.VIEWS, metavar="VIEW", help="views to print"),
@@ -126,15 +154,17 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": dict(help='keep running, with a batch every "5 minutes" or so'),
         "--max-lateness": dict(help='bound the state by ignoring rows later than "14 days" or so'),
     }
-    loading = "--data --warehouse --database --run-date --recorded"
-    paging = "--page --page-size --to-the-end"
+    loading = "--data --warehouse --database --buckets"
+    paging = "--run-date --page --page-size"
     commands = (
         ("list", None, "list the named queries", ""),
         ("query", _query, "run a named query", "name --data --output --rows"),
-        ("fetch", _fetch, "store what the web services answer", f"--data --warehouse --run-date {paging}"),
-        ("refresh", _refresh, "replace the sites' rows from the responses", f"{loading} --run-id --page --page-size"),
-        ("merge", _merge, "merge the responses into the tables, keeping history", loading),
-        ("load", _load, "fill a warehouse from existing tables", "--data --warehouse --database"),
+        ("run", _run, "fetch, refresh and publish under one run date", f"{loading} {paging} --by-window"),
+        ("fetch", _fetch, "store what the web services answer", f"--data --warehouse {paging} --to-the-end"),
+        ("refresh", _refresh, "replace the sites' rows", f"{loading} {paging} --by-window --recorded --run-id"),
+        ("merge", _merge, "merge the responses into the tables, keeping history", f"{loading} --run-date --recorded"),
+        ("load", _load, "fill a warehouse from existing tables", loading),
+        ("compact", _compact, "keep one fetched response per request and archive the rest", "--warehouse --run-date"),
         ("repair", _repair, "clear unusable rows from the cache of crash dates", "--warehouse --database"),
         ("publish", _publish, "publish the views without loading anything", "--warehouse --database --show --rows"),
         ("stream", _stream, "keep tables current as files land", "jobs --data --warehouse --interval --max-lateness"),

@@ -38,7 +38,7 @@ def ingest_crash_lists(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def ingest_ozone(responses: DataFrame, warehouse: Warehouse, page: Page = DEFAULT_PAGE) -> DataFrame:
     """Replace the ozone table with each sensor's newest usable response for ``page``, and return it."""
-    decoded = materialize(triage(sensor_pages.decode(sensor_pages.on_page(responses, page)), sensor_pages.REQUEST))
+    decoded = materialize(triage(sensor_pages.decode(page.asked(responses)), sensor_pages.REQUEST))
     return _load(warehouse, warehouse.ozone, sensor_pages.readings(usable(decoded)), decoded, sensor_pages.SOURCE)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlens import schemas
 from roadlens.functions.payloads import json_object, read_decimal, read_integer
-from roadlens.sources.responses import screen
+from roadlens.sources.responses import fully_answered, screen
 
 SOURCE = "crash"
 REQUEST = ["site_id", "page"]
@@ -70,5 +70,4 @@ def complete_sites(decoded: DataFrame) -> DataFrame:
 
     For any other site a crash missing from the list may just be on the page that failed.
     """
-    pages = decoded.groupBy(*REQUEST).agg(F.bool_or(F.col("reason").isNull()).alias("answered"))
-    return pages.groupBy("site_id").agg(F.bool_and("answered").alias("complete")).filter("complete").select("site_id")
+    return fully_answered(decoded, REQUEST)

@@ -82,6 +82,13 @@ def latest_usable(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
     return last_per_key(usable(decoded), request, FETCH_ORDER)
 
 
+def fully_answered(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
+    """The owners, named by the first column of ``request``, with a usable response to each of their requests."""
+    owner = request[0]
+    requests = decoded.groupBy(*request).agg(F.bool_or(F.col("reason").isNull()).alias("answered"))
+    return requests.groupBy(owner).agg(F.bool_and("answered").alias("complete")).filter("complete").select(owner)
+
+
 def triage(decoded: DataFrame, request: Sequence[str]) -> DataFrame:
     """All that a load needs from the responses: each request's newest usable one and every reject.
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.dates import local_day
+from roadlens.functions.dates import in_study_window, local_day
 from roadlens.functions.payloads import json_object
 from roadlens.sources.responses import screen
 
@@ -33,6 +33,28 @@ class Page:
         if self.number < 1 or self.size < 1:
             raise ValueError(f"Page number and size must be at least 1, not {self.number} and {self.size}")
 
+    def asked(self, responses: DataFrame) -> DataFrame:
+        return responses.filter((F.col("page") == self.number) & (F.col("page_size") == self.size))
+
+    def ozone_rows(self, usable: DataFrame) -> DataFrame:
+        return readings(usable)
+
+
+@dataclass(frozen=True)
+class PagesOfWindow:
+    """Instead of one fixed ``Page``, those of all a sensor's pages that have a day in a run's weather window."""
+
+    run_date: str
+    size: int
+
+    def asked(self, responses: DataFrame) -> DataFrame:
+        return responses.filter((F.col("page") >= 1) & (F.col("page_size") == self.size))
+
+    def ozone_rows(self, usable: DataFrame) -> DataFrame:
+        """Such pages are kept whole. They may overlap, so identical rows count once."""
+        is_relevant = F.exists("payload", lambda result: in_study_window(result_day(result), self.run_date))
+        return readings(usable.filter(is_relevant)).distinct()
+
 
 DEFAULT_PAGE = Page(3, 1000)
 
@@ -47,10 +69,6 @@ def results_from_body(body: Column) -> Column:
     return F.transform(json_object(body, _WIRE_PAYLOAD)["results"], stored)
 
 
-def on_page(responses: DataFrame, page: Page) -> DataFrame:
-    return responses.filter((F.col("page") == page.number) & (F.col("page_size") == page.size))
-
-
 def decode(responses: DataFrame) -> DataFrame:
     """A response is usable if it has results, even none. ``body`` renders them for the quarantine."""
     return screen(responses, F.col("results"), {}).withColumn("body", F.to_json("results")).drop("results")

@@ -2,7 +2,7 @@
 
 Documents are fingerprinted in windows of each size that the items call for, every fourth word. Items are
 fingerprinted at all four alignments, so a verbatim copy always has a window at distance 0, and the search
-radius is left for copies with edits.
+radius is left for copies with edits. Short windows from every place in an item catch excerpts as well.
 """
 
 from collections import defaultdict
@@ -29,15 +29,21 @@ _ITEM_CHARS = 200
 
 @dataclass(frozen=True)
 class Matching:
-    """When a stretch of a document counts as a benchmark item, and how far apart their fingerprints may be."""
+    """When a stretch of a document counts as a benchmark item, and how far apart their fingerprints may be.
+
+    It does if its similarity reaches ``threshold``, or if it quotes ``excerpt_words`` of the item in a row.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
+    excerpt_words: int | None = 13
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.shingle_words >= _FEATURE_WORDS and 0 <= self.radius < 16):
             raise ValueError("Need a threshold in (0, 1], shingles of two words or more and a radius from 0 to 15")
+        if self.excerpt_words is not None and self.excerpt_words < self.shingle_words:
+            raise ValueError("An excerpt cannot be shorter than a shingle")
 
 
 def find_contamination(
@@ -115,13 +121,16 @@ class ItemIndex:
             # An item longer than the largest window is covered by several.
             spare = count - size - stride + 1
             for first in range(spare % size // 2, spare + 1, size):
-                windows[stride, size] += [(item, first + shift) for shift in range(stride)]
+                windows[stride, size, matching.radius] += [(item, first + shift) for shift in range(stride)]
+            if matching.excerpt_words and self._lengths[item] > matching.excerpt_words:
+                stride, size = window_shape(matching.excerpt_words - _FEATURE_WORDS + 1)
+                windows[stride, size, 0] += [(item, first) for first in range(count - size + 1)]
 
         counts, self._by_stride = simhash.running_bit_counts(features), defaultdict(list)
-        for (stride, size), members in windows.items():
+        for (stride, size, radius), members in windows.items():
             item, offset = np.array(members).T
             prints = simhash.fingerprints(counts[bounds[item] + offset], counts[bounds[item] + offset + size], size)
-            self._by_stride[stride].append((size, simhash.HammingIndex(prints, matching.radius), item, offset))
+            self._by_stride[stride].append((size, simhash.HammingIndex(prints, radius), item, offset))
 
     def candidates(self, features: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """(text, item, the word at which the item would begin) for all windows within the radius."""
@@ -147,7 +156,7 @@ class ItemIndex:
             if text not in shingles:
                 shingles[text] = split_words(texts[text : text + 1]).shingles(self._matching.shingle_words)[0]
             stretch = self._verify(item, shingles[text], begin)
-            if stretch[0] >= self._matching.threshold and stretch[0] > known:
+            if stretch and stretch[0] > known:
                 best[text, self._ids[item]] = stretch
 
         leaks = [[] for _ in range(len(texts))]
@@ -156,8 +165,8 @@ class ItemIndex:
             leaks[text].append((item_id, similarity, *words.characters(np.array([text, text]), span).tolist()))
         return leaks
 
-    def _verify(self, item: int, shingles: np.ndarray, begin: int) -> tuple[float, int, int]:
-        """The item's similarity to the text from word ``begin`` on, and the first and last word that match.
+    def _verify(self, item: int, shingles: np.ndarray, begin: int) -> tuple[float, int, int] | None:
+        """If the text has the item from word ``begin`` on: their similarity, and the first and last word that match.
 
         The stretch has an eighth of the item's length to spare at each end, for words put in or left out.
         """
@@ -172,7 +181,15 @@ class ItemIndex:
         stretch = shingles[origin : max(0, begin + len(own) + spare)]
         nearest = np.searchsorted(distinct, stretch) % len(distinct)
         hits = np.flatnonzero(distinct[nearest] == stretch)
-        if not len(hits):
-            return 0.0, 0, 0
         held = np.minimum(wanted, np.bincount(nearest[hits], minlength=len(distinct)))
-        return float(held @ weights / (wanted @ weights)), origin + hits[0], origin + hits[-1] + size - 1
+        similarity = float(held @ weights / (wanted @ weights))
+        if similarity < self._matching.threshold and not self._quotes(own[max(0, -begin) :], shingles[max(0, begin) :]):
+            return None
+        return similarity, origin + hits[0], origin + hits[-1] + size - 1
+
+    def _quotes(self, own: np.ndarray, aligned: np.ndarray) -> bool:
+        """Whether two aligned runs of shingles agree for the length of an excerpt."""
+        if self._matching.excerpt_words is None:
+            return False
+        agreement = own[: len(aligned)] == aligned[: len(own)]
+        return bytes([True]) * (self._matching.excerpt_words - self._matching.shingle_words + 1) in agreement.tobytes()

@@ -9,6 +9,7 @@ from roadlens.operators.rows import small_frame
 from tests.llm.support import by_id, documents, edited, prose, shingles_of, with_clashing_columns, words_of
 
 ITEMS = "item_id BIGINT, text STRING"
+WHOLE_ITEMS = Matching(excerpt_words=None)
 
 
 def weighted_share(item, text):
@@ -38,7 +39,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
 
 def test_a_verbatim_item_of_any_length_is_found_at_any_place():
     items = [(words, prose(words, words)) for words in [*range(5, 80), 226, 230, 260, 1000]]
-    index = ItemIndex(items, Matching(radius=0))
+    index = ItemIndex(items, Matching(radius=0, excerpt_words=None))
     for before in range(9):
         texts = [f"{prose(5000, before)} {item.upper()}! {prose(5001, before % 2 * 30)}" for _, item in items]
         for (number, item), text, leaks in zip(items, texts, index.scan(pa.array(texts)), strict=True):
@@ -49,16 +50,25 @@ def test_edited_items_are_mostly_found_and_always_with_their_exact_similarity():
     items = [(number, prose(number, 40 + number % 30)) for number in range(400)]
     texts = [f"{prose(900 + n, n % 7)} {edited(item, 1 + n % 2 * 5, n)} {prose(5000 + n, 9)}" for n, item in items]
     exact = [weighted_share(item, text) for (_, item), text in zip(items, texts)]
-    found = {leak[0]: leak[1] for leaks in ItemIndex(items, Matching()).scan(pa.array(texts)) for leak in leaks}
+    found = {leak[0]: leak[1] for leaks in ItemIndex(items, WHOLE_ITEMS).scan(pa.array(texts)) for leak in leaks}
 
     assert all(similarity == pytest.approx(exact[number]) and similarity >= 0.8 for number, similarity in found.items())
     assert len(found) >= 0.95 * sum(share >= 0.8 for share in exact) > 150
 
 
-def test_an_item_split_over_two_documents_is_no_leak():
+def test_an_item_split_over_two_documents_is_whole_in_neither():
     words = prose(1, 40).split()
     halves = pa.array([" ".join(words[:20]), " ".join(words[20:])])
-    assert ItemIndex([(1, " ".join(words))], Matching()).scan(halves) == [[], []]
+    assert ItemIndex([(1, " ".join(words))], WHOLE_ITEMS).scan(halves) == [[], []]
+
+
+@pytest.mark.parametrize("words", [12, 13])
+def test_an_excerpt_counts_from_thirteen_words_wherever_it_is_taken_from_or_put(words):
+    item = prose(1, 60)
+    excerpts = [" ".join(item.split()[first : first + words]) for first in range(61 - words)]
+    texts = [f"{prose(2, before)} {excerpt} {prose(3, before % 2 * 9)}" for excerpt in excerpts for before in range(5)]
+    found = [[leak[1] for leak in leaks] for leaks in ItemIndex([(1, item)], Matching()).scan(pa.array(texts))]
+    assert found == [[pytest.approx(weighted_share(item, text))] * (words == 13) for text in texts]
 
 
 @pytest.mark.parametrize("chars_per_pass", [300, 10**6])

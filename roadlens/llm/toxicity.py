@@ -17,7 +17,7 @@ from roadlens.llm.words import split_words, tally
 _MIN_ASSOCIATION = 18
 # A feature saturates around this share of a text's words. Texts count as this many words longer than
 # they are, so that one word doesn't condemn a short one.
-_SATURATION = 0.01
+_SATURATION = 0.003
 _EXTRA_WORDS = 20
 _PENALTY = 0.1
 

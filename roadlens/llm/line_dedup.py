@@ -6,7 +6,7 @@ them equal. A line of n characters has about (2n)^k / k! such variants, so two l
 exact copies are reduced to one, and lines that provably have no neighbour emit nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -124,7 +124,8 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("text")))
 
-    return docs.join(wanted, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, F.inline(_of_lines(F.col("text"), pick)))
+    picked = docs.join(wanted, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, F.inline(_of_lines(F.col("text"), pick)))
+    return picked.distinct()
 
 
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -163,6 +164,6 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(F.size(numbers) > 0, _of_lines(text, rejoin)).otherwise(text)
 
 
-def _of_lines(text: Column, function) -> Column:
+def _of_lines(text: Column, function: Callable[[Column], Column]) -> Column:
     """Apply a function to the text's lines, bound to a variable so that the text is split only once."""
     return F.transform(F.array(F.split(text, "\n")), function)[0]

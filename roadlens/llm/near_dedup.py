@@ -5,10 +5,11 @@ bucket is, and yet the pairs of a bucket are never listed:
 
 1. Documents with the same shingles are reduced to one.
 2. Each candidate is verified against one hub, the most central document that it shares a bucket with.
-   That settles a family of near copies in linear time.
+   That settles, in linear time, the copies in a family that are similar to its original.
 3. In buckets that are still divided, a document with too many shingles of its own cannot match any
    other and leaves. That clears buckets of documents which only share boilerplate.
-4. The rest are compared in tiles of bounded size, each of which returns a spanning forest.
+4. The rest are compared in tiles of bounded size, each of which returns a spanning forest. This step
+   grows with the unsettled documents of a bucket times all its documents.
 """
 
 from collections.abc import Iterator

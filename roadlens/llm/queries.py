@@ -27,12 +27,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def importance_selection(spark: SparkSession, folder: str) -> DataFrame:
+def importance_selection(spark: SparkSession, folder: str, max_target_docs: int = MAX_TARGET_DOCS) -> DataFrame:
     """Resample the corpus towards the documents labelled good, keeping the share that the labels call good."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     is_good = F.col("quality") > 0
     good_share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
-    target = labelled_sample(docs, labels.filter(is_good), "quality", MAX_TARGET_DOCS)
+    target = labelled_sample(docs, labels.filter(is_good), "quality", max_target_docs)
     return importance_resample(docs, target, round(good_share * docs.count()))
 
 

@@ -11,6 +11,8 @@ import numpy as np
 
 _MAX_STEPS = 5000
 _MEMORY = 20
+_TOLERANCE = 1e-7
+_SLIGHT_PENALTY = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def fit_cumulative_link(
     n_features, n_thresholds = features.shape[1], int(grades.max())
     prior = prior / max(1e-9, np.sqrt(np.mean(features.times(prior) ** 2)))
     # The multiple and the thresholds get a slight penalty too, which keeps them finite on separable data.
-    penalties = np.concatenate([np.full(n_features, penalty), np.full(1 + n_thresholds, 0.01)])
+    penalties = np.concatenate([np.full(n_features, penalty), np.full(1 + n_thresholds, _SLIGHT_PENALTY)])
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         offsets, multiple, lowest, log_gaps = np.split(point, np.arange(3) + n_features)
@@ -90,7 +92,7 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         step = step / max(1, np.abs(step).max())
         while (trial := objective(point + step))[0] > loss + 1e-4 * gradient @ step + 1e-12 * loss:
             step = step / 2
-        if loss - trial[0] <= 1e-9 * loss:
+        if loss - trial[0] <= _TOLERANCE * loss:
             return point + step
         if step @ (trial[1] - gradient) > 0:
             history.append((step, trial[1] - gradient))

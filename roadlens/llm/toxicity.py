@@ -13,13 +13,15 @@ from roadlens.llm.ordinal import SparseMatrix, exceedance, fit_cumulative_link
 from roadlens.llm.vectors import KeyTable, owners
 from roadlens.llm.words import split_words, tally
 
-# A word becomes a feature if the G-test of its association with toxic documents reaches this (p < 0.00002).
+# A word becomes a feature if the G-test of its association with toxic documents reaches this (p < 0.00002)
+# and its odds ratio this. In a large sample even the commonest words would pass the test alone.
 _MIN_ASSOCIATION = 18
+_MIN_ODDS_RATIO = 2
 # A feature saturates around this share of a text's words. Texts count as this many words longer than
 # they are, so that one word doesn't condemn a short one.
 _SATURATION = 0.003
 _EXTRA_WORDS = 20
-_PENALTY = 0.1
+_PENALTY = 0.3
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def _marker_words(examples: DataFrame, grades: np.ndarray, max_features: int) ->
         .agg(F.count("*").alias("uses"), F.count_if(F.col("grade") > float(grades.min())).alias("raised"))
         .withColumn("association", 2 * (cells - margins))
         .withColumn("log_odds", F.log((raised + 1) / (raised_without + 1) * (low_without + 1) / (low + 1)))
-        .filter((F.col("association") >= _MIN_ASSOCIATION) & (F.col("log_odds") > 0))
+        .filter((F.col("association") >= _MIN_ASSOCIATION) & (F.exp("log_odds") >= _MIN_ODDS_RATIO))
         .orderBy(F.desc("association"), "word")
         .limit(max_features)
         .toArrow()

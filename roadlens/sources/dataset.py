@@ -10,6 +10,10 @@ from roadlens.sources.folders import Folder
 from roadlens.sources.responses import Responses
 from roadlens.sources.warehouse import Warehouse
 
+# Payloads compress so well that a table too small to split can still take long to decode. This session
+# setting deals the responses out to so many tasks first. It costs a shuffle, which large tables don't need.
+DECODE_TASKS_SETTING = "roadlens.decodeTasks"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -34,6 +38,10 @@ class Dataset:
         folder = Folder(self.spark, str(self.folder))
         return folder.holds(schemas.CRASHES.name) and not folder.holds(f"{schemas.CRASHES.name}.parquet")
 
+    def _read_payloads(self, schema: schemas.Schema) -> DataFrame:
+        tasks = self.spark.conf.get(DECODE_TASKS_SETTING, None)
+        return self.read(schema).repartition(int(tasks)) if tasks else self.read(schema)
+
     @property
     def sites(self) -> DataFrame:
         return self.read(schemas.SITES)
@@ -60,19 +68,19 @@ class Dataset:
 
     @property
     def weather_responses(self) -> DataFrame:
-        return self.read(schemas.WEATHER_RESPONSES)
+        return self._read_payloads(schemas.WEATHER_RESPONSES)
 
     @property
     def crash_responses(self) -> DataFrame:
-        return self.read(schemas.CRASH_RESPONSES)
+        return self._read_payloads(schemas.CRASH_RESPONSES)
 
     @property
     def detail_responses(self) -> DataFrame:
-        return self.read(schemas.DETAIL_RESPONSES)
+        return self._read_payloads(schemas.DETAIL_RESPONSES)
 
     @property
     def sensor_responses(self) -> DataFrame:
-        return self.read(schemas.SENSOR_RESPONSES)
+        return self._read_payloads(schemas.SENSOR_RESPONSES)
 
     @property
     def responses(self) -> Responses:

@@ -147,17 +147,14 @@ class PartitionedTable(VersionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: Schema, levels: Mapping[str, Column]):
         super().__init__(spark, path, schema)
         self.levels = levels
+        self._listed: dict[str, set[Partition]] = {}
 
     def partitions(self) -> dict[Partition, list[str]]:
         """The stored partitions, each with the folders that hold its current rows."""
         found: dict[Partition, list[str]] = {}
         settled: set[Partition] = set()
         for version in self._complete_versions():
-            folders = [version]
-            for level in self.levels:
-                inner = ((folder, name) for folder in folders for name in Folder(self.spark, folder).names())
-                folders = [f"{folder}/{name}" for folder, name in inner if name.startswith(f"{level}=")]
-            own = {folder.removeprefix(f"{version}/") for folder in folders}
+            own = self._held_by(version)
             for partition in sorted(own - settled):
                 found.setdefault(partition, []).append(f"{version}/{partition}")
             if version.endswith(_PARTIAL):
@@ -205,6 +202,16 @@ class PartitionedTable(VersionedTable):
         others = without_match(self.read_partitions(stored), owners, [owner])
         return self.replace_partitions(stored, others.unionByName(rows.select(*others.columns)))
 
+    def _held_by(self, version: str) -> set[Partition]:
+        """A complete version never changes, so it is listed only once."""
+        if version not in self._listed:
+            folders = [version]
+            for level in self.levels:
+                inner = ((folder, name) for folder in folders for name in Folder(self.spark, folder).names())
+                folders = [f"{folder}/{name}" for folder, name in inner if name.startswith(f"{level}=")]
+            self._listed[version] = {folder.removeprefix(f"{version}/") for folder in folders}
+        return self._listed[version]
+
     def _read_where(self, is_wanted: Callable[[Partition], bool]) -> DataFrame:
         stored = self.partitions()
         wanted = [folders for partition, folders in stored.items() if is_wanted(partition)]

@@ -17,8 +17,8 @@ from roadlens.llm.words import split_words, tally
 # and its odds ratio this. In a large sample even the commonest words would pass the test alone.
 _MIN_ASSOCIATION = 18
 _MIN_ODDS_RATIO = 2
-# A feature saturates around this share of a text's words. Texts count as this many words longer than
-# they are, so that one word doesn't condemn a short one.
+# Beyond this share of a text's words a feature grows only logarithmically. Texts count as this many words
+# longer than they are, so that one word doesn't condemn a short one.
 _SATURATION = 0.003
 _EXTRA_WORDS = 20
 _PENALTY = 0.3
@@ -108,13 +108,13 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, max_probability: float
 
 
 def _features(texts: pa.Array, vocabulary: KeyTable, size: int) -> SparseMatrix:
-    """Per text and vocabulary word, its share of the text's words, levelling off at 1."""
+    """Per text and vocabulary word, its share of the text's words on a flattening scale."""
     words = split_words(texts)
     word, feature = vocabulary.matches(words.hashes)
     cells, counts = np.unique((np.searchsorted(words.bounds, word, "right") - 1) * size + feature, return_counts=True)
     text, feature = np.divmod(cells, max(1, size))
     density = counts / (words.counts[text] + _EXTRA_WORDS)
-    return SparseMatrix(text, feature, np.tanh(density / _SATURATION), (len(texts), size))
+    return SparseMatrix(text, feature, np.log1p(density / _SATURATION), (len(texts), size))
 
 
 def _marker_words(examples: DataFrame, grades: np.ndarray, max_features: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,23 +2,26 @@
 
 A passage pasted into the middle of a line changes that line's digest. So beside whole lines or paragraphs,
 runs of words that start at places chosen by their own content are hashed as units too (winnowing, Schleimer
-et al., 2003). Any two copies of a long enough passage then share a unit, wherever they start.
+et al., 2003). Any two copies of a long enough passage then share a unit, wherever they start. Only around
+the ends of what those units find is every stretch of words hashed, to tell exactly where a passage stops.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.frames import DOCUMENT_KEY, expand_texts, identified, staged, text_slices, with_findings
+from roadlens.llm.frames import DOCUMENT_KEY, expand_texts, identified, staged, text_slices, valid_text, with_findings
 from roadlens.llm.vectors import RollingHash, bounds_of, mix, owners, ranges
 from roadlens.llm.words import Words, split_words
-from roadlens.operators.joins import lookup_join
+from roadlens.operators.joins import lookup_join, with_match
 
 # How many line breaks between two words start a new unit.
 _BREAKS = {"line": 1, "paragraph": 2}
+# The passages that a unit stands for reach so many characters before and after it.
+_UNIT = "digest BIGINT, start INT, end INT, before INT, after INT, is_first BOOLEAN"
 
 
 def dedup_passages(
@@ -47,8 +50,8 @@ def repeated_spans(
     """Disjoint spans (``start``, ``end``: code points of the original text) of units that occur earlier.
 
     A unit is a ``"line"`` or ``"paragraph"`` of at least ``min_words``, compared by its lower-case words
-    alone. Unless ``passage_words`` is None, every repeated passage of that many words is found too, all
-    but at most ``passage_words - min_words`` words at either end.
+    alone. Unless ``passage_words`` is None, every repeated passage of that many words is found too,
+    from its first word to its last. A shorter one may be found if it has ``min_words``.
 
     The occurrence that stays is the first in the document that is least by the column ``rank`` (nulls
     last) and then by id; rows that tie in both each keep it. ``source_id`` is such a document for the span.
@@ -61,40 +64,81 @@ def repeated_spans(
 
     ranked = identified(docs, F.col(rank).alias("rank")) if rank else identified(docs)
     order = F.struct(F.isnull("rank").alias("unranked"), "rank", "doc_id") if rank else F.col("doc_id")
-    units = staged(expand_texts(ranked, units_of, "digest BIGINT, start INT, end INT, is_first BOOLEAN"))
-    earliest = units.groupBy("digest").agg(F.min(order).alias("earliest"), F.count("*").alias("copies"))
-    repeats = (
-        lookup_join(units, earliest.filter("copies > 1"), ["digest"])
-        .filter((order > F.col("earliest")) | ~F.col("is_first"))
-        .select(*DOCUMENT_KEY, "start", "end", F.col("earliest.doc_id" if rank else "earliest").alias("source_id"))
-    )
 
+    def repeats_among(units: DataFrame) -> DataFrame:
+        earliest = units.groupBy("digest").agg(F.min(order).alias("earliest"), F.count("*").alias("copies"))
+        return (
+            lookup_join(units, earliest.filter("copies > 1"), ["digest"])
+            .filter((order > F.col("earliest")) | ~F.col("is_first"))
+            .withColumn("source_id", F.col("earliest.doc_id" if rank else "earliest"))
+        )
+
+    units = staged(expand_texts(ranked, units_of, _UNIT))
+    if passage_words is None:
+        return _merged(repeats_among(units))
+
+    members = F.expr("collect_list(struct(digest, start - before AS low, `end` + after AS high)) AS members")
+    reaching_out = F.expr("filter(members, member -> member.low < start OR member.high > `end`).digest")
+    spans = staged(_merged(repeats_among(units), members).withColumn("members", reaching_out))
+    at_edges = with_match(units, spans.select(F.explode("members").alias("digest")), ["digest"])
+    passages = staged(_passages_around(at_edges, ranked, passage_words))
+    return _merged(spans.unionByName(repeats_among(passages), allowMissingColumns=True))
+
+
+def _merged(repeats: DataFrame, *aggregates: Column) -> DataFrame:
+    """Join each document's repeats that overlap or touch into one span."""
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    extent = (F.min("start").alias("start"), F.max("end").alias("end"))
     return (
         repeats.withColumn("follows_gap", F.col("start") > reach)
         .withColumn("span", F.count_if("follows_gap").over(in_order))
         .groupBy(*DOCUMENT_KEY, "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .agg(*extent, F.min("source_id").alias("source_id"), *aggregates)
         .drop("span")
     )
 
 
+def _passages_around(units: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Every stretch of ``size`` words that ``units`` stand for, as a unit of its own."""
+
+    def stretches(excerpts: pa.Array) -> Iterator[tuple]:
+        words = split_words(excerpts)
+        counts = np.maximum(words.counts - size + 1, 0)
+        excerpt, first = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
+        digest = mix(RollingHash(words.hashes).spans(first, first + size)).view(np.int64)
+        places = (words.starts[first], words.ends[first + size - 1])
+        yield excerpt, digest, *(words.characters(excerpt, place).astype(np.int32) for place in places)
+
+    reaches = F.expr("collect_list(struct(start - before AS start, `end` + after AS `end`)) AS reaches")
+    wanted = docs.join(staged(units.groupBy(*DOCUMENT_KEY).agg(reaches)), list(DOCUMENT_KEY))
+    copy_out = F.arrow_udf(_copy_out, "ARRAY<STRUCT<origin: INT, text: STRING>>")
+    excerpts = wanted.select(*docs.drop("text").columns, F.inline(copy_out(valid_text(), "reaches")))
+    return (
+        expand_texts(excerpts, stretches, "digest BIGINT, start INT, end INT")
+        .withColumns({edge: F.col(edge) + F.col("origin") for edge in ("start", "end")})
+        .withColumn("is_first", F.col("start") == F.min("start").over(Window.partitionBy(*DOCUMENT_KEY, "digest")))
+        .drop("origin")
+    )
+
+
 def _units(words: Words, breaks: int, min_words: int, passage_words: int | None) -> tuple[np.ndarray, ...]:
-    """Each unit's text, digest and span, and whether it is the first with that digest in its text."""
+    """Each unit's text and its ``_UNIT`` columns; ``is_first`` marks the first with that digest in its text."""
     hashes, text_of_word = RollingHash(words.hashes), owners(words.bounds)
-    found = [_whole_units(words, text_of_word, breaks, min_words)]
+    first, stop, start, end = _whole_units(words, text_of_word, breaks, min_words)
+    found = [(first, stop, start, end, start, end)]
     if passage_words:
-        first = _anchors(words, hashes, min_words, passage_words - min_words + 1)
-        found.append((first, first + min_words, words.starts[first], words.ends[first + min_words - 1]))
-    first, stop, start, end = map(np.concatenate, zip(*found))
+        first, lowest, highest = _anchors(words, hashes, min_words, passage_words - min_words + 1)
+        reach = (words.starts[lowest], words.ends[highest + passage_words - 1])
+        found.append((first, first + min_words, words.starts[first], words.ends[first + min_words - 1], *reach))
+    first, stop, *places = map(np.concatenate, zip(*found))
 
     text, digest = text_of_word[first], mix(hashes.spans(first, stop))
     same_unit = np.unique(digest + text.view(np.uint64), return_inverse=True)[1]
     leading = np.full(len(first), len(text_of_word))
     np.minimum.at(leading, same_unit, first)
-    start, end = (words.characters(text, places).astype(np.int32) for places in (start, end))
-    return text, digest.view(np.int64), start, end, first == leading[same_unit]
+    start, end, low, high = words.characters(text, np.array(places)).astype(np.int32)
+    return text, digest.view(np.int64), start, end, start - low, high - end, first == leading[same_unit]
 
 
 def _whole_units(words: Words, text_of_word: np.ndarray, breaks: int, min_words: int) -> tuple[np.ndarray, ...]:
@@ -107,8 +151,11 @@ def _whole_units(words: Words, text_of_word: np.ndarray, breaks: int, min_words:
     return first, stop, line_starts[line[first]], line_starts[line[stop - 1] + 1]
 
 
-def _anchors(words: Words, hashes: RollingHash, size: int, choices: int) -> np.ndarray:
-    """The first word of each run of ``size`` words that has the least hash of some ``choices`` runs in a row."""
+def _anchors(words: Words, hashes: RollingHash, size: int, choices: int) -> tuple[np.ndarray, ...]:
+    """The runs of ``size`` words that have the least hash in some stretch of ``choices`` runs.
+
+    Returns the first word of each, and those of the first and the last stretch that chose it.
+    """
     stretches = np.maximum(words.counts - size - choices + 2, 0)
     runs = np.where(stretches > 0, stretches + choices - 1, 0)
     first = ranges(words.bounds[:-1], runs)
@@ -117,8 +164,17 @@ def _anchors(words: Words, hashes: RollingHash, size: int, choices: int) -> np.n
     least = keys.copy()
     for ahead in range(1, choices):
         np.minimum(least[:-ahead], keys[ahead:], out=least[:-ahead])
-    chosen = (least[ranges(bounds_of(runs)[:-1], stretches)] & 0xFFFFFFFF).view(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) > 0]
+    stretch = ranges(bounds_of(runs)[:-1], stretches)
+    chosen = (least[stretch] & 0xFFFFFFFF).view(np.int64)
+    opens, closes = np.diff(chosen, prepend=-1) != 0, np.diff(chosen, append=-1) != 0
+    return chosen[opens], first[stretch[opens]], first[stretch[closes]]
+
+
+def _copy_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def excerpts(text: str, wanted: list[dict]) -> list[tuple[int, str]]:
+        return [(span["start"], text[span["start"] : span["end"]]) for span in wanted]
+
+    return _per_text(excerpts, texts, spans, pa.list_(pa.struct({"origin": pa.int32(), "text": texts.type})))
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -126,5 +182,9 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         edges = [0, *(span[edge] for span in removed for edge in ("start", "end")), None]
         return text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
-    parts = (map(remainder, texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in text_slices(texts))
-    return pa.chunked_array([pa.array(list(part), texts.type) for part in parts], texts.type).combine_chunks()
+    return _per_text(remainder, texts, spans, texts.type)
+
+
+def _per_text(function: Callable, texts: pa.Array, spans: pa.Array, result_type: pa.DataType) -> pa.Array:
+    parts = (map(function, texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in text_slices(texts))
+    return pa.chunked_array([pa.array(list(part), result_type) for part in parts], result_type).combine_chunks()

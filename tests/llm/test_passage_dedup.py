@@ -47,8 +47,32 @@ def test_a_passage_inside_a_line_is_found_at_every_alignment(spark):
     assert found.pop(0).text == texts[0]
     for number, row in found.items():
         (span,) = row.removed_spans
-        removed = texts[number][span.start : span.end]
-        assert removed in passage and len(removed.split()) >= 40 and span.source_id == 0
+        assert (texts[number][span.start : span.end], span.source_id) == (passage, 0)
+
+
+def test_overlapping_excerpts_lose_every_word_of_a_long_repeat(spark):
+    chance, source = random.Random(3), prose(1, 1500).split()
+
+    def excerpt():
+        first = chance.randrange(len(source))
+        return " ".join([*source[first : first + chance.randint(30, 140)], f"x{chance.getrandbits(40)}"])
+
+    def repeated_words(size):
+        seen, found = set(), set()
+        for number, text in enumerate(texts):
+            for first, shingle in enumerate(shingles_of(text, size)):
+                found.update((number, word) for word in range(first, first + size * (shingle in seen)))
+                seen.add(shingle)
+        return found
+
+    texts = [", ".join(excerpt() for _ in range(4)) for _ in range(25)]
+    removed = {
+        (number, word)
+        for number, row in by_id(dedup_passages(documents(spark, texts))).items()
+        for span in row.removed_spans
+        for word in range(*(len(words_of(texts[number][:edge])) for edge in (span.start, span.end)))
+    }
+    assert set() < repeated_words(50) <= removed <= repeated_words(40)
 
 
 def test_the_best_ranked_document_keeps_a_unit(spark):

@@ -63,15 +63,16 @@ def find_contamination(
     for number, items in enumerate(_blocks(benchmark, chars_per_pass)):
         more = _leaks(docs.sparkSession, items, matching)
         found = (staged(found) if number else found).withColumn("leaks", F.concat("leaks", more))
+        found = found.withColumn("leaks", _best_per_item(F.col("leaks")))
     return found.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def _blocks(benchmark: DataFrame, chars_per_pass: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The items in order of id, a partition at a time, in blocks that part no id."""
+    """The items in order of id, a partition at a time. A block exceeds its size by less than one item."""
     items = benchmark.select("item_id", valid_text().alias("text")).distinct().orderBy("item_id", "text")
     block, chars = [], 0
     for item_id, text in items.toLocalIterator():
-        if chars >= chars_per_pass and item_id != block[-1][0]:
+        if block and chars >= chars_per_pass:
             yield block
             block, chars = [], 0
         block.append((item_id, text))
@@ -80,6 +81,19 @@ def _blocks(benchmark: DataFrame, chars_per_pass: int) -> Iterator[list[tuple[in
         yield block
 
 
+def _best_per_item(leaks: Column) -> Column:
+    """Where two passes shared an id, its leaks are neighbours; keep the more similar, or else the first."""
+
+    def is_best(leak: Column, index: Column) -> Column:
+        before, after = (
+            F.coalesce(F.when(other.item_id.eqNullSafe(leak.item_id), other.similarity), F.lit(-1.0))
+            for other in (F.get(leaks, index - 1), F.get(leaks, index + 1))
+        )
+        return (leak.similarity > before) & (leak.similarity >= after)
+
+    return F.filter(leaks, is_best)
+
+
 def _leaks(spark: SparkSession, items: list[tuple[int | None, str]], matching: Matching) -> Column:
     shared = spark.sparkContext.broadcast({"items": items})
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadlens.llm import queries, simhash
+from roadlens.llm import decontamination, queries, simhash
 from roadlens.llm.decontamination import ItemIndex, Matching, find_contamination
 from roadlens.llm.vectors import seeds
 from roadlens.operators.rows import small_frame
@@ -86,6 +86,21 @@ def test_odd_rows_in_one_pass_or_several(spark, chars_per_pass):
     assert leaked == {4: [1, 2, 3], 5: [1], None: [None]}
 
 
+@pytest.mark.parametrize("item_id", [7, None])
+def test_an_id_with_many_items_is_spread_over_passes_and_reported_once(spark, item_id):
+    items = sorted(prose(number, 40) for number in range(3))
+    benchmark = small_frame(spark, [(item_id, item) for item in items], ITEMS)
+    texts = [" ".join(item if item == whole else item[:150] for item in items) for whole in items]
+
+    found = by_id(find_contamination(documents(spark, [*texts, " ".join(items)]), benchmark, chars_per_pass=1))
+
+    assert [len(block) for block in decontamination._blocks(benchmark, 1)] == [1, 1, 1]
+    assert [[text[leak.start : leak.end] for leak in found[n].leaks] for n, text in enumerate(texts)] == [
+        [item] for item in items
+    ]
+    assert [tuple(leak) for leak in found[3].leaks] == [(item_id, 1, 0, len(items[0]))]
+
+
 def test_empty_tables(spark):
     benchmark = small_frame(spark, [(1, prose(1, 20))], ITEMS)
     assert find_contamination(documents(spark, []), benchmark).count() == 0

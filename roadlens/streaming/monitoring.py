@@ -1,6 +1,6 @@
 """Streaming jobs that watch how the calls to the services are going."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens import schemas
@@ -81,20 +81,30 @@ def sessions(bursts: DataFrame) -> DataFrame:
     """Join the stored ``lookup_bursts`` that follow closely on each other into sessions.
 
     Leaving this last step to the reader lets a late call merge two sessions without any stored row
-    being withdrawn. A site has at most one row per minute here.
+    being withdrawn. Bursts are first joined within their day. Only the sessions close to midnight,
+    at most two a day, then meet the others of their site.
     """
-    site = Window.partitionBy("site_id").orderBy("first_at")
+    day, gap = F.col("first_at").cast("date"), seconds(SESSION_GAP_SECONDS)
+    is_final = (F.col("first_at") - gap).cast("date") == (F.col("last_at") + gap).cast("date")
+    return _joined_within(_joined_within(bursts, day), F.when(is_final, day))
+
+
+def _joined_within(bursts: DataFrame, part: Column) -> DataFrame:
+    """Join a site's disjoint bursts where they follow closely on each other and agree in ``part``."""
+    in_order = Window.partitionBy("site_id", "part").orderBy("first_at")
     continues = F.col("gap") <= seconds(SESSION_GAP_SECONDS)
     opens_hastily = F.col("gap") < seconds(PAUSE_SECONDS)
     return (
-        bursts.withColumn("gap", F.col("first_at") - F.lag("last_at").over(site))
-        .withColumn("session_start", F.max(F.when(continues, None).otherwise(F.col("first_at"))).over(site))
-        .groupBy("site_id", F.col("session_start").alias("first_at"))
+        bursts.withColumn("part", part)
+        .withColumn("gap", F.col("first_at") - F.lag("last_at").over(in_order))
+        .withColumn("session_start", F.max(F.when(continues, None).otherwise(F.col("first_at"))).over(in_order))
+        .groupBy("site_id", "part", F.col("session_start").alias("first_at"))
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("calls").alias("calls"),
             (F.sum("hasty_calls") + F.count_if(opens_hastily)).alias("hasty_calls"),
         )
+        .drop("part")
     )
 
 

@@ -1,11 +1,13 @@
 """Late rows, revisions and restarts, with deliveries chosen to provoke each."""
 
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadlens import schemas
+from roadlens.operators.rows import small_frame
 from roadlens.sources.dataset import Dataset
 from roadlens.sources.tables import UpsertTable
 from roadlens.streaming import monitoring, runtime, tables
@@ -80,6 +82,23 @@ def test_a_late_call_joins_two_sessions(feeds, land, warehouse):
     assert_same_rows(sessions_after(lookup(4, 64), lookup(5, 2), lookup(3, 124)), [(1, at(0), at(124), 5, 2)])
 
 
+def test_sessions_carry_on_over_midnight(spark):
+    def instant(second):
+        return datetime(2025, 3, 9) + timedelta(seconds=second)
+
+    seconds_by_site = {1: [-60, 0], 2: [-1, 60], 3: [-500, -1, 1, 500, DAY - 1], 4: range(-50, 2 * DAY + 1, 50)}
+    calls = [(site, instant(second)) for site, seconds in seconds_by_site.items() for second in seconds]
+    rows = [(number, site, str(time)) for number, (site, time) in enumerate(calls)]
+    responses = small_frame(spark, rows, "response_id BIGINT, site_id BIGINT, fetched_at STRING")
+    responses = responses.withColumn("fetched_at", responses.fetched_at.cast("timestamp_ntz"))
+
+    alone = [(2, -1), (2, 60), (3, -500), (3, 500), (3, DAY - 1)]
+    spans = [(1, -60, 0, 2, 0), (3, -1, 1, 2, 1), (4, -50, 2 * DAY, 3458, 0)]
+    spans += [(site, second, second, 1, 0) for site, second in alone]
+    expected = [(site, instant(first), instant(last), *counts) for site, first, last, *counts in spans]
+    assert_same_rows(monitoring.sessions(monitoring.lookup_bursts(responses)), expected)
+
+
 def test_a_batch_that_was_written_but_not_committed_is_not_counted_twice(feeds, land, warehouse, monkeypatch):
     job, upsert = monitoring.LOOKUP_STATUS, UpsertTable.upsert
     monkeypatch.setattr(runtime, "COMPACT_EVERY_BATCHES", 2)

@@ -6,8 +6,9 @@ bucket is, and yet the pairs of a bucket are never listed:
 1. Documents with the same shingles are reduced to one.
 2. Each candidate is verified against one hub, the most central document that it shares a bucket with.
    That settles, in linear time, the copies in a family that are similar to its original.
-3. In buckets that are still divided, a document with too many shingles of its own cannot match any
-   other and leaves. That clears buckets of documents which only share boilerplate.
+3. A document leaves a bucket that is still divided if it has too many shingles of its own to match even
+   the shortest member. That clears out, in linear time too, documents which only share boilerplate and
+   copies whose edits put them just short of the threshold.
 4. The rest are compared in tiles of bounded size, each of which returns a spanning forest. This step
    grows with the unsettled documents of a bucket times all its documents.
 """
@@ -96,21 +97,23 @@ def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document, a 128-bit hash of its shingles and its ``buckets``."""
+    """Per document, a 128-bit hash of its ``shingles``, their number, the ``lightest`` weight and its ``buckets``."""
 
     def sketch(texts: pa.Array) -> Iterator[tuple]:
         bags = probminhash.weighted_shingles(texts, similarity.shingle_words)
         keys = probminhash.band_keys(bags, similarity.bands, similarity.rows_per_band)
         digests = (probminhash.fingerprints(bags, salt) for salt in (1, 2))
         buckets = list_array(keys.ravel(), np.arange(len(bags) + 1) * similarity.bands)
-        yield np.arange(len(bags)), np.diff(bags.bounds) > 0, *digests, buckets
+        lightest = np.ones(len(bags))
+        np.minimum.at(lightest, owners(bags.bounds), bags.weights)
+        yield np.arange(len(bags)), np.diff(bags.bounds), lightest, *digests, buckets
 
-    has_words = F.col("has_words")
+    has_words = F.col("shingles") > 0
+    columns = "shingles BIGINT, lightest DOUBLE, digest BIGINT, check BIGINT, buckets ARRAY<BIGINT>"
     return (
-        expand_texts(docs, sketch, "has_words BOOLEAN, digest BIGINT, check BIGINT, buckets ARRAY<BIGINT>")
+        expand_texts(docs, sketch, columns)
         .withColumn("digest", F.when(has_words, F.col("digest")).otherwise(F.col("version")))
         .withColumn("buckets", F.when(has_words, F.col("buckets")))
-        .drop("has_words")
     )
 
 
@@ -122,10 +125,10 @@ def _candidates(docs: DataFrame, sketches: DataFrame, originals: DataFrame) -> D
         lookup_join(entries, shared, ["bucket"])
         .groupBy("doc_id")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-        .join(sketches.select(*DOCUMENT_KEY), "doc_id")
+        .join(sketches.select(*DOCUMENT_KEY, "shingles", "lightest"), "doc_id")
     )
     return _rows_of(docs.select("doc_id", "text"), crowded).select(
-        "doc_id", "buckets", "centrality", "row.text", F.octet_length("row.text").alias("bytes")
+        "doc_id", "buckets", "centrality", "shingles", "lightest", "row.text", F.octet_length("row.text").alias("bytes")
     )
 
 
@@ -156,18 +159,12 @@ def _stars(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _remaining_links(candidates: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (``node``, ``other``) that connect any two labels with a similar pair in a common bucket."""
-    entries = candidates.join(stars, "doc_id").select(*stars.columns, "bytes", F.explode("buckets").alias("bucket"))
-    divided = (
-        entries.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "label")).label.alias("majority"), F.count("*").alias("labels"))
-        .filter("labels > 1")
-    )
-    entries = staged(lookup_join(entries, divided, ["bucket"]))
-    texts = candidates.select("doc_id", "text")
-    loners = _loners(texts.join(entries.select("doc_id").distinct(), "doc_id"), similarity)
-    tiled = _tiled(staged(entries.join(loners, "doc_id", "anti")), stars).join(texts, "doc_id")
+    entries = candidates.join(stars, "doc_id").select(*stars.columns, F.explode("buckets").alias("bucket"))
+    divided = entries.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("divided")).filter("divided")
+    entries = staged(lookup_join(entries, divided, ["bucket"], "semi"))
+    unsettled = candidates.join(entries.select("doc_id").distinct(), "doc_id")
+    matchable = staged(_matchable(entries, _shared_parts(unsettled, similarity), similarity))
+    tiled = _tiled(matchable, stars).join(candidates.select("doc_id", "text"), "doc_id")
 
     def link(tile: pa.Table) -> pa.Table:
         return _spanning_links(tile, similarity)
@@ -175,22 +172,41 @@ def _remaining_links(candidates: DataFrame, stars: DataFrame, similarity: Simila
     return tiled.groupBy("low", "high").applyInArrow(link, "node BIGINT, other BIGINT")
 
 
-def _loners(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents that can match none of ``docs``: a similarity never exceeds the weight of the shared shingles."""
+def _shared_parts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's sizes, with the number (``shared``) and ``shared_weight`` of its shingles that another has."""
 
     def shingles(texts: pa.Array) -> Iterator[tuple]:
         bags = probminhash.weighted_shingles(texts, similarity.shingle_words)
         distinct, first, copies = np.unique(bags.shingles, return_index=True, return_counts=True)
         yield owners(bags.bounds)[first], distinct.view(np.int64), bags.weights[first], copies
 
-    return (
-        expand_texts(docs, shingles, "shingle BIGINT, weight DOUBLE, copies BIGINT")
+    unique = (
+        expand_texts(docs.select("doc_id", "text"), shingles, "shingle BIGINT, weight DOUBLE, copies BIGINT")
         .groupBy("shingle")
         .agg(F.sum("copies").alias("copies"), F.max("doc_id").alias("doc_id"), F.max("weight").alias("weight"))
         .filter("copies = 1")
         .groupBy("doc_id")
-        .agg(F.sum("weight").alias("own_weight"))
-        .filter(F.col("own_weight") > 1 - similarity.threshold + 2 * _TOLERANCE)
+        .agg(F.count("*").alias("own"), F.sum("weight").alias("own_weight"))
+    )
+    shared = ("shingles - coalesce(own, 0) AS shared", "1 - coalesce(own_weight, 0) AS shared_weight")
+    return docs.join(unique, "doc_id", "left").selectExpr("doc_id", "bytes", "shingles", "lightest", *shared)
+
+
+def _matchable(entries: DataFrame, parts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries whose document could reach the threshold with some member of that bucket.
+
+    Two documents with the weights a and b on their common shingles have a similarity of at most
+    1 / (1/a + 1/b - 1). Here a is at most the document's shared weight, and b lacks at least the
+    shingles that the other one has beyond that many.
+    """
+    least = similarity.threshold - 2 * _TOLERANCE
+    entries = entries.join(staged(parts.filter(F.col("shared_weight") >= least)), "doc_id")
+    smallest = entries.groupBy("bucket").agg(F.min("shingles").alias("fewest"), F.min("lightest").alias("unit"))
+    a, b = F.col("shared_weight"), F.expr("1 - greatest(fewest - shared, 0) * unit")
+    return (
+        lookup_join(entries, smallest, ["bucket"])
+        .filter(a * b >= least * (a + b - a * b))
+        .select("doc_id", "hub", "label", "bytes", "bucket")
     )
 
 
@@ -209,8 +225,10 @@ def _tiled(entries: DataFrame, stars: DataFrame) -> DataFrame:
     load = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / _BLOCK_DOCS))
     blocks = lookup_join(home, home.groupBy("home").agg(F.ceil(F.sum(load)).alias("blocks")), ["home"])
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
+    commonest = F.max(F.struct("count", "label")).label.alias("majority")
     placed = staged(
-        entries.join(blocks.select("doc_id", block), "doc_id")
+        lookup_join(entries, entries.groupBy("bucket", "label").count().groupBy("bucket").agg(commonest), ["bucket"])
+        .join(blocks.select("doc_id", block), "doc_id")
         .withColumn("in_majority", F.col("label") == F.col("majority"))
         .select("doc_id", "label", "block", "bucket", "in_majority")
     )

@@ -75,6 +75,7 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
         *(f"{boilerplate} {prose(200 + number, chance.randint(5, 70))}" for number in range(100)),
         *(" ".join(part for part in parts if chance.random() < 0.65) for _ in range(150)),
         *chain,
+        *(edited(base[: -7 * number] + " so on" * (number % 9), number % 6, 900 + number) for number in range(1, 40)),
         *(prose(500 + number, 50) for number in range(20)),
     ]
     chance.shuffle(texts)
@@ -84,6 +85,28 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert 100 < len(set(expected.values())) < 300
 
 
+def test_copies_just_short_of_the_threshold_are_not_compared_with_their_family(spark, monkeypatch):
+    compared, tiled = set(), near_dedup._tiled
+
+    def noting_tiles(entries, stars):
+        tiles = tiled(entries, stars)
+        compared.update(row.doc_id for row in tiles.collect())
+        return tiles
+
+    def with_new_words(number, places):
+        return " ".join(f"new{number}x{at}" if at in places else word for at, word in enumerate(base.split()))
+
+    monkeypatch.setattr(near_dedup, "_tiled", noting_tiles)
+    base = prose(1, 200)
+    close = [edited(base, 1, number) for number in range(1, 200)]
+    distant = [with_new_words(number, range(5 + number % 30, 155, 30)) for number in range(200, 300)]
+
+    classes = classes_of(near_duplicate_classes(documents(spark, [base, *close, *distant])))
+
+    assert classes == {number: number if number >= 200 else 0 for number in range(300)}
+    assert not compared
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = [prose(1, 104), prose(1, 84), prose(2, 104), prose(2, 83)]
     assert classes_of(near_duplicate_classes(documents(spark, texts))) == {0: 0, 1: 0, 2: 2, 3: 3}

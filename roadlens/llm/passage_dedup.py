@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.frames import DOCUMENT_KEY, expand_texts, identified, staged, text_slices, valid_text, with_findings
-from roadlens.llm.vectors import RollingHash, bounds_of, mix, owners, ranges
+from roadlens.llm.vectors import RollingHash, bounds_of, list_array, mix, owners, ranges
 from roadlens.llm.words import Words, split_words
 from roadlens.operators.joins import lookup_join, with_match
 
@@ -102,28 +102,42 @@ def _merged(repeats: DataFrame, *aggregates: Column) -> DataFrame:
 def _passages_around(units: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Every stretch of ``size`` words that ``units`` stand for, as a unit of its own."""
 
-    def stretches(excerpts: pa.Array) -> Iterator[tuple]:
-        words = split_words(excerpts)
-        counts = np.maximum(words.counts - size + 1, 0)
-        excerpt, first = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
-        digest = mix(RollingHash(words.hashes).spans(first, first + size)).view(np.int64)
-        places = (words.starts[first], words.ends[first + size - 1])
-        yield excerpt, digest, *(words.characters(excerpt, place).astype(np.int32) for place in places)
+    def stretches(texts: pa.Array, reaches: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_stretches(texts[rows], reaches[rows], size) for rows in text_slices(texts)])
 
-    reaches = F.expr("collect_list(struct(start - before AS start, `end` + after AS `end`)) AS reaches")
+    reaches = F.expr("collect_list(struct(start - before AS low, `end` + after AS high)) AS reaches")
     wanted = docs.join(staged(units.groupBy(*DOCUMENT_KEY).agg(reaches)), list(DOCUMENT_KEY))
-    copy_out = F.arrow_udf(_copy_out, "ARRAY<STRUCT<origin: INT, text: STRING>>")
-    excerpts = wanted.select(*docs.drop("text").columns, F.inline(copy_out(valid_text(), "reaches")))
-    return (
-        expand_texts(excerpts, stretches, "digest BIGINT, start INT, end INT")
-        .withColumns({edge: F.col(edge) + F.col("origin") for edge in ("start", "end")})
-        .withColumn("is_first", F.col("start") == F.min("start").over(Window.partitionBy(*DOCUMENT_KEY, "digest")))
-        .drop("origin")
-    )
+    found = F.arrow_udf(stretches, "ARRAY<STRUCT<digest: BIGINT, start: INT, end: INT, is_first: BOOLEAN>>")
+    return wanted.select(*docs.drop("text").columns, F.inline(found.asNondeterministic()(valid_text(), "reaches")))
+
+
+def _stretches(texts: pa.Array, reaches: pa.Array, size: int) -> pa.Array:
+    """Per text, the units of ``size`` words that lie within one of its ``reaches``."""
+    owner = owners(bounds_of(reaches.value_lengths().to_numpy()))
+    low, high = (field.to_numpy() for field in reaches.flatten().flatten())
+    listed, places = texts.to_pylist(), zip(owner.tolist(), low.tolist(), high.tolist())
+    words = split_words(pa.array([listed[text][start:end] for text, start, end in places], texts.type))
+
+    counts = np.maximum(words.counts - size + 1, 0)
+    reach, first = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
+    text, digest = owner[reach], mix(RollingHash(words.hashes).spans(first, first + size))
+    span = words.characters(reach, np.array([words.starts[first], words.ends[first + size - 1]]))
+    start, end = (low[reach] + span).astype(np.int32)
+    columns = {"digest": digest.view(np.int64), "start": start, "end": end, "is_first": _is_first(text, digest, start)}
+    units = pa.record_batch(columns).to_struct_array()
+    return list_array(units, bounds_of(np.bincount(text, minlength=len(texts))))
+
+
+def _is_first(text: np.ndarray, digest: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each unit is the first with its digest in its text."""
+    same_unit = np.unique(digest + text.view(np.uint64), return_inverse=True)[1]
+    leading = np.full_like(place, place.max(initial=0))
+    np.minimum.at(leading, same_unit, place)
+    return place == leading[same_unit]
 
 
 def _units(words: Words, breaks: int, min_words: int, passage_words: int | None) -> tuple[np.ndarray, ...]:
-    """Each unit's text and its ``_UNIT`` columns; ``is_first`` marks the first with that digest in its text."""
+    """Each unit's text and its ``_UNIT`` columns."""
     hashes, text_of_word = RollingHash(words.hashes), owners(words.bounds)
     first, stop, start, end = _whole_units(words, text_of_word, breaks, min_words)
     found = [(first, stop, start, end, start, end)]
@@ -134,11 +148,8 @@ def _units(words: Words, breaks: int, min_words: int, passage_words: int | None)
     first, stop, *places = map(np.concatenate, zip(*found))
 
     text, digest = text_of_word[first], mix(hashes.spans(first, stop))
-    same_unit = np.unique(digest + text.view(np.uint64), return_inverse=True)[1]
-    leading = np.full(len(first), len(text_of_word))
-    np.minimum.at(leading, same_unit, first)
     start, end, low, high = words.characters(text, np.array(places)).astype(np.int32)
-    return text, digest.view(np.int64), start, end, start - low, high - end, first == leading[same_unit]
+    return text, digest.view(np.int64), start, end, start - low, high - end, _is_first(text, digest, first)
 
 
 def _whole_units(words: Words, text_of_word: np.ndarray, breaks: int, min_words: int) -> tuple[np.ndarray, ...]:
@@ -170,21 +181,10 @@ def _anchors(words: Words, hashes: RollingHash, size: int, choices: int) -> tupl
     return chosen[opens], first[stretch[opens]], first[stretch[closes]]
 
 
-def _copy_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def excerpts(text: str, wanted: list[dict]) -> list[tuple[int, str]]:
-        return [(span["start"], text[span["start"] : span["end"]]) for span in wanted]
-
-    return _per_text(excerpts, texts, spans, pa.list_(pa.struct({"origin": pa.int32(), "text": texts.type})))
-
-
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def remainder(text: str | None, removed: list[dict]) -> str | None:
         edges = [0, *(span[edge] for span in removed for edge in ("start", "end")), None]
         return text and "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
-    return _per_text(remainder, texts, spans, texts.type)
-
-
-def _per_text(function: Callable, texts: pa.Array, spans: pa.Array, result_type: pa.DataType) -> pa.Array:
-    parts = (map(function, texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in text_slices(texts))
-    return pa.chunked_array([pa.array(list(part), result_type) for part in parts], result_type).combine_chunks()
+    parts = (map(remainder, texts[rows].to_pylist(), spans[rows].to_pylist()) for rows in text_slices(texts))
+    return pa.chunked_array([pa.array(list(part), texts.type) for part in parts], texts.type).combine_chunks()

@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from roadlens.operators.rows import all_present
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark one side of a join so that both are shuffled and sorted, which needs bounded memory at any size.
+
+    Spark estimates a frame's size from its compressed files. A table of days or cases can take a hundred times
+    that in memory, so millions of its rows can pass for small enough to broadcast.
+    """
+    return frame.hint("merge")
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to a ``lookup`` that was aggregated by ``on``. Null keys match nothing.
 

@@ -10,7 +10,7 @@ from roadlens import schemas
 from roadlens.analytics import facts
 from roadlens.functions.dates import case_date, is_real_day
 from roadlens.functions.geo import has_position
-from roadlens.operators.joins import lookup_join, without_match
+from roadlens.operators.joins import lookup_join, never_broadcast, without_match
 from roadlens.operators.rows import all_present, union_all
 from roadlens.schemas import CASE, CASE_IN_YEAR, SITE_DAY
 from roadlens.session import run_together
@@ -107,7 +107,8 @@ def match_coverage(
     weather_days = weather.select(*SITE_DAY).distinct().withColumn("with_weather", F.lit(True))
     ozone_days = ozone.selectExpr("sensor_id", "datetime AS date").distinct().withColumn("with_ozone", F.lit(True))
     dated = facts.with_site(details.select(*CASE, case_date().alias("date")).distinct(), sites, "sensor_id")
-    dated = lookup_join(lookup_join(dated, weather_days, SITE_DAY, "left"), ozone_days, facts.SENSOR_DAY, "left")
+    dated = lookup_join(dated, never_broadcast(weather_days), SITE_DAY, "left")
+    dated = lookup_join(dated, never_broadcast(ozone_days), facts.SENSOR_DAY, "left")
     reached = {
         "with_detail": F.lit(True),
         "with_real_date": is_real_day(F.col("date")),
@@ -118,7 +119,7 @@ def match_coverage(
     return (
         crashes.groupBy(*CASE_IN_YEAR)
         .count()
-        .join(per_case, CASE, "left")
+        .join(never_broadcast(per_case), CASE, "left")
         .groupBy("site_id", "year")
         .agg(F.sum("count").alias("crash_rows"), *(F.expr(f"sum(if({name}, count, 0)) AS {name}") for name in reached))
     )

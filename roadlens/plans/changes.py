@@ -7,7 +7,7 @@ from roadlens.analytics.facts import site_days
 from roadlens.functions import bands
 from roadlens.functions.dates import case_date, case_years, two_digits
 from roadlens.functions.payloads import read_integer
-from roadlens.operators.joins import with_match
+from roadlens.operators.joins import never_broadcast, with_match
 from roadlens.operators.rows import all_present, last_per_key
 from roadlens.schemas import CASE, CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
 from roadlens.session import materialize
@@ -99,7 +99,7 @@ def weather_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
 
     return (
         side(stored, "stored")
-        .join(side(weather.latest_days(responses), "fetched"), SITE_DAY)
+        .join(never_broadcast(side(weather.latest_days(responses), "fetched")), SITE_DAY)
         .groupBy("site_id")
         .agg(
             F.count("*").alias("shared_days"),

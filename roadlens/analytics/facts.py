@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.dates import case_date, is_real_day, month_number
-from roadlens.operators.joins import lookup_join
+from roadlens.operators.joins import lookup_join, never_broadcast
 from roadlens.operators.rows import all_present, union_all
 from roadlens.schemas import CASE_IN_YEAR, SITE_DAY, WEATHER_MEASURES
 from roadlens.sources.sensor_pages import is_ozone_in_ppm
@@ -98,7 +98,7 @@ def with_ozone(days: DataFrame, sites: DataFrame, readings: DataFrame, *site_col
     Sites that share a sensor, or that have none, meet on one key per day, so the join is kept splittable.
     """
     with_sensor = with_site(days, sites, "sensor_id", *site_columns)
-    return lookup_join(with_sensor, readings, SENSOR_DAY, "left").drop("sensor_id")
+    return lookup_join(with_sensor, never_broadcast(readings), SENSOR_DAY, "left").drop("sensor_id")
 
 
 def crash_rate() -> list[Column]:

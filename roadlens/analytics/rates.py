@@ -18,7 +18,7 @@ from roadlens.analytics.facts import (
 )
 from roadlens.functions import bands
 from roadlens.functions.dates import year_month
-from roadlens.operators.joins import lookup_join
+from roadlens.operators.joins import lookup_join, never_broadcast
 from roadlens.operators.ranks import running_weight
 from roadlens.operators.rows import union_all
 
@@ -76,7 +76,8 @@ def by_temperature(days: DataFrame, band_width: int = 10) -> DataFrame:
 
 
 def _crash_days_with_ozone(sites: DataFrame, readings: DataFrame, dated: DataFrame) -> DataFrame:
-    return lookup_join(crash_days(dated).join(sites.select("site_id", "sensor_id"), "site_id"), readings, SENSOR_DAY)
+    days = crash_days(dated).join(sites.select("site_id", "sensor_id"), "site_id")
+    return lookup_join(days, never_broadcast(readings), SENSOR_DAY)
 
 
 def by_ozone(sites: DataFrame, readings: DataFrame, dated: DataFrame) -> DataFrame:

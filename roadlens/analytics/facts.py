@@ -46,16 +46,22 @@ def sensor_days(ozone: DataFrame) -> DataFrame:
     return readings.groupBy("sensor_id", F.col("datetime").alias("date")).agg(F.max("mean_values").alias("ozone_ppm"))
 
 
-def dated_crashes(crashes: DataFrame, details: DataFrame, carried: Sequence[str] = SEVERITY) -> DataFrame:
+def dated_crashes(
+    crashes: DataFrame, details: DataFrame, carried: Sequence[str] = SEVERITY, few_copies: bool = False
+) -> DataFrame:
     """Each distinct crash row, as its key and ``carried`` columns, with the ``date`` of each distinct detail.
 
     A detail must be of the crash's own case and year. The date is exact text, so it may be null or no real
     day. The other columns, such as long road names, only tell a case's rows apart and travel as one hash.
+    With ``few_copies``, repeated rows are reduced after the join's shuffle instead of in one of their own.
     """
     others = [column for column in crashes.columns if column not in (*CASE_IN_YEAR, *carried)]
     rest = F.xxhash64(F.lit(0), *others, *map(F.isnull, others)).alias("rest")
+    crashes = crashes.select(*CASE_IN_YEAR, *carried, rest)
+    if few_copies:
+        crashes, details = crashes.repartition(*CASE_IN_YEAR), never_broadcast(details.repartition(*CASE_IN_YEAR))
     dates = details.distinct().select(*CASE_IN_YEAR, case_date().alias("date"))
-    return crashes.select(*CASE_IN_YEAR, *carried, rest).distinct().drop("rest").join(dates, CASE_IN_YEAR)
+    return crashes.distinct().drop("rest").join(dates, CASE_IN_YEAR)
 
 
 def crash_days(dated: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.analytics import facts
 from roadlens.functions.dates import year_month
 from roadlens.operators.joins import lookup_join
+from roadlens.operators.rows import union_all
 from roadlens.plans import enrichment, views
 from roadlens.schemas import SITE_DAY, WEATHER_MEASURES, Schema
 from roadlens.session import materialize, scratch_folder
@@ -36,6 +37,8 @@ DAILY_SITE_FACTS = Schema(
     },
     key=("site_id", "date"),
 )
+# An update writes what it did to each row beside it. Readers of the declared columns don't see this one.
+_UPDATED_FACTS = Schema(DAILY_SITE_FACTS.name, {**DAILY_SITE_FACTS.types, "change": "string"}, DAILY_SITE_FACTS.key)
 
 
 def _precip_report(weather: DataFrame, crashes: DataFrame, cache: DataFrame) -> DataFrame:
@@ -75,36 +78,71 @@ def update_precip_report(
     )
 
 
-def facts_table(warehouse: Warehouse) -> PartitionedTable:
+def facts_table(warehouse: Warehouse, schema: Schema = DAILY_SITE_FACTS) -> PartitionedTable:
     """The daily facts, stored by month (``YYYY-MM``)."""
-    path = warehouse.path(DAILY_SITE_FACTS.name)
-    return PartitionedTable(warehouse.spark, path, DAILY_SITE_FACTS, {"period": year_month("date")})
+    return PartitionedTable(warehouse.spark, warehouse.path(schema.name), schema, {"period": year_month("date")})
 
 
-def store_daily_facts(days: DataFrame, warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:
+def store_daily_facts(
+    days: DataFrame, warehouse: Warehouse, months: Sequence[str] | None = None, schema: Schema = DAILY_SITE_FACTS
+) -> DataFrame:
     """Write site-days that carry ozone and crash totals, either all or only ``months``; return the table."""
-    table = facts_table(warehouse)
+    table = facts_table(warehouse, schema)
     if months is None:
         return table.replace(days)
     table.replace_partitions([f"period={month}" for month in months], days.filter(year_month("date").isin(*months)))
     return table.read()
 
 
+def compared_facts(warehouse: Warehouse, dated: DataFrame) -> DataFrame:
+    """The daily facts of the warehouse's tables and ``dated`` crashes, with their ``change`` from the stored ones.
+
+    A stored day that has lost its weather is ``removed``. Weather, crashes, readings and stored facts meet in
+    a single shuffle, in ranges of day and sensor, which also leaves the rows in place for a write by month.
+    """
+    table, values = facts_table(warehouse), DAILY_SITE_FACTS.columns[len(SITE_DAY) :]
+    of_sites = union_all(
+        [
+            warehouse.weather.read().select(*SITE_DAY, *WEATHER_MEASURES, F.lit(True).alias("observed")),
+            dated.select(*SITE_DAY, *facts.SEVERITY, F.lit(1).alias("crash_count")),
+            table.read().withColumn("stored", F.lit(True)),
+        ]
+    )
+    of_sites = facts.with_site(of_sites, warehouse.sites.read(), "sensor_id")
+    # Sites without a sensor have no reading to share, so they needn't meet.
+    sensor_day = ["date", "sensor_id", "lone_site"]
+    rows = union_all([of_sites, facts.sensor_days(warehouse.ozone.read())]).filter(F.col("date").isNotNull())
+    rows = rows.withColumn("lone_site", F.when(F.col("sensor_id").isNull(), F.col("site_id")))
+
+    formulas = dict.fromkeys(values, "max({})")
+    formulas |= dict.fromkeys(("crash_count", *facts.SEVERITY), "coalesce(sum({}), 0)")
+    now = (F.expr(formula.format(f"if(stored, NULL, {name})")).alias(name) for name, formula in formulas.items())
+    before = F.struct(*(F.expr(f"max(if(stored, {name}, NULL)) AS {name}") for name in values))
+    change = (
+        F.when(F.col("observed").isNull(), "removed")
+        .when(F.col("stored").isNull(), "added")
+        .when(F.col("before").eqNullSafe(F.struct(*values)), "unchanged")
+        .otherwise("changed")
+    )
+    return table.in_place(
+        rows.repartitionByRange(*sensor_day)
+        .groupBy(*sensor_day, "site_id")
+        .agg(*now, before.alias("before"), F.max("observed").alias("observed"), F.max("stored").alias("stored"))
+        .withColumn("ozone_ppm", F.max("ozone_ppm").over(Window.partitionBy(*sensor_day)))
+        .filter("observed OR stored")
+        .select(*DAILY_SITE_FACTS.columns, change.alias("change"))
+    )
+
+
 def update_daily_facts(warehouse: Warehouse) -> DataFrame:
     """Bring the stored facts in line with the warehouse's tables, rewriting only the months that differ.
 
     Returns the stored facts with ``change``: ``added``, ``changed`` or ``unchanged`` by this update.
     """
-    table, values = facts_table(warehouse), DAILY_SITE_FACTS.columns[len(SITE_DAY) :]
-    dated = facts.dated_crashes(warehouse.crashes.read(), warehouse.case_specifics.read())
-    days = facts.site_days_with_crashes(warehouse.weather.read(), dated)
-    days = facts.with_ozone(days, warehouse.sites.read(), facts.sensor_days(warehouse.ozone.read()))
-    days = materialize(days.select(*DAILY_SITE_FACTS.columns))
-
-    before = table.read().select(*SITE_DAY, F.struct(*values).alias("before"))
-    is_same = F.col("before").eqNullSafe(F.struct(*values))
-    months = days.join(before, SITE_DAY, "full").filter(~is_same).select(year_month("date")).distinct().collect()
-    after = store_daily_facts(days, warehouse, [row[0] for row in months]) if months else table.read()
-
-    change = F.when(F.col("before").isNull(), "added").when(is_same, "unchanged").otherwise("changed")
-    return after.join(before, SITE_DAY, "left").withColumn("change", change).drop("before")
+    dated = facts.dated_crashes(warehouse.crashes.read(), warehouse.case_specifics.read(), few_copies=True)
+    days = materialize(compared_facts(warehouse, dated))
+    months = [row[0] for row in days.filter("change <> 'unchanged'").select(year_month("date")).distinct().collect()]
+    if not months:
+        return facts_table(warehouse).read().withColumn("change", F.lit("unchanged"))
+    after = store_daily_facts(days.filter("change <> 'removed'"), warehouse, months, _UPDATED_FACTS)
+    return after.withColumn("change", F.when(year_month("date").isin(*months), F.col("change")).otherwise("unchanged"))

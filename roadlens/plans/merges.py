@@ -19,7 +19,7 @@ from roadlens.session import materialize, run_together
 from roadlens.sources import crash_lists, sensor_pages, weather
 from roadlens.sources.folders import Folder
 from roadlens.sources.responses import FETCH_ORDER, Responses, latest_usable, usable
-from roadlens.sources.tables import VersionedTable
+from roadlens.sources.tables import PartitionedTable, VersionedTable
 from roadlens.sources.warehouse import Warehouse
 
 # Of two rows for one crash the more severe wins; the other columns only make the choice repeatable.
@@ -41,8 +41,8 @@ def merge_responses(responses: Responses, run_date: str, warehouse: Warehouse) -
         load()
         merged_versions.mark(f"{table.schema.name}-{table.version()}")
 
-    def merge_series(table: VersionedTable, load: Callable[[], object]) -> None:
-        merge(table, lambda rows: table.replace(rows.distinct()), load)
+    def merge_series(table: PartitionedTable, load: Callable[[], object]) -> None:
+        merge(table, lambda rows: table.replace(table.clustered(rows, table.schema.key).distinct()), load)
 
     def merge_crashes_then_dates() -> None:
         adopt = partial(adopt_crashes, warehouse=warehouse)
@@ -71,9 +71,7 @@ def append_new_weather_days(responses: DataFrame, warehouse: Warehouse) -> DataF
     """
     stored = warehouse.weather.read()
     incoming = weather.latest_days(responses).filter(F.col("date").isNotNull())
-    # One response bounds a day's rows, so a single shuffle by day serves both the join and the distinct.
-    new_days = incoming.repartition(*SITE_DAY).join(stored.select(*SITE_DAY).distinct(), SITE_DAY, "anti").distinct()
-    added = warehouse.weather.append(new_days)
+    added = warehouse.weather.append(warehouse.weather.not_stored(incoming, SITE_DAY))
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
@@ -87,7 +85,8 @@ def adopt_crashes(crashes: DataFrame, warehouse: Warehouse) -> None:
     This is the one-off step for a table that replacing loads left with repeats and keyless rows.
     """
     _quarantine_keyless(crashes, warehouse)
-    warehouse.crashes.replace(last_per_key(crashes.filter(all_present(CASE_IN_YEAR)), CASE_IN_YEAR, CRASH_PRECEDENCE))
+    table, keyed = warehouse.crashes, crashes.filter(all_present(CASE_IN_YEAR))
+    table.replace(table.last_per_key(keyed, CASE_IN_YEAR, CRASH_PRECEDENCE))
 
 
 def upsert_crashes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -106,7 +105,8 @@ def upsert_crashes(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     keyed = both_sides.filter(all_present(CASE_IN_YEAR))
     _quarantine_keyless(both_sides, warehouse)
-    merged = table.replace_partitions(touched, last_per_key(keyed, CASE_IN_YEAR, ["is_incoming", *CRASH_PRECEDENCE]))
+    winners = table.last_per_key(keyed, CASE_IN_YEAR, ["is_incoming", *CRASH_PRECEDENCE])
+    merged = table.replace_partitions(touched, winners)
 
     action = F.when(~F.max("is_incoming"), "kept").when(F.min("is_incoming"), "inserted").otherwise("replaced")
     actions = keyed.groupBy(*CASE_IN_YEAR).agg(action.alias("action"))

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens import schemas
 from roadlens.plans import changes, compaction, enrichment, maintenance, merges
 from roadlens.queries import definitions as sql
-from roadlens.queries.inputs import DEFAULT_RUN_DATE, scratch_warehouse, weather_and_ozone_days, working_copy
+from roadlens.queries.inputs import (
+    DEFAULT_RUN_DATE,
+    dated_crashes,
+    scratch_warehouse,
+    weather_and_ozone_days,
+    working_copy,
+)
 from roadlens.session import run_together
 from roadlens.sources.dataset import Dataset
 
@@ -171,7 +177,7 @@ def history_accumulation(spark: SparkSession, data_dir: str, run_date: str = DEF
     """Merge all four sources into a copy of the stored history, and show how its daily facts change."""
     data = Dataset(spark, data_dir)
     warehouse = working_copy(data, *schemas.CORE_TABLES)
-    maintenance.store_daily_facts(weather_and_ozone_days(data), warehouse)
+    maintenance.store_daily_facts(maintenance.compared_facts(warehouse, dated_crashes(data)), warehouse)
     return merges.merge_responses(data.responses, run_date, warehouse)
 
 

@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from itertools import chain, islice
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlens.operators.joins import without_match
-from roadlens.operators.rows import last_per_key, small_frame
+from roadlens.operators.rows import last_per_key, small_frame, union_all
 from roadlens.schemas import Schema
 from roadlens.sources.folders import Folder
 
@@ -183,6 +183,10 @@ class PartitionedTable(VersionedTable):
         """
         return self.in_place(rows).repartitionByRange(_PLACED, *key)
 
+    def last_per_key(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Each key's greatest row by ``order``, ``clustered`` for the write. ``key`` must determine the partition."""
+        return last_per_key(self.clustered(rows, key), [_PLACED, *key], order)
+
     def folders(self) -> list[str]:
         newest = super().folders()
         if newest and newest[0].endswith((_PARTIAL, _ADDED)):
@@ -245,6 +249,13 @@ class GrowingTable(PartitionedTable):
         """Add ``rows`` all at once, and return just them, as read back."""
         return self._write(rows, self._next_version() + _ADDED)
 
+    def not_stored(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The distinct ``rows`` whose key is new, ``clustered`` for the write. ``key`` must determine the partition."""
+        stored = self.read().select(*key, F.lit(True).alias("_is_stored"))
+        both = self.clustered(union_all([rows, stored]), key)
+        is_stored = F.max("_is_stored").over(Window.partitionBy(_PLACED, *key))
+        return both.withColumn("_is_stored", is_stored).filter("_is_stored IS NULL").drop("_is_stored").distinct()
+
 
 class UpsertTable:
     """A table with one row per key, whose updates cost only as much as the rows they change.

@@ -1,15 +1,17 @@
 """Jobs that run again and again on one warehouse: accumulating history and compacting the response logs."""
 
+import re
+
 import pytest
 
 from roadlens import schemas
-from roadlens.plans import compaction, merges, views
+from roadlens.plans import compaction, maintenance, merges, views
 from roadlens.plans.refresh import refresh
 from roadlens.queries.inputs import working_copy
 from roadlens.queries.loading import batch_refresh
 from roadlens.sources.responses import Responses
-from roadlens.sources.tables import Table
-from tests.support import assert_same_rows, data_files, rows_of
+from roadlens.sources.tables import PartitionedTable, Table
+from tests.support import assert_same_rows, data_files, frame, ozone_row, rows_of, weather_row
 
 
 def test_merging_the_same_responses_again_changes_no_table_and_writes_no_fact(odd):
@@ -25,6 +27,36 @@ def test_merging_the_same_responses_again_changes_no_table_and_writes_no_fact(od
     assert data_files(warehouse.path("daily_site_facts")) == fact_files
 
 
+def test_a_merge_writes_weather_crashes_and_facts_without_shuffling_them_again(odd, monkeypatch):
+    shuffles, writer_of = [], PartitionedTable._writer
+
+    def noting(table, rows):
+        writer = writer_of(table, rows)
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        shuffles.append((table.schema.name, len(re.findall(r"Exchange .*(?:date|state_case|bucket|period)#", plan))))
+        return writer
+
+    warehouse = working_copy(odd, *schemas.CORE_TABLES)
+    monkeypatch.setattr(PartitionedTable, "_writer", noting)
+    merges.merge_responses(odd.responses, "2025-03-15", warehouse)
+    of_large_tables = {write for write in shuffles if write[0] != "ozone"}
+    assert of_large_tables == {("weather", 1), ("crashes", 1), ("daily_site_facts", 0)}
+
+
+def test_an_update_of_the_facts_reports_only_its_own_changes_and_drops_lost_days(spark, warehouse):
+    def update(days, ozone):
+        warehouse.weather.replace(frame(spark, schemas.WEATHER, [weather_row(1, day, 0.0) for day in days]))
+        warehouse.ozone.replace(frame(spark, schemas.OZONE, [ozone_row(70, "2022-02-01", ozone)]))
+        return maintenance.update_daily_facts(warehouse).select("date", "ozone_ppm", "change")
+
+    warehouse.sites.replace(frame(spark, schemas.SITES, [(1, 13, 121, 33.8, -84.4, 70)]))
+    update(["2022-01-01", "2022-02-01", "2022-03-01"], 0.03)
+    assert_same_rows(
+        update(["2022-01-01", "2022-02-01", "2022-02-02"], 0.05),
+        [("2022-01-01", None, "unchanged"), ("2022-02-01", 0.05, "changed"), ("2022-02-02", None, "added")],
+    )
+
+
 def test_compaction_survives_a_stop_loses_nothing_and_leaves_the_refresh_as_it_was(odd, warehouse, monkeypatch):
     def stop(*_):
         raise InterruptedError

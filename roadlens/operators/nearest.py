@@ -1,12 +1,15 @@
-"""An exact nearest-neighbour join on the sphere, made of equi-joins on a grid that refines where it is dense."""
+"""An exact nearest-neighbour join on the sphere, searched cube by cube in a grid that refines where it is dense."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
-from roadlens.operators.rows import first_per_key, union_all
+from roadlens.operators.rows import all_present, first_per_key, union_all
 from roadlens.session import materialize
 
 _AXES = ("x", "y", "z")
@@ -23,7 +26,7 @@ def nearest_join(
     target_id: str,
     same: Sequence[str] = (),
     max_km: float | None = None,
-    cell_capacity: int = 48,
+    cell_capacity: int = 2048,
 ) -> DataFrame:
     """Give each point its nearest target's columns and ``distance_km``; ties go to the lowest ``target_id``.
 
@@ -31,7 +34,7 @@ def nearest_join(
     Only targets equal in the columns ``same`` and at most ``max_km`` away count, and a point without
     any is left out.
 
-    Space is cut into cubes, and a point is compared with a cube's targets only if there are at most
+    Space is cut into cubes, and a point searches a cube's sorted targets only if there are at most
     ``cell_capacity``. A fuller cube is split, and the point follows just those parts that could hold
     something nearer than a target already seen. The capacity thus bounds the work, never the result.
     """
@@ -42,6 +45,11 @@ def nearest_join(
     searches = _first_cells(_with_coordinates(points, "_point"), cell_km, max_km)
     cell_key = [*same, *_CELL]
 
+    def closest(searches: DataFrame, placed: DataFrame) -> DataFrame:
+        searches = searches.select(*points.columns, *_CELL)
+        placed = placed.select(*cell_key, *carried, "_target_latitude", "_target_longitude")
+        return _closest_in_cubes(searches, placed, cell_key, _WHOLE_EARTH_KM if max_km is None else max_km)
+
     candidates = []
     while True:
         placed = spots.withColumns(_cells_of("_target", cell_km))
@@ -49,24 +57,88 @@ def nearest_join(
         capacity = 0 if cell_km >= _WHOLE_EARTH_KM else cell_capacity
         crowded = materialize(placed.groupBy(*cell_key).count().filter(F.col("count") > capacity))
         if cell_km <= _RESOLUTION_KM or crowded.isEmpty():
-            candidates.append(searches.join(placed, cell_key))
+            candidates.append(closest(searches, placed))
             break
         if not candidates:
             searches = materialize(searches)
-        candidates.append(searches.join(placed.join(crowded, cell_key, "anti"), cell_key))
+        candidates.append(closest(searches, placed.join(crowded, cell_key, "anti")))
         spots = materialize(placed.join(crowded, cell_key, "semi"))
         cell_km /= _SPLITS_PER_AXIS
         searches = materialize(_descend(searches, spots, cell_key, cell_km, points.columns))
 
     distance = great_circle_km(*map(F.col, ("latitude", "longitude", "_target_latitude", "_target_longitude")))
-    in_reach = _length("_target_{axis} - _point_{axis}") <= F.col("_reach")
-    pairs = union_all(candidates).filter(in_reach).select(*points.columns, *carried, distance.alias("distance_km"))
+    pairs = union_all(candidates).select(*points.columns, *carried, distance.alias("distance_km"))
     if max_km is not None:
         pairs = pairs.filter(F.col("distance_km") <= max_km)
     micrometres = F.rint(F.col("distance_km") * 1e9)
     return first_per_key(pairs, points.columns, [micrometres, target_id])
 
 
+def _closest_in_cubes(searches: DataFrame, placed: DataFrame, cell_key: Sequence[str], reach_km: float) -> DataFrame:
+    """Pair each search with the closest target of its cube, and with any that ties with it.
+
+    A cube's targets are sorted before its points, so a task holds one cube's targets while the points stream
+    past. Coordinates don't compress, so they are computed after the shuffle.
+    """
+    of_point, of_target = searches.columns, [column for column in placed.columns if column not in cell_key]
+    rows = union_all([searches, placed]).filter(all_present(cell_key))
+    position = (F.coalesce(column, f"_target_{column}") for column in ("latitude", "longitude"))
+    in_order = (
+        rows.repartition(*cell_key)
+        .withColumn("_is_point", F.col("latitude").isNotNull())
+        .sortWithinPartitions(F.xxhash64(*cell_key), *cell_key, "_is_point")
+        .withColumns({f"_{axis}": value for axis, value in zip(_AXES, cartesian_km(*position), strict=True)})
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
+            differs = [pc.not_equal(table[column][1:], table[column][:-1]).to_numpy() for column in cell_key]
+            cube = np.cumsum(np.append(0, np.any(differs, axis=0)))
+            place = np.column_stack([table[f"_{axis}"].to_numpy() for axis in _AXES])
+            is_point = table["_is_point"].to_numpy()
+            held = table.filter(~is_point & (cube == cube[-1])).to_batches()
+            if is_point.any() and not is_point.all():
+                point, target = _sweep(cube, place, is_point, reach_km)
+                columns = table.select(of_point).take(point).columns + table.select(of_target).take(target).columns
+                yield from pa.table(columns, names=of_point + of_target).to_batches()
+
+    return in_order.mapInArrow(search, rows.schema)
+
+
+def _sweep(cube: np.ndarray, place: np.ndarray, is_point: np.ndarray, reach_km: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of points, and of the targets in their ``cube`` that are closest to them.
+
+    Targets are lined up along the axis on which their cube's spread most. Each point walks that line in both
+    directions until the gap along it alone exceeds the shortest distance found.
+    """
+    points, targets = np.flatnonzero(is_point), np.flatnonzero(~is_point)
+    low, high = (np.full((cube[-1] + 1, len(_AXES)), bound) for bound in (np.inf, -np.inf))
+    np.minimum.at(low, cube[targets], place[targets])
+    np.maximum.at(high, cube[targets], place[targets])
+    along = place[np.arange(len(cube)), (high - low).argmax(axis=1)[cube]]
+    # Complex numbers sort by their real part first.
+    line = cube + 1j * along
+    targets = targets[np.argsort(line[targets])]
+    start = np.searchsorted(line[targets], line[points])
+
+    point, at, step = np.tile(points, 2), np.concatenate([start, start - 1]), np.repeat([1, -1], len(points))
+    reach, found = np.full(len(cube), reach_km + _RESOLUTION_KM), []
+    while len(point):
+        target = targets.take(at, mode="clip")
+        goes_on = (at >= 0) & (at < len(targets)) & (cube[target] == cube[point])
+        goes_on &= np.abs(along[target] - along[point]) <= reach[point]
+        point, target, at, step = point[goes_on], target[goes_on], (at + step)[goes_on], step[goes_on]
+        distance = np.linalg.norm(place[target] - place[point], axis=1)
+        np.minimum.at(reach, point, distance + _RESOLUTION_KM)
+        is_close = distance <= reach[point]
+        found.append((point[is_close], target[is_close], distance[is_close]))
+    point, target, distance = map(np.concatenate, zip(*found))
+    is_closest = distance <= reach[point]
+    return point[is_closest], target[is_closest]
+
+
 def _with_coordinates(frame: DataFrame, prefix: str) -> DataFrame:
     coordinates = cartesian_km(F.col("latitude"), F.col("longitude"))
     return frame.withColumns({f"{prefix}_{axis}": value for axis, value in zip(_AXES, coordinates, strict=True)})

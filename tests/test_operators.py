@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,22 @@ def test_nearest_join_equals_brute_force_around_a_dense_city_the_poles_and_the_d
     assert_same_rows(nearest_join(point_rows, target_rows, "target", ["day"], max_km, cell_capacity=20), expected)
 
 
+def test_nearest_join_needs_one_shuffle_by_cube_even_where_targets_are_dense(spark, capsys):
+    chance = random.Random(7)
+    places = [(index, chance.uniform(33.6, 33.8), chance.uniform(-84.5, -84.3)) for index in range(500)]
+    points, targets = places[:200], places[200:]
+    nearest = [min((haversine(point[1:], target[1:]), target[0]) for target in targets) for point in points]
+    point_rows = small_frame(spark, points, "point int, latitude double, longitude double")
+    target_rows = small_frame(spark, targets, "target int, latitude double, longitude double")
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    with session_settings(spark, settings):
+        result = nearest_join(point_rows, target_rows, "target", max_km=25.0)
+        result.explain()
+        assert_same_rows(result, [(*point, target, km) for point, (km, target) in zip(points, nearest)])
+    assert len(re.findall(r"Exchange hashpartitioning\(_cell_x", capsys.readouterr().out)) == 1
+
+
 def test_components_of_a_long_shuffled_chain_a_star_and_separate_groups(spark):
     chain = random.Random(5).sample(range(200), 200)
     edges = [("chain", *pair) for pair in zip(chain, chain[1:])] + [("star", 99, leaf) for leaf in range(50, 99)]

@@ -19,6 +19,8 @@ from roadlens.sources.warehouse import Warehouse
 
 # The owner column and the key column within an owner, by table name.
 _KEYS = {schema.name: schema.key for schema in schemas.STORED_TABLES}
+# The most 64-bit words in a table's bitmap of suspect keys, however large the table is.
+_BITMAP_WORDS = 2**18
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,7 +65,8 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     def violations(name: str, table: DataFrame) -> DataFrame:
         owner, key = _KEYS[name]
         return (
-            table.groupBy(*table.columns)
+            _suspect_rows(table, owner, key)
+            .groupBy(*table.columns)
             .count()
             .groupBy(F.col(owner).alias("owner_id"), F.col(key).alias("key_value"))
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
@@ -74,6 +77,20 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(violations(name, table) for name, table in tables.items())
 
 
+def _suspect_rows(table: DataFrame, owner: str, key: str) -> DataFrame:
+    """All rows of the keys that are null or repeated, and of some others, so that few whole rows need comparing.
+
+    Keys are counted by their hash, and each suspect hash sets one bit of a bitmap that filters a second scan.
+    Keys that share a hash or a bit only let more rows through.
+    """
+    hashed = table.withColumn("_hash", F.xxhash64(owner, key))
+    word, bit = F.pmod(F.shiftright("_hash", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(_hash & 63))")
+    weights = hashed.groupBy("_hash").agg(F.sum(F.when(F.col(key).isNull(), 2).otherwise(1)).alias("weight"))
+    bitmap = weights.filter("weight > 1").groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return hashed.join(F.broadcast(bitmap), is_marked, "semi").drop("_hash")
+
+
 def orphan_details(crashes: DataFrame, details: DataFrame) -> DataFrame:
     """The cached details whose crash isn't stored. Each adds a row to the frequency views' day counts."""
     return without_match(details.filter(F.col("state_case").isNotNull()), crashes, CASE)
